@@ -79,4 +79,4 @@ def attribute_files(files: DataFrame, roots: DataFrame) -> DataFrame:
     return (matched.where(~deeper)
             .drop("_prefix", "inner_roots")
             .withColumn("relative_path",
-                        F.col("path").substr(F.length("root") + 2, 1 << 30)))
+                        F.col("path").substr(F.length("root") + 2, F.lit(1 << 30))))

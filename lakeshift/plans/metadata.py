@@ -2,7 +2,7 @@
 
 Every job takes a session and the folder holding the migration tables
 (``source_catalog``, ``target_catalog``, ``checkpoint_log`` ...) and returns a
-DataFrame.  Jobs that keep ledgers also write them (see ``extract_catalog``).
+DataFrame.  Jobs named ``run_*`` also write their tables and ledgers.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import inventory as inv
 from lakeshift.operators import manifest as mf
 from lakeshift.operators import worklists as wl
+from lakeshift.session import new_work_dir
+from lakeshift.sources.control import write_and_read
 from lakeshift.sources.tables import read_table
 
 
@@ -159,3 +161,118 @@ def catalog_inventory_summary(snapshot: DataFrame) -> DataFrame:
         "permission_count": invs["grants"],
         "partition_count": invs["partitions"],
     }).select("metric", F.col("value").cast("bigint"))
+
+
+def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    from lakeshift.operators.lineage import lineage_closure as closure
+    return closure(catalog_tables(_source(spark, root)))
+
+
+def lineage_waves(spark: SparkSession, root: str) -> DataFrame:
+    from lakeshift.operators.lineage import lineage_waves as waves
+    return waves(catalog_tables(_source(spark, root)))
+
+
+def chunk_rows(spark: SparkSession, root: str, size: int = 500) -> DataFrame:
+    """Consecutive chunks of ``size`` payload rows in (manifest_id, rec_key) order."""
+    return mf.chunk_summary(read_table(spark, root, "source_rows"), ["manifest_id", "rec_key"], size)
+
+
+class ManifestIntegrityError(RuntimeError):
+    """Raised when the manifest has duplicate keys, tables without target path or format."""
+
+
+def run_manifest_build(spark: SparkSession, root: str, out_dir: str,
+                       enforce: bool = True) -> DataFrame:
+    """Build the manifest and write it, its master metadata projection and its integrity counts.
+
+    Writes ``manifest``, ``master_metadata`` and ``manifest_integrity`` under
+    ``out_dir`` and returns the manifest read back.  With ``enforce`` the job
+    raises on the first non-zero count (duplicates, then target paths, then
+    formats) after writing them, so the counts stay inspectable.
+    """
+    source = _source(spark, root)
+    built = manifest(spark, root)
+    written = write_and_read(spark, built, f"{out_dir}/manifest")
+    mf.master_metadata(written).write.mode("overwrite").parquet(f"{out_dir}/master_metadata")
+    integrity = write_and_read(spark, mf.manifest_integrity(source), f"{out_dir}/manifest_integrity")
+    if enforce:
+        counts = integrity.first()
+        for name in ("duplicate_keys", "missing_targets", "missing_formats"):
+            if counts[name]:
+                raise ManifestIntegrityError(f"manifest has {counts[name]} {name.replace('_', ' ')}")
+    return written
+
+
+def manifest_build(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest as written by :func:`run_manifest_build` to a fresh work folder."""
+    return run_manifest_build(spark, root, new_work_dir(spark, "manifest"), enforce=False)
+
+
+INVENTORY_NAMES = ["catalogs", "schemas", "tables", "columns", "partitions", "grants",
+                   "locations", "lineage"]
+EXTRACTION_PROCESS = "table_extraction"
+
+
+def run_catalog_extraction(spark: SparkSession, snapshot: DataFrame, out_dir: str,
+                           run_id: str) -> DataFrame:
+    """Write the eight inventories of a snapshot, resumably, and return the summary.
+
+    Catalog tables already checkpointed under ``table_extraction`` in
+    ``out_dir/checkpoints`` are skipped; the remaining ones are written to the
+    table-level inventories, then checkpointed (data first, checkpoint
+    second, in a separate ledger).  Catalogs, schemas and parse errors are
+    appended only when not stored yet, so a rerun adds no duplicate rows.
+    Unparseable rows go to ``errors`` and never stop the run.
+    """
+    from lakeshift.operators.ledger import checkpoint_rows, resume_pending
+    from lakeshift.session import ensure_checkpoint_dir
+    from lakeshift.sources.control import read_control, write_control
+    from lakeshift.sources.tables import CHECKPOINT_LOG
+
+    ensure_checkpoint_dir(spark)
+    ledger_path = f"{out_dir}/checkpoints"
+    ledger = read_control(spark, ledger_path, CHECKPOINT_LOG)
+    tables = catalog_tables(snapshot)
+    pending = resume_pending(tables, ledger, "manifest_id", EXTRACTION_PROCESS).checkpoint()
+    stamp = F.current_timestamp()
+
+    def append_new(df: DataFrame, name: str, keys: list[str]) -> None:
+        path = f"{out_dir}/{name}"
+        stored = read_control(spark, path, df.schema.add("extracted_time", "timestamp"))
+        fresh = df.join(stored.select(*keys), keys, "left_anti") if keys else df
+        write_control(fresh.withColumn("extracted_time", stamp), path)
+
+    append_new(inv.inventory_catalogs(snapshot), "catalogs", ["catalog_name"])
+    append_new(inv.inventory_schemas(snapshot), "schemas", ["catalog_name", "schema_name"])
+    per_table = {
+        "tables": inv.inventory_tables(pending),
+        "columns": inv.inventory_columns(pending),
+        "partitions": inv.inventory_partitions(pending),
+        "grants": inv.inventory_grants(pending),
+        "locations": inv.remap_locations(pending),
+        "lineage": inv.inventory_lineage(pending),
+    }
+    for name, df in per_table.items():
+        write_control(df.withColumn("extracted_time", stamp), f"{out_dir}/{name}")
+    append_new(inv.snapshot_parse_errors(snapshot).withColumn("run_id", F.lit(run_id)),
+               "errors", ["snap_id"])
+    write_control(checkpoint_rows(pending, "manifest_id", EXTRACTION_PROCESS), ledger_path)
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    return inv.inventory_summary({
+        "catalog_count": stored("catalogs"),
+        "schema_count": stored("schemas"),
+        "table_count": stored("tables"),
+        "column_count": stored("columns"),
+        "permission_count": stored("grants"),
+        "partition_count": stored("partitions"),
+    })
+
+
+def catalog_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory summary as written by :func:`run_catalog_extraction` to a fresh folder."""
+    return run_catalog_extraction(spark, _source(spark, root), new_work_dir(spark, "inventory"),
+                                  run_id="inventory")
