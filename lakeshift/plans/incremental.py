@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshift.functions.snapshot import data_tables
 from lakeshift.operators import incremental as inc
-from lakeshift.sources.tables import read_table
+from lakeshift.session import ensure_checkpoint_dir, new_work_dir
+from lakeshift.sources.control import read_control, write_control
+from lakeshift.sources.formats import write_table
+from lakeshift.sources.tables import WATERMARKS, read_table
 
 # Default interval checked by ``incremental_reconciliation``: the first half of
 # January 2026 (UTC), i.e. ``(low, high]``.
@@ -47,3 +51,77 @@ def incremental_reconciliation(spark: SparkSession, root: str, low: str = RECONC
     return inc.incremental_reconciliation(tables, read_table(spark, root, "source_rows"),
                                           read_table(spark, root, "target_rows"),
                                           F.lit(low).cast("timestamp"), F.lit(high).cast("timestamp"))
+
+
+INTERVALS = T.StructType([
+    T.StructField("manifest_id", T.StringType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("low", T.TimestampType()),
+    T.StructField("high", T.TimestampType()),
+    T.StructField("change_count", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("recorded_time", T.TimestampType()),
+])
+
+
+def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFrame,
+                         watermarks: DataFrame, target_root: str, ledger_dir: str,
+                         run_id: str) -> DataFrame:
+    """Append each data table's changes to its target and advance its mark; returns the summary.
+
+    Order of effects, which makes a replay after a crash harmless:
+
+    1. the interval ``(previous mark, new mark]`` of every table with changes is
+       recorded in ``ledger_dir/intervals`` before anything is written;
+    2. changes are written in the table's format under
+       ``target_root/<format>/manifest_id=<id>/load_id=<interval>``, one job per
+       format, replacing only the interval partitions being written, so a
+       replayed interval overwrites its own rows;
+    3. only then new marks are appended to ``ledger_dir/watermarks`` (marks
+       stored there are honoured by later runs together with ``watermarks``).
+
+    A rerun with no new rows writes no partition and appends no mark.  The
+    new mark is the greatest change time copied, never the clock.
+    """
+    ensure_checkpoint_dir(spark)
+    marks_path = f"{ledger_dir}/watermarks"
+    known = watermarks.select("manifest_id", "watermark", "update_time").unionByName(
+        read_control(spark, marks_path, WATERMARKS))
+    summary = inc.incremental_summary(tables, payload, known).checkpoint()
+    def micros(c: str) -> F.Column:
+        return F.coalesce(F.unix_micros(F.col(c)).cast("string"), F.lit("none"))
+    load_id = F.concat(micros("previous_watermark"), F.lit("_"), micros("new_watermark"))
+    intervals = (summary.where(F.col("change_count") > 0)
+                 .select("manifest_id", load_id.alias("load_id"),
+                         F.col("previous_watermark").alias("low"),
+                         F.col("new_watermark").alias("high"), "change_count",
+                         F.lit("STARTED").alias("status"), F.lit(run_id).alias("run_id"),
+                         F.current_timestamp().alias("recorded_time"))
+                 .checkpoint())
+    write_control(intervals, f"{ledger_dir}/intervals")
+    formats = (tables.select("manifest_id", F.lower(F.col("d.provider")).alias("fmt"))
+               .join(intervals.select("manifest_id", "load_id"), "manifest_id"))
+    changes = inc.changed_rows(tables, payload, known).join(formats, "manifest_id")
+    for row in formats.select("fmt").distinct().collect():
+        fmt = row["fmt"]
+        part = changes.where(F.col("fmt").eqNullSafe(F.lit(fmt))).drop("fmt")
+        write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="overwrite",
+                    partition_by=["manifest_id", "load_id"], replace_partitions=True)
+    advanced = (summary.where(F.col("new_watermark").isNotNull()
+                              & (F.col("previous_watermark").isNull()
+                                 | (F.col("new_watermark") > F.col("previous_watermark"))))
+                .select("manifest_id", F.col("new_watermark").alias("watermark"),
+                        F.current_timestamp().alias("update_time")))
+    write_control(advanced, marks_path)
+    write_control(intervals.withColumn("status", F.lit("COMMITTED"))
+                  .withColumn("recorded_time", F.current_timestamp()), f"{ledger_dir}/intervals")
+    return summary
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`run_incremental_load` into a fresh work folder and return its summary."""
+    work = new_work_dir(spark, "incremental-load")
+    tables, payload, watermarks = _inputs(spark, root)
+    return run_incremental_load(spark, tables, payload, watermarks, f"{work}/target",
+                                f"{work}/ledgers", run_id="incremental")
