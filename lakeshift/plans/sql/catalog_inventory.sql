@@ -1,7 +1,7 @@
 -- Six inventory counts of the source snapshot.
 WITH ct AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, catalog_name || '.' || schema_name || '.' || table_name AS manifest_id,
+    SELECT *, concat_ws('.', catalog_name, schema_name, table_name) AS manifest_id,
            row_number() OVER (PARTITION BY catalog_name, schema_name, table_name
                               ORDER BY captured_at DESC, snap_id DESC) AS rn
     FROM source_catalog

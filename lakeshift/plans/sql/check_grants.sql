@@ -1,7 +1,7 @@
 -- Per distinct source grant: is the same (principal, privilege) present on the target table.
 WITH ct AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, catalog_name || '.' || schema_name || '.' || table_name AS manifest_id,
+    SELECT *, concat_ws('.', catalog_name, schema_name, table_name) AS manifest_id,
            row_number() OVER (PARTITION BY catalog_name, schema_name, table_name
                               ORDER BY captured_at DESC, snap_id DESC) AS rn
     FROM source_catalog
@@ -25,7 +25,7 @@ tg AS (
          g.value ->> '$.privilege' AS privilege, true AS f
   FROM tt, json_each(detail, '$.grants') AS g WHERE json_type(g.value) = 'OBJECT')
 SELECT 'PERMISSION_VALIDATION' AS validation_type,
-       sg.catalog_name || '.' || sg.schema_name || '.' || sg.table_name AS object_name,
+       concat_ws('.', sg.catalog_name, sg.schema_name, sg.table_name) AS object_name,
        sg.privilege AS source_value,
        CASE WHEN f THEN sg.privilege ELSE 'MISSING' END AS target_value,
        CASE WHEN f THEN 'SUCCESS' ELSE 'FAILED' END AS status,
