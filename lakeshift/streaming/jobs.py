@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshift.functions.checks import FAILED
+from lakeshift.sources.control import read_control
 from lakeshift.sources.tables import AUDIT_LOG, PAYLOAD, WATERMARKS
 
 
@@ -80,8 +81,8 @@ def run_audit_failure_stream(spark: SparkSession, source: str, out_dir: str,
     _run(failed.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint_dir)
          .outputMode("append"))
-    stored = spark.read.schema(
-        T.StructType(AUDIT_LOG.fields + [T.StructField("batch_id", T.LongType())])).parquet(events_dir)
+    stored = read_control(
+        spark, events_dir, T.StructType(AUDIT_LOG.fields + [T.StructField("batch_id", T.LongType())]))
     return hourly_failures(stored.drop("batch_id"))
 
 
@@ -122,7 +123,7 @@ def run_watermark_stream(spark: SparkSession, source: str, out_dir: str,
 
 def current_marks(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The newest update per table from the stream's update folders."""
-    updates = spark.read.schema(MARK_STATE).parquet(updates_dir)
+    updates = read_control(spark, updates_dir, MARK_STATE)
     latest = updates.groupBy("manifest_id").agg(
         F.max_by(F.struct("watermark", "marks", "last_update"), F.col("batch_id")).alias("m"))
     return latest.select("manifest_id", "m.watermark", "m.marks", "m.last_update")
