@@ -69,22 +69,27 @@ def table_comparison(tables: DataFrame, source: DataFrame, target: DataFrame) ->
 
 
 def data_validation(tables: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Row-count and checksum check rows per data table."""
+    """Row-count and checksum check rows per data table.
+
+    Both check rows of a table come from one aggregate row (exploded into
+    two), so each payload is scanned once.
+    """
     cmp = table_comparison(tables, source, target)
     same_rows = F.col("s_rows") == F.col("t_rows")
-    same = multisets_equal()
-    counts = cmp.select(
-        "manifest_id", "table_name", F.lit("ROW_COUNT_VALIDATION").alias("validation_type"),
+    count_check = F.struct(
+        F.lit("ROW_COUNT_VALIDATION").alias("validation_type"),
         F.col("s_rows").cast("string").alias("source_value"),
         F.col("t_rows").cast("string").alias("target_value"),
         F.when(same_rows, F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"),
         F.lit("Row Count Validation").alias("remarks"))
-    sums = cmp.select(
-        "manifest_id", "table_name", F.lit("CHECKSUM_VALIDATION").alias("validation_type"),
+    sum_check = F.struct(
+        F.lit("CHECKSUM_VALIDATION").alias("validation_type"),
         checksum_string("s_").alias("source_value"), checksum_string("t_").alias("target_value"),
-        F.when(same, F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"),
+        F.when(multisets_equal(), F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"),
         F.lit("Checksum Validation").alias("remarks"))
-    return counts.unionByName(sums)
+    return (cmp.select("manifest_id", "table_name",
+                       F.explode(F.array(count_check, sum_check)).alias("c"))
+            .select("manifest_id", "table_name", "c.*"))
 
 
 def data_check_report(checks: DataFrame) -> DataFrame:
@@ -144,22 +149,28 @@ def duplicate_rows_report(source: DataFrame, target: DataFrame) -> DataFrame:
 def row_level_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     """Every distinct row whose number of copies differs between the sides.
 
-    First pass: copies per side for each row fingerprint (a narrow shuffle
-    of digests).  Second pass: only rows whose fingerprint differs are fetched
-    again and reduced to one representative per fingerprint.
+    First pass: copies per side for each row fingerprint, a shuffle of
+    16-byte digests only; the differing fingerprints are checkpointed once.
+    Second pass: only rows with a differing fingerprint are fetched again and
+    reduced to one representative each, so full rows cross the network only
+    when they differ.
     """
-    cols = source.columns
+    from lakeshift.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(source.sparkSession)
     s = source.withColumn("_digest", row_key(source))
     t = target.withColumn("_digest", row_key(target))
     counts = (s.select("_digest", F.lit(1).alias("s"), F.lit(0).alias("t"))
               .unionByName(t.select("_digest", F.lit(0).alias("s"), F.lit(1).alias("t")))
               .groupBy("_digest").agg(F.sum("s").cast("bigint").alias("source_copies"),
                                       F.sum("t").cast("bigint").alias("target_copies"))
-              .where(F.col("source_copies") != F.col("target_copies")))
-    rows = (s.join(counts.select("_digest"), "_digest", "left_semi")
-            .unionByName(t.join(counts.select("_digest"), "_digest", "left_semi")))
-    one = rows.groupBy("_digest").agg(F.any_value(F.struct(*cols)).alias("r"))
-    return one.join(counts, "_digest").select("r.*", "source_copies", "target_copies")
+              .where(F.col("source_copies") != F.col("target_copies"))
+              .checkpoint())
+    keys = counts.select("_digest")
+    rows = (s.join(keys, "_digest", "left_semi")
+            .unionByName(t.join(keys, "_digest", "left_semi"))
+            .dropDuplicates(["_digest"]))
+    return rows.join(counts, "_digest").select(*source.columns, "source_copies", "target_copies")
 
 
 def daily_diff_buckets(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -41,15 +41,8 @@ def changed_rows(tables: DataFrame, payload: DataFrame, watermarks: DataFrame,
     return joined.where(after_mark(F.col(ts_col), F.col("mark"))).select(*payload.columns)
 
 
-def incremental_summary(tables: DataFrame, payload: DataFrame, watermarks: DataFrame,
-                        ts_col: str = TS) -> DataFrame:
-    """Per data table: previous mark, number of changes and the advanced mark.
-
-    The new mark is the greatest change time copied, never the clock, and
-    stays where it was when nothing changed.
-    """
-    marks = table_marks(tables, watermarks)
-    changes = changed_rows(tables, payload, watermarks, ts_col)
+def summarize_changes(marks: DataFrame, changes: DataFrame, ts_col: str = TS) -> DataFrame:
+    """Per table of ``marks``: previous mark, number of changes and the advanced mark."""
     per_table = changes.groupBy("manifest_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("change_count"),
         F.max(ts_col).alias("max_ts"))
@@ -60,6 +53,17 @@ def incremental_summary(tables: DataFrame, payload: DataFrame, watermarks: DataF
         F.greatest(F.col("mark"), F.col("max_ts")).alias("new_watermark"))
 
 
+def incremental_summary(tables: DataFrame, payload: DataFrame, watermarks: DataFrame,
+                        ts_col: str = TS) -> DataFrame:
+    """Per data table: previous mark, number of changes and the advanced mark.
+
+    The new mark is the greatest change time copied, never the clock, and
+    stays where it was when nothing changed.
+    """
+    marks = table_marks(tables, watermarks)
+    return summarize_changes(marks, changed_rows(tables, payload, watermarks, ts_col), ts_col)
+
+
 def watermark_lag(tables: DataFrame, payload: DataFrame, watermarks: DataFrame,
                   ts_col: str = TS) -> DataFrame:
     """How far each data table's mark trails its newest source change."""

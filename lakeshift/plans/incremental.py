@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,34 +91,55 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
     marks_path = f"{ledger_dir}/watermarks"
     known = watermarks.select("manifest_id", "watermark", "update_time").unionByName(
         read_control(spark, marks_path, WATERMARKS))
-    summary = inc.incremental_summary(tables, payload, known).checkpoint()
-    def micros(c: str) -> F.Column:
-        return F.coalesce(F.unix_micros(F.col(c)).cast("string"), F.lit("none"))
-    load_id = F.concat(micros("previous_watermark"), F.lit("_"), micros("new_watermark"))
-    intervals = (summary.where(F.col("change_count") > 0)
-                 .select("manifest_id", load_id.alias("load_id"),
-                         F.col("previous_watermark").alias("low"),
-                         F.col("new_watermark").alias("high"), "change_count",
-                         F.lit("STARTED").alias("status"), F.lit(run_id).alias("run_id"),
-                         F.current_timestamp().alias("recorded_time"))
-                 .checkpoint())
-    write_control(intervals, f"{ledger_dir}/intervals")
-    formats = (tables.select("manifest_id", F.lower(F.col("d.provider")).alias("fmt"))
-               .join(intervals.select("manifest_id", "load_id"), "manifest_id"))
-    changes = inc.changed_rows(tables, payload, known).join(formats, "manifest_id")
-    for row in formats.select("fmt").distinct().collect():
-        fmt = row["fmt"]
-        part = changes.where(F.col("fmt").eqNullSafe(F.lit(fmt))).drop("fmt")
-        write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="overwrite",
-                    partition_by=["manifest_id", "load_id"], replace_partitions=True)
+    # One row per table, small: fixed once so every later step sees the same marks.
+    marks = inc.table_marks(tables, known).checkpoint()
+    changes = (payload.join(marks, "manifest_id")
+               .where(inc.after_mark(F.col(inc.TS), F.col("mark")))
+               .select(*payload.columns)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        summary = inc.summarize_changes(marks, changes).checkpoint()
+
+        def micros(c: str) -> F.Column:
+            return F.coalesce(F.unix_micros(F.col(c)).cast("string"), F.lit("none"))
+
+        fmt = tables.select("manifest_id", F.lower(F.col("d.provider")).alias("fmt"))
+        intervals = (summary.where(F.col("change_count") > 0)
+                     .select("manifest_id",
+                             F.concat(micros("previous_watermark"), F.lit("_"),
+                                      micros("new_watermark")).alias("load_id"),
+                             F.col("previous_watermark").alias("low"),
+                             F.col("new_watermark").alias("high"), "change_count")
+                     .join(fmt, "manifest_id"))
+        ledger = intervals.drop("fmt").select(
+            "*", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("recorded_time"))
+        write_control(ledger.withColumn("status", F.lit("STARTED")).select(*INTERVALS.fieldNames()),
+                      f"{ledger_dir}/intervals")
+        targets = intervals.select("manifest_id", "load_id", "fmt")
+        # The interval list has one row per changed table: a catalog-sized dimension.
+        to_write = changes.join(F.broadcast(targets), "manifest_id")
+        formats = [row["fmt"] for row in targets.select("fmt").distinct().collect()]
+
+        def write_format(fmt: str | None) -> None:
+            part = to_write.where(F.col("fmt").eqNullSafe(F.lit(fmt))).drop("fmt")
+            write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="overwrite",
+                        partition_by=["manifest_id", "load_id"], replace_partitions=True)
+
+        # One job per format, run side by side; a failure in any of them fails the
+        # load before marks are advanced.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(formats), 4))) as pool:
+            for done in [pool.submit(write_format, f) for f in formats]:
+                done.result()
+    finally:
+        changes.unpersist()
     advanced = (summary.where(F.col("new_watermark").isNotNull()
                               & (F.col("previous_watermark").isNull()
                                  | (F.col("new_watermark") > F.col("previous_watermark"))))
                 .select("manifest_id", F.col("new_watermark").alias("watermark"),
                         F.current_timestamp().alias("update_time")))
     write_control(advanced, marks_path)
-    write_control(intervals.withColumn("status", F.lit("COMMITTED"))
-                  .withColumn("recorded_time", F.current_timestamp()), f"{ledger_dir}/intervals")
+    write_control(ledger.withColumn("status", F.lit("COMMITTED")).select(*INTERVALS.fieldNames()),
+                  f"{ledger_dir}/intervals")
     return summary
 
 
