@@ -185,3 +185,25 @@ def test_chunks_match_brute_force(spark, size):
     ordered = sorted(keys, key=lambda k: (k[0].encode(), k[1].encode()))
     want = [(i // size + 1, min(size, len(keys) - i), *ordered[i]) for i in range(0, len(keys), size)]
     assert got == want
+
+
+def test_registration_exposes_copied_tables(spark, scratch):
+    from lakeshift.plans.bulk_copy import resolve
+    from lakeshift.plans.registration import registration_worklist, run_registration
+
+    fmts = ["parquet", "json"]
+    src = stage(spark, scratch, fmts)
+    tables = tables_df(spark, fmts)
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"}
+    run_bulk_copy(spark, mf.build_manifest(tables), bulk.size_batches(tables),
+                  spark.createDataFrame([], CHECKPOINT_LOG), f"{scratch}/ledgers", roots)
+    empty_target = spark.createDataFrame([], SNAPSHOT)
+    work = registration_worklist(tables, empty_target)
+    assert work.count() == 2
+    out = run_registration(spark, work, lambda p: resolve(p, roots), schema=PAYLOAD)
+    assert [r["status"] for r in out.collect()] == ["SUCCESS", "SUCCESS"], out.collect()
+    n = spark.table("`c__s`.`t0`").count() + spark.table("`c__s`.`t1`").count()
+    assert n == src.count()
+    # Tables listed by the target snapshot are not registered again.
+    listed = spark.createDataFrame([(9, "c", "s", "t0", None, None, None, T0)], SNAPSHOT)
+    assert [r["manifest_id"] for r in registration_worklist(tables, listed).collect()] == ["c.s.t1"]
