@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.functions.joins import broadcast_if_small
+
 # Default storage roots of the migration: where source tables live and where
 # their copies go.
 SOURCE_PREFIX = "srcfs://landing-zone"
@@ -30,18 +32,23 @@ def strip_trailing_slash(path: Column) -> Column:
     return F.regexp_replace(path, "/+$", "")
 
 
-def ancestor_prefixes(path: Column) -> Column:
+def ancestor_prefixes(path: Column, min_parts: int = 1, max_parts: int | None = None) -> Column:
     """Every proper prefix of ``path`` that ends just before a ``/``.
 
-    ``a/b/c.parquet`` gives ``[a, a/b]``.  Joining these with a table of
+    ``a/b/c.parquet`` gives ``[a, a/b]``.  Only prefixes made of ``min_parts``
+    to ``max_parts`` segments are produced.  Joining these with a table of
     folder roots turns "path starts with root + '/'" into an equi-join, which
-    Spark can hash-partition or broadcast instead of comparing every file with
-    every root.
+    Spark can broadcast or hash-partition instead of comparing every file with
+    every root; the segment bounds drop shallow prefixes shared by every file
+    (``srcfs:``), which could match no root and would only skew a shuffle.
     """
     parts = F.split(path, "/", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+    hi = F.size(parts) - 1
+    if max_parts is not None:
+        hi = F.least(hi, F.lit(max_parts))
+    lo = F.lit(min_parts)
+    depths = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    return F.transform(depths, lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
 
 
 def has_hidden_segment(relative_path: Column) -> Column:
@@ -70,9 +77,15 @@ def attribute_files(files: DataFrame, roots: DataFrame) -> DataFrame:
                            F.explode(ancestor_prefixes(F.col("root"))).alias("outer"))
               .join(roots.select(F.col("root").alias("outer")), "outer")
               .groupBy("outer").agg(F.collect_set("inner").alias("inner_roots")))
-    roots_with_children = (roots.join(nested, roots["root"] == nested["outer"], "left")
-                           .drop("outer"))
-    candidates = files.withColumn("_prefix", F.explode(ancestor_prefixes(F.col("path"))))
+    roots_with_children = broadcast_if_small(
+        roots.join(nested, roots["root"] == nested["outer"], "left").drop("outer"))
+    n_parts = F.size(F.split(F.col("root"), "/", -1))
+    bounds = roots.agg(F.min(n_parts).alias("lo"), F.max(n_parts).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        prefixes = F.array().cast("array<string>")  # no roots: nothing can match
+    else:
+        prefixes = ancestor_prefixes(F.col("path"), int(bounds["lo"]), int(bounds["hi"]))
+    candidates = files.withColumn("_prefix", F.explode(prefixes))
     matched = candidates.join(roots_with_children, F.col("_prefix") == F.col("root"))
     deeper = F.exists(F.coalesce(F.col("inner_roots"), F.array().cast("array<string>")),
                       lambda r: F.col("path").startswith(F.concat(r, F.lit("/"))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshift.functions.joins import broadcast_if_small
 from lakeshift.functions.snapshot import data_tables
 from lakeshift.operators import incremental as inc
 from lakeshift.session import ensure_checkpoint_dir, new_work_dir
@@ -117,7 +118,7 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                       f"{ledger_dir}/intervals")
         targets = intervals.select("manifest_id", "load_id", "fmt")
         # The interval list has one row per changed table: a catalog-sized dimension.
-        to_write = changes.join(F.broadcast(targets), "manifest_id")
+        to_write = changes.join(broadcast_if_small(targets), "manifest_id")
         formats = [row["fmt"] for row in targets.select("fmt").distinct().collect()]
 
         def write_format(fmt: str | None) -> None:
