@@ -93,3 +93,19 @@ def attribute_files(files: DataFrame, roots: DataFrame) -> DataFrame:
             .drop("_prefix", "inner_roots")
             .withColumn("relative_path",
                         F.col("path").substr(F.length("root") + 2, F.lit(1 << 30))))
+
+
+def resolve_storage(path: Column, storage_roots: dict[str, str]) -> Column:
+    """Map catalog paths to the storage the executors read, longest prefix first.
+
+    ``storage_roots`` maps logical prefixes (``srcfs://landing-zone``) to
+    physical folders; paths under no prefix are returned unchanged.
+    """
+    expr = None
+    for logical in sorted(storage_roots, key=lambda k: -len(k.rstrip("/"))):
+        stem = logical.rstrip("/")
+        physical = storage_roots[logical].rstrip("/")
+        cond = (path == F.lit(stem)) | path.startswith(stem + "/")
+        value = F.concat(F.lit(physical), path.substr(len(stem) + 1, 1 << 30))
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return path if expr is None else expr.otherwise(path)

@@ -207,3 +207,40 @@ def test_registration_exposes_copied_tables(spark, scratch):
     # Tables listed by the target snapshot are not registered again.
     listed = spark.createDataFrame([(9, "c", "s", "t0", None, None, None, T0)], SNAPSHOT)
     assert [r["manifest_id"] for r in registration_worklist(tables, listed).collect()] == ["c.s.t1"]
+
+
+def test_file_copy_closes_the_worklist(spark, scratch):
+    import os
+
+    from lakeshift.operators import files as fl
+    from lakeshift.plans.file_copy import copy_files
+    from lakeshift.sources.tables import LAKE_FILES
+
+    src_root = f"{scratch}/s/c/s/t0"
+    dst_root = f"{scratch}/d/c/s/t0"
+    made = {"a.parquet": b"x" * 10, "p=1/b.parquet": b"y" * 3, "_delta_log/0.json": b"{}", "e.parquet": b""}
+    for rel, data in made.items():
+        os.makedirs(os.path.dirname(f"{src_root}/{rel}"), exist_ok=True)
+        with open(f"{src_root}/{rel}", "wb") as fh:
+            fh.write(data)
+    os.makedirs(dst_root, exist_ok=True)
+    with open(f"{dst_root}/a.parquet", "wb") as fh:
+        fh.write(b"x" * 4)  # wrong size on the target, made up for the test
+    roots = {"srcfs://landing-zone": f"{scratch}/s", "dstfs://curated-zone": f"{scratch}/d"}
+
+    def listing():
+        rows = []
+        for base, logical in ((f"{scratch}/s", "srcfs://landing-zone"), (f"{scratch}/d", "dstfs://curated-zone")):
+            for d, _, names in os.walk(base):
+                for n in names:
+                    p = os.path.join(d, n)
+                    rows.append((logical + p[len(base):], os.path.getsize(p), T0))
+        return spark.createDataFrame(rows, LAKE_FILES)
+
+    copied = fl.copied_tables(tables_df(spark, ["parquet"]))
+    work = fl.files_to_copy(listing(), copied)
+    assert sorted((r["relative_path"], r["reason"]) for r in work.collect()) == [
+        ("a.parquet", "SIZE"), ("e.parquet", "MISSING"), ("p=1/b.parquet", "MISSING")]
+    outcomes = copy_files(work, copied, roots).collect()
+    assert sorted(r["status"] for r in outcomes) == ["COPIED"] * 3
+    assert fl.files_to_copy(listing(), copied).count() == 0
