@@ -27,6 +27,7 @@ def row_key(df: DataFrame) -> Column:
 
 
 def _grouped_checksums(source: DataFrame, target: DataFrame, keys: list) -> DataFrame:
+    target = target.select(*source.columns)  # compare by column name, in source order
     src = with_checksum_parts(source.select(*keys, row_digest(source.schema).alias("_digest"))
                               .withColumn("side", F.lit(SOURCE)))
     tgt = with_checksum_parts(target.select(*keys, row_digest(target.schema).alias("_digest"))
@@ -175,6 +176,7 @@ def row_level_diff(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def daily_diff_buckets(source: DataFrame, target: DataFrame) -> DataFrame:
     """(table, change day) buckets whose row multisets differ, with per-side counts."""
+    target = target.select(*source.columns)
     day = F.to_date(F.col("last_updated_ts"))
     src = source.withColumn("change_date", day)
     tgt = target.withColumn("change_date", day)

@@ -109,6 +109,7 @@ def incremental_report(watermarks: DataFrame) -> DataFrame:
 def incremental_reconciliation(tables: DataFrame, source: DataFrame, target: DataFrame,
                                low, high, ts_col: str = TS) -> DataFrame:
     """Per data table: did the interval ``(low, high]`` arrive intact, by count and content?"""
+    target = target.select(*source.columns)
     def interval(df: DataFrame, side: str) -> DataFrame:
         inside = (F.col(ts_col) > F.lit(low).cast("timestamp")) & (F.col(ts_col) <= F.lit(high).cast("timestamp"))
         d = df.where(inside)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshift.functions.snapshot import catalog_tables, data_tables
 from lakeshift.operators import bulk
@@ -10,7 +12,9 @@ from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import data_checks as dc
 from lakeshift.operators import manifest as mf
 from lakeshift.operators import scorecard as sc
-from lakeshift.sources.tables import read_table
+from lakeshift.sources.control import read_control, write_and_read, write_control
+from lakeshift.sources.formats import read_options
+from lakeshift.sources.tables import read_table, scan_table
 
 
 def _payloads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -71,3 +75,103 @@ def phase_gates(spark: SparkSession, root: str) -> DataFrame:
     balance = bulk.load_balance(bulk.size_batches(tables), read_table(spark, root, "transfer_attempts"))
     checks = dc.data_validation(data_tables(source_cat), *_payloads(spark, root))
     return sc.phase_gates(report, balance, checks, dc.data_check_verdict(checks))
+
+
+CHECK_ROWS = T.StructType([
+    T.StructField("manifest_id", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("validation_type", T.StringType()),
+    T.StructField("source_value", T.StringType()),
+    T.StructField("target_value", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("remarks", T.StringType()),
+])
+
+
+def _readable(spark: SparkSession, path: str | None, fmt: str | None,
+              schema: T.StructType) -> tuple[DataFrame | None, str | None]:
+    if path is None:
+        return None, "no location"
+    try:
+        df = scan_table(spark, path, fmt, schema, read_options(fmt)).select(*schema.fieldNames())
+        df.schema  # resolves the files now; the rows are read later
+        return df, None
+    except Exception as err:
+        return None, f"{type(err).__name__}: {str(err)[:500]}"
+
+
+def run_data_validation(spark: SparkSession, manifest: DataFrame, storage_roots: dict[str, str],
+                        out_dir: str, run_id: str, schema: T.StructType,
+                        group_size: int = 200, enforce: bool = False) -> DataFrame:
+    """Compare every data table at its source and target locations; write checks and errors.
+
+    Each table is read in its own format with ``schema``.  Tables are
+    compared in bounded groups (``group_size`` tables per Spark job, each
+    side a union of that group's scans), so thousands of tables neither build
+    one enormous plan nor fail as a whole.  A table that cannot be read gives
+    FAILED checks and a row in ``out_dir/errors``; the others continue.
+    Check rows go to ``out_dir/checks`` with the run id; with ``enforce`` the
+    job raises when any check failed.
+    """
+    from lakeshift.plans.bulk_copy import resolve
+
+    rows = (manifest.where(~F.coalesce(F.col("table_type") == "VIEW", F.lit(False)))
+            .select("manifest_id", "table_name", "format", "source_path", "target_path")
+            .orderBy("manifest_id").collect())
+    checks_path, errors_path = f"{out_dir}/checks", f"{out_dir}/errors"
+    stamp = F.current_timestamp()
+    for start in range(0, len(rows), group_size):
+        group = rows[start:start + group_size]
+        sides: dict[str, list[DataFrame]] = {"s": [], "t": []}
+        failed: list[tuple] = []
+        for r in group:
+            src, src_err = _readable(spark, resolve(r["source_path"], storage_roots), r["format"], schema)
+            tgt, tgt_err = _readable(spark, resolve(r["target_path"], storage_roots), r["format"], schema)
+            if src_err or tgt_err:
+                failed.append((r["manifest_id"], r["table_name"], src_err or tgt_err))
+                continue
+            sides["s"].append(src.withColumn("manifest_id", F.lit(r["manifest_id"])))
+            sides["t"].append(tgt.withColumn("manifest_id", F.lit(r["manifest_id"])))
+        if sides["s"]:
+            def union(parts: list[DataFrame]) -> DataFrame:
+                out = parts[0]
+                for p in parts[1:]:
+                    out = out.unionByName(p)
+                return out
+            names = spark.createDataFrame([(r["manifest_id"], r["table_name"]) for r in group
+                                           if r["manifest_id"] not in {f[0] for f in failed}],
+                                          "manifest_id string, table_name string")
+            checks = dc.data_validation(names, union(sides["s"]), union(sides["t"]))
+            write_control(checks.withColumn("run_id", F.lit(run_id))
+                          .withColumn("validation_time", stamp), checks_path)
+        if failed:
+            bad = spark.createDataFrame(
+                [(m, t, v, None, None, "FAILED", "Table could not be read")
+                 for m, t, _ in failed for v in ("ROW_COUNT_VALIDATION", "CHECKSUM_VALIDATION")],
+                CHECK_ROWS)
+            write_control(bad.withColumn("run_id", F.lit(run_id)).withColumn("validation_time", stamp),
+                          checks_path)
+            write_control(spark.createDataFrame(failed, "manifest_id string, table_name string, error string")
+                          .withColumn("run_id", F.lit(run_id)).withColumn("error_time", stamp), errors_path)
+    result = read_control(spark, checks_path, T.StructType(
+        CHECK_ROWS.fields + [T.StructField("run_id", T.StringType()),
+                             T.StructField("validation_time", T.TimestampType())]))
+    result = result.where(F.col("run_id") == run_id).select(*CHECK_ROWS.fieldNames())
+    if enforce and result.where(F.col("status") != "SUCCESS").limit(1).count():
+        raise sc.PhaseGateFailed("data validation found failed checks")
+    return result
+
+
+def run_final_reconciliation(spark: SparkSession, checks: DataFrame, out_dir: str,
+                             enforce: bool = True) -> DataFrame:
+    """Write the per-type report, the reconciliation item and its report; return the verdict.
+
+    With ``enforce`` the job raises after writing when the verdict is FAIL.
+    """
+    write_control(dc.data_check_report(checks), f"{out_dir}/data_check_report", mode="overwrite")
+    items = write_and_read(spark, dc.reconciliation_items(checks), f"{out_dir}/reconciliation_items")
+    write_control(dc.reconciliation_report(items), f"{out_dir}/reconciliation_report", mode="overwrite")
+    verdict = write_and_read(spark, dc.data_check_verdict(checks), f"{out_dir}/verdict")
+    if enforce and verdict.first()["status"] != "PASS":
+        raise sc.PhaseGateFailed("final reconciliation failed")
+    return verdict

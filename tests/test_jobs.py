@@ -244,3 +244,28 @@ def test_file_copy_closes_the_worklist(spark, scratch):
     outcomes = copy_files(work, copied, roots).collect()
     assert sorted(r["status"] for r in outcomes) == ["COPIED"] * 3
     assert fl.files_to_copy(listing(), copied).count() == 0
+
+
+def test_copy_then_validate_end_to_end(spark, scratch):
+    from lakeshift.plans.data import run_data_validation, run_final_reconciliation
+    from lakeshift.operators.scorecard import PhaseGateFailed
+
+    fmts = ["parquet", "csv", "json"]
+    stage(spark, scratch, fmts)
+    tables = tables_df(spark, fmts)
+    manifest = mf.build_manifest(tables)
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"}
+    run_bulk_copy(spark, manifest, bulk.size_batches(tables), spark.createDataFrame([], CHECKPOINT_LOG),
+                  f"{scratch}/ledgers", roots)
+    # A fourth table whose target was never written cannot be read.
+    extra = tables_df(spark, fmts + ["parquet"])
+    checks = run_data_validation(spark, mf.build_manifest(extra), roots, f"{scratch}/v", "run1", PAYLOAD)
+    status = {(r["manifest_id"], r["validation_type"]): r["status"] for r in checks.collect()}
+    assert len(status) == 8
+    assert all(v == "SUCCESS" for (m, _), v in status.items() if m != "c.s.t3")
+    assert status[("c.s.t3", "CHECKSUM_VALIDATION")] == "FAILED"
+    assert spark.read.parquet(f"{scratch}/v/errors").count() == 1
+    with pytest.raises(PhaseGateFailed):
+        run_final_reconciliation(spark, checks, f"{scratch}/r")
+    verdict = spark.read.parquet(f"{scratch}/r/verdict").first()
+    assert (verdict["total_checks"], verdict["failed_checks"], verdict["status"]) == (8, 2, "FAIL")
