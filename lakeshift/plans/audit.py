@@ -39,3 +39,15 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def run_regressions(spark: SparkSession, root: str) -> DataFrame:
     return ledger.run_regressions(_audit(spark, root))
+
+
+def record_error_records(spark: SparkSession, root: str, ledger_dir: str) -> DataFrame:
+    """Append the audit log's distinct per-object errors not yet in the error ledger."""
+    from lakeshift.sources.control import read_control, write_control
+
+    errors = error_records(spark, root)
+    path = f"{ledger_dir}/errors"
+    stored = read_control(spark, path, errors.schema)
+    fresh = errors.join(stored, [c for c in errors.columns], "left_anti")
+    write_control(fresh, path)
+    return read_control(spark, path, errors.schema)

@@ -106,3 +106,28 @@ def record_retries(candidates: DataFrame, attempts_path: str) -> None:
         F.lit(None).cast("string").alias("manifest_ids"),
         F.current_timestamp().alias("start_time"))
     write_control(rows, attempts_path, mode="append")
+
+
+def record_pending_transfers(spark: SparkSession, root: str, ledger_dir: str) -> DataFrame:
+    """Append a RUNNING execution row for every batch without a completion checkpoint."""
+    rows = write_and_read(spark, pending_transfers(spark, root)
+                          .withColumn("start_time", F.current_timestamp()),
+                          f"{ledger_dir}/executions", mode="append")
+    return rows
+
+
+def record_completed_batches(spark: SparkSession, root: str, ledger_dir: str) -> DataFrame:
+    """Append checkpoints for batches whose latest attempt succeeded and are not checkpointed."""
+    done = completed_batches(spark, root)
+    write_control(done.select(F.lit(bulk.CHECKPOINT_PROCESS).alias("process_name"),
+                              F.col("task_name").alias("object_name"), "status",
+                              F.current_timestamp().alias("checkpoint_time")),
+                  f"{ledger_dir}/checkpoints")
+    return done
+
+
+def record_failures(spark: SparkSession, root: str, ledger_dir: str) -> DataFrame:
+    """Append every failed attempt, with members, size, error and retry count, to the failure ledger."""
+    failures = failure_records(spark, root)
+    write_control(failures, f"{ledger_dir}/failures")
+    return failures

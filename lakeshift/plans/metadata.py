@@ -276,3 +276,73 @@ def catalog_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Inventory summary as written by :func:`run_catalog_extraction` to a fresh folder."""
     return run_catalog_extraction(spark, _source(spark, root), new_work_dir(spark, "inventory"),
                                   run_id="inventory")
+
+
+def run_metadata_validation(spark: SparkSession, source: DataFrame, target: DataFrame,
+                            out_dir: str, run_id: str, enforce: bool = True) -> DataFrame:
+    """Compare two catalog snapshots; write check rows, errors and the report; gate the phase.
+
+    Check rows (with ``run_id`` and time) go to ``out_dir/checks``; snapshot
+    rows whose detail could not be read (so no check could run on them) go to
+    ``out_dir/errors``; the per-type report to ``out_dir/report``.  With
+    ``enforce`` the job raises when any check failed or no check ran.
+    """
+    from lakeshift.operators.scorecard import PhaseGateFailed
+    from lakeshift.sources.control import write_control
+
+    stamp = F.current_timestamp()
+    checks = cc.metadata_checks(source, target, catalog_tables(source), catalog_tables(target),
+                                mf.manifest_integrity(source))
+    stored = write_and_read(spark, checks.withColumn("run_id", F.lit(run_id))
+                            .withColumn("validation_time", stamp), f"{out_dir}/checks/run_id={run_id}"
+                            ).drop("run_id", "validation_time")
+    errors = (inv.snapshot_parse_errors(source).withColumn("side", F.lit("SOURCE"))
+              .unionByName(inv.snapshot_parse_errors(target).withColumn("side", F.lit("TARGET"))))
+    write_control(errors.withColumn("run_id", F.lit(run_id)).withColumn("error_time", stamp),
+                  f"{out_dir}/errors")
+    report = write_and_read(spark, cc.metadata_report(stored), f"{out_dir}/report/run_id={run_id}")
+    if enforce:
+        totals = report.agg(F.coalesce(F.sum("total_checks"), F.lit(0)).alias("t"),
+                            F.coalesce(F.sum("failed_checks"), F.lit(0)).alias("f")).first()
+        if totals["t"] == 0 or totals["f"] > 0:
+            raise PhaseGateFailed(f"metadata validation: {totals['f']} of {totals['t']} checks failed")
+    return report
+
+
+WORKLIST_OUTCOMES = ["object_type", "object_name", "statement", "status", "error_message"]
+
+
+def run_target_worklist(spark: SparkSession, worklist: DataFrame, ledger_dir: str,
+                        execute=None) -> DataFrame:
+    """Run each worklist statement; checkpoint successes and record failures, then continue.
+
+    ``execute`` runs one statement (default: ``spark.sql``).  Statements are
+    administrative, one per catalog object, so they run from the driver in a
+    loop over the (catalog-sized) worklist.  Successful objects are appended
+    to ``ledger_dir/checkpoints`` under their creation process, every outcome
+    to ``ledger_dir/status``, failures also to ``ledger_dir/errors``.
+    """
+    from lakeshift.operators.worklists import CREATION_PROCESS
+    from lakeshift.sources.control import write_control
+
+    run = execute or spark.sql
+    outcomes = []
+    for r in worklist.select(*wl.WORKLIST_COLUMNS).collect():
+        try:
+            run(r["statement"])
+            outcomes.append((r["object_type"], r["object_name"], r["statement"], "SUCCESS", None))
+        except Exception as err:
+            outcomes.append((r["object_type"], r["object_name"], r["statement"], "FAILED",
+                             f"{type(err).__name__}: {str(err)[:500]}"))
+    done = spark.createDataFrame(outcomes, "object_type string, object_name string, statement string, "
+                                           "status string, error_message string")
+    stamp = F.current_timestamp()
+    proc = F.create_map(*[x for k, v in CREATION_PROCESS.items() for x in (F.lit(k), F.lit(v))])
+    write_control(done.where(F.col("status") == "SUCCESS").select(
+        proc[F.col("object_type")].alias("process_name"), "object_name",
+        F.lit("COMPLETED").alias("status"), stamp.alias("checkpoint_time")), f"{ledger_dir}/checkpoints")
+    write_control(done.select("object_name", proc[F.col("object_type")].alias("process_name"), "status",
+                              "error_message", stamp.alias("created_time")), f"{ledger_dir}/status")
+    write_control(done.where(F.col("status") == "FAILED").select(
+        "object_type", "object_name", "error_message", stamp.alias("error_time")), f"{ledger_dir}/errors")
+    return done

@@ -269,3 +269,41 @@ def test_copy_then_validate_end_to_end(spark, scratch):
         run_final_reconciliation(spark, checks, f"{scratch}/r")
     verdict = spark.read.parquet(f"{scratch}/r/verdict").first()
     assert (verdict["total_checks"], verdict["failed_checks"], verdict["status"]) == (8, 2, "FAIL")
+
+
+def test_metadata_validation_job_writes_and_gates(spark, data_dir, scratch):
+    from lakeshift.operators.scorecard import PhaseGateFailed
+    from lakeshift.plans.metadata import run_metadata_validation
+
+    root = data_dir / "odd"
+    src = spark.read.schema(SNAPSHOT).parquet(str(root / "source_catalog.parquet"))
+    tgt = spark.read.schema(SNAPSHOT).parquet(str(root / "target_catalog.parquet"))
+    with pytest.raises(PhaseGateFailed):
+        run_metadata_validation(spark, src, tgt, scratch, "r1")
+    report = spark.read.parquet(f"{scratch}/report").where("run_id = 'r1'")
+    checks = spark.read.parquet(f"{scratch}/checks").where("run_id = 'r1'")
+    assert report.count() == 8
+    assert report.agg(F.sum("total_checks")).first()[0] == checks.count()
+    # A snapshot compared with itself passes every structural check; locations
+    # still differ (planned target paths against source paths) and the manifest
+    # counts are the snapshot's own.
+    same = run_metadata_validation(spark, src, src, f"{scratch}/self", "r2", enforce=False)
+    failed = {r["validation_type"]: r["failed_checks"] for r in same.collect()}
+    skip = {"MANIFEST_VALIDATION", "STORAGE_LOCATION_VALIDATION"}
+    assert all(v == 0 for k, v in failed.items() if k not in skip)
+
+
+def test_worklist_job_checkpoints_successes_only(spark, data_dir, scratch):
+    from lakeshift.plans.metadata import run_target_worklist, target_object_worklists
+
+    work = target_object_worklists(spark, str(data_dir / "sf0.001"))
+
+    def execute(statement: str) -> None:
+        if statement.startswith("GRANT"):
+            raise PermissionError("grants are not allowed here")  # made up for the test
+
+    out = run_target_worklist(spark, work, scratch, execute)
+    n_grants = work.where("object_type = 'GRANT'").count()
+    assert out.where("status = 'FAILED'").count() == n_grants
+    assert spark.read.parquet(f"{scratch}/checkpoints").count() == work.count() - n_grants
+    assert spark.read.parquet(f"{scratch}/errors").count() == n_grants
