@@ -106,3 +106,17 @@ def test_checksum_equality_is_multiset_equality(spark, rows):
         dropped = full[1:]
         got = checksums(spark, dropped).get(("SOURCE", "t"))
         assert got != checksums(spark, full)[("SOURCE", "t")]
+
+
+def test_compat_checksum_is_blind_to_null_placement(spark):
+    from pyspark.sql import functions as F
+
+    from lakeshift.functions.fingerprint import compat_checksum
+
+    a = spark.createDataFrame([("a", None, "b")], "x string, y string, z string")
+    b = spark.createDataFrame([("a", "b", None)], "x string, y string, z string")
+    ca = a.agg(compat_checksum(a).alias("c")).first()["c"]
+    cb = b.agg(compat_checksum(b).alias("c")).first()["c"]
+    assert ca == cb
+    empty = a.where(F.lit(False))
+    assert empty.agg(compat_checksum(empty).alias("c")).first()["c"] is None

@@ -309,3 +309,21 @@ def test_worklist_job_checkpoints_successes_only(spark, data_dir, scratch):
     assert out.where("status = 'FAILED'").count() == n_grants
     assert spark.read.parquet(f"{scratch}/checkpoints").count() == work.count() - n_grants
     assert spark.read.parquet(f"{scratch}/errors").count() == n_grants
+
+
+def test_listing_keeps_hidden_and_empty_files(spark, scratch):
+    import os
+
+    from lakeshift.sources.listing import list_files
+
+    made = ["t/a.parquet", "t/_SUCCESS", "t/.a.crc", "t/p=1/b.parquet", "u/c.json"]
+    for rel in made:
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "wb") as fh:
+            fh.write(b"" if "SUCCESS" in rel else b"abc")
+    roots = spark.createDataFrame([("srcfs://zone/t", f"{scratch}/t"), ("srcfs://zone/u", f"{scratch}/u"),
+                                   ("srcfs://zone/none", f"{scratch}/none")],
+                                  "logical_root string, physical_root string")
+    got = sorted((r["path"], r["length"]) for r in list_files(roots).collect())
+    assert got == [("srcfs://zone/t/.a.crc", 3), ("srcfs://zone/t/_SUCCESS", 0), ("srcfs://zone/t/a.parquet", 3),
+                   ("srcfs://zone/t/p=1/b.parquet", 3), ("srcfs://zone/u/c.json", 3)]
