@@ -244,3 +244,23 @@ def orphan_target_objects(source: DataFrame, target: DataFrame) -> DataFrame:
     orphans = t.join(s, cond, "left_anti")
     name = F.concat_ws(".", *KEY)
     return orphans.select("object_type", name.alias("object_name")).distinct()
+
+
+def grant_drift(source_tables: DataFrame, target_tables: DataFrame) -> DataFrame:
+    """Target grants with no identical source grant on a table present on both sides.
+
+    ``drift`` is ``CASE_CHANGED`` when the source holds the same privilege for
+    a principal that differs only in letter case, else ``EXTRA``.  This is the
+    reverse of :func:`check_grants`, which only looks from source to target.
+    """
+    both = target_tables.join(source_tables.select(*KEY), KEY, "left_semi")
+    tgt = _grants(both)
+    src = _grants(source_tables)
+    extra = tgt.join(src, [*KEY, "principal", "privilege"], "left_anti")
+    folded = (src.select(*KEY, F.lower("principal").alias("_p"), "privilege")
+              .distinct().withColumn("_case", F.lit(True)))
+    out = (extra.withColumn("_p", F.lower("principal"))
+           .join(folded, [*KEY, "_p", "privilege"], "left"))
+    return out.select(F.concat_ws(".", *KEY).alias("object_name"), "principal", "privilege",
+                      F.when(F.col("_case"), F.lit("CASE_CHANGED")).otherwise(F.lit("EXTRA"))
+                      .alias("drift"))

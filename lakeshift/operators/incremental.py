@@ -129,3 +129,26 @@ def incremental_reconciliation(tables: DataFrame, source: DataFrame, target: Dat
         same = same & (F.col(f"s_ck{i}") == F.col(f"t_ck{i}"))
     return out.select("manifest_id", "source_count", "target_count",
                       F.when(same, F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"))
+
+
+def replication_lag(tables: DataFrame, source: DataFrame, target: DataFrame,
+                    ts_col: str = TS) -> DataFrame:
+    """How far each data table's target copy trails its source, by change time.
+
+    Per data table: the newest change time on each side, the gap in seconds,
+    and how many source rows changed after the target's newest change (all
+    rows with a change time when the target has none).  One partial
+    aggregate per side; the target maximum joins back as a one-row-per-table
+    dimension.
+    """
+    s = source.groupBy("manifest_id").agg(F.max(ts_col).alias("source_max_ts"))
+    t = target.groupBy("manifest_id").agg(F.max(ts_col).alias("target_max_ts"))
+    marks = tables.select("manifest_id").join(t, "manifest_id", "left")
+    pending = (source.join(marks, "manifest_id")
+               .where(F.col(ts_col).isNotNull()
+                      & (F.col("target_max_ts").isNull() | (F.col(ts_col) > F.col("target_max_ts"))))
+               .groupBy("manifest_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows_behind")))
+    out = marks.join(s, "manifest_id", "left").join(pending, "manifest_id", "left")
+    lag = (F.unix_micros("source_max_ts") - F.unix_micros("target_max_ts")) / F.lit(1_000_000.0)
+    return out.select("manifest_id", "source_max_ts", "target_max_ts", lag.alias("lag_seconds"),
+                      F.coalesce("rows_behind", F.lit(0)).cast("bigint").alias("rows_behind"))

@@ -150,3 +150,10 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
     tables, payload, watermarks = _inputs(spark, root)
     return run_incremental_load(spark, tables, payload, watermarks, f"{work}/target",
                                 f"{work}/ledgers", run_id="incremental")
+
+
+def replication_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per data table: newest change on each side, the gap, and source rows the target lacks by time."""
+    tables = data_tables(read_table(spark, root, "source_catalog"))
+    return inc.replication_lag(tables, read_table(spark, root, "source_rows"),
+                               read_table(spark, root, "target_rows"))

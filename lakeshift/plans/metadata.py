@@ -346,3 +346,8 @@ def run_target_worklist(spark: SparkSession, worklist: DataFrame, ledger_dir: st
     write_control(done.where(F.col("status") == "FAILED").select(
         "object_type", "object_name", "error_message", stamp.alias("error_time")), f"{ledger_dir}/errors")
     return done
+
+
+def grant_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Target grants that the source does not hold (extra, or principal case changed)."""
+    return cc.grant_drift(*_table_pair(spark, root))
