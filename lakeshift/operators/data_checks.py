@@ -225,3 +225,11 @@ def content_summary(source: DataFrame, target: DataFrame) -> DataFrame:
     return sums.select("manifest_id",
                        (F.col("s_rows") == F.col("t_rows")).alias("row_count_match"),
                        multisets_equal().alias("content_match"))
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two tables hold the same multiset of rows (columns matched by name)."""
+    keyed_a = a.withColumn("_all", F.lit(1))
+    keyed_b = b.select(*a.columns).withColumn("_all", F.lit(1))
+    row = _grouped_checksums(keyed_a, keyed_b, ["_all"]).select(multisets_equal().alias("eq")).first()
+    return True if row is None else bool(row["eq"])

@@ -47,7 +47,7 @@ def run_bulk_load_planning(spark: SparkSession, root: str, out_dir: str,
         if g["status"] != "PASS":
             raise LoadPrecheckFailed(f"{g['check']} failed with value {g['value']}")
     profile = bulk.batch_profile(packed)
-    write_control(bulk.transfer_tasks(profile), f"{out_dir}/transfer_tasks", mode="overwrite")
+    write_control(bulk.transfer_tasks(profile), f"{out_dir}/transfer_tasks", mode="errorifexists")
     return profile
 
 

@@ -166,11 +166,13 @@ def run_final_reconciliation(spark: SparkSession, checks: DataFrame, out_dir: st
                              enforce: bool = True) -> DataFrame:
     """Write the per-type report, the reconciliation item and its report; return the verdict.
 
+    ``out_dir`` must be a new folder per run; existing reports are never replaced.
+
     With ``enforce`` the job raises after writing when the verdict is FAIL.
     """
-    write_control(dc.data_check_report(checks), f"{out_dir}/data_check_report", mode="overwrite")
+    write_control(dc.data_check_report(checks), f"{out_dir}/data_check_report", mode="errorifexists")
     items = write_and_read(spark, dc.reconciliation_items(checks), f"{out_dir}/reconciliation_items")
-    write_control(dc.reconciliation_report(items), f"{out_dir}/reconciliation_report", mode="overwrite")
+    write_control(dc.reconciliation_report(items), f"{out_dir}/reconciliation_report", mode="errorifexists")
     verdict = write_and_read(spark, dc.data_check_verdict(checks), f"{out_dir}/verdict")
     if enforce and verdict.first()["status"] != "PASS":
         raise sc.PhaseGateFailed("final reconciliation failed")

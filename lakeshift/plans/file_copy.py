@@ -3,8 +3,9 @@
 The worklist (``files_to_copy``) is hash-partitioned by file path, so files
 of one large table spread over every task; each task streams its files from
 source to target with ``pyarrow.fs`` and reports one outcome per file.  No
-file content passes through the driver.  Copying is idempotent: a rerun
-overwrites a partially written target file with the full source.
+file content passes through the driver.  An existing target file is never
+replaced: it is reported as ``TARGET_EXISTS`` (a file of another size on the
+target needs an operator's decision), so only missing files are created.
 """
 
 from __future__ import annotations
@@ -31,11 +32,17 @@ COPY_OUTCOMES = T.StructType([
 CHUNK_BYTES = 8 << 20
 
 
+class TargetExists(Exception):
+    """The target file is already there and is left untouched."""
+
+
 def _copy_one(src: str, dst: str) -> int:
     from pyarrow import fs as pafs
 
     src_fs, src_path = pafs.FileSystem.from_uri(src if "://" in src else "file://" + src)
     dst_fs, dst_path = pafs.FileSystem.from_uri(dst if "://" in dst else "file://" + dst)
+    if dst_fs.get_file_info(dst_path).type != pafs.FileType.NotFound:
+        raise TargetExists(dst)
     parent = dst_path.rsplit("/", 1)[0]
     if parent:
         dst_fs.create_dir(parent, recursive=True)
@@ -59,6 +66,9 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 status = "COPIED" if n == row.source_bytes else "SIZE_MISMATCH"
                 out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
                             n, status, None))
+            except TargetExists:
+                out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
+                            None, "TARGET_EXISTS", "target file exists and was not replaced"))
             except Exception as err:
                 out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
                             None, "FAILED", f"{type(err).__name__}: {str(err)[:500]}"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,13 +78,16 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
 
     1. the interval ``(previous mark, new mark]`` of every table with changes is
        recorded in ``ledger_dir/intervals`` before anything is written;
-    2. changes are written in the table's format under
+    2. changes are appended in the table's format under
        ``target_root/<format>/manifest_id=<id>/load_id=<interval>``, one job per
-       format, replacing only the interval partitions being written, so a
-       replayed interval overwrites its own rows;
+       format; once a format's job has committed, its intervals are recorded as
+       WRITTEN, and a replay of the same interval (a crash before the marks
+       were saved) skips WRITTEN intervals instead of appending them again;
     3. only then new marks are appended to ``ledger_dir/watermarks`` (marks
        stored there are honoured by later runs together with ``watermarks``).
 
+    Nothing already stored is replaced or removed.
+
     A rerun with no new rows writes no partition and appends no mark.  The
     new mark is the greatest change time copied, never the clock.
     """
@@ -112,25 +115,40 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                              F.col("previous_watermark").alias("low"),
                              F.col("new_watermark").alias("high"), "change_count")
                      .join(fmt, "manifest_id"))
-        ledger = intervals.drop("fmt").select(
+        intervals_path = f"{ledger_dir}/intervals"
+        written_before = (read_control(spark, intervals_path, INTERVALS)
+                          .where(F.col("status") == "WRITTEN")
+                          .select("manifest_id", "load_id").distinct())
+        ledger = intervals.select(
             "*", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("recorded_time"))
-        write_control(ledger.withColumn("status", F.lit("STARTED")).select(*INTERVALS.fieldNames()),
-                      f"{ledger_dir}/intervals")
-        targets = intervals.select("manifest_id", "load_id", "fmt")
+
+        def record(rows: DataFrame, status: str) -> None:
+            write_control(rows.withColumn("status", F.lit(status)).select(*INTERVALS.fieldNames()),
+                          intervals_path)
+
+        record(ledger, "STARTED")
+        targets = (intervals.select("manifest_id", "load_id", "fmt")
+                   .join(written_before, ["manifest_id", "load_id"], "left_anti")
+                   .checkpoint())
         # The interval list has one row per changed table: a catalog-sized dimension.
         to_write = changes.join(broadcast_if_small(targets), "manifest_id")
         formats = [row["fmt"] for row in targets.select("fmt").distinct().collect()]
 
-        def write_format(fmt: str | None) -> None:
+        def write_format(fmt: str | None) -> str | None:
             part = to_write.where(F.col("fmt").eqNullSafe(F.lit(fmt))).drop("fmt")
-            write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="overwrite",
-                        partition_by=["manifest_id", "load_id"], replace_partitions=True)
+            write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="append",
+                        partition_by=["manifest_id", "load_id"])
+            return fmt
 
-        # One job per format, run side by side; a failure in any of them fails the
-        # load before marks are advanced.
+        # One job per format, run side by side; each format's intervals are
+        # recorded as WRITTEN (from this thread, one ledger append at a time) as
+        # soon as its job commits.  A failure stops the load before marks move.
         with ThreadPoolExecutor(max_workers=max(1, min(len(formats), 4))) as pool:
-            for done in [pool.submit(write_format, f) for f in formats]:
-                done.result()
+            for done in as_completed([pool.submit(write_format, f) for f in formats]):
+                fmt_done = done.result()
+                record(ledger.join(targets.where(F.col("fmt").eqNullSafe(F.lit(fmt_done)))
+                                   .select("manifest_id", "load_id"),
+                                   ["manifest_id", "load_id"], "left_semi"), "WRITTEN")
     finally:
         changes.unpersist()
     advanced = (summary.where(F.col("new_watermark").isNotNull()
@@ -139,8 +157,7 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                 .select("manifest_id", F.col("new_watermark").alias("watermark"),
                         F.current_timestamp().alias("update_time")))
     write_control(advanced, marks_path)
-    write_control(ledger.withColumn("status", F.lit("COMMITTED")).select(*INTERVALS.fieldNames()),
-                  f"{ledger_dir}/intervals")
+    record(ledger, "COMMITTED")
     return summary
 
 

@@ -194,7 +194,7 @@ def run_manifest_build(spark: SparkSession, root: str, out_dir: str,
     source = _source(spark, root)
     built = manifest(spark, root)
     written = write_and_read(spark, built, f"{out_dir}/manifest")
-    mf.master_metadata(written).write.mode("overwrite").parquet(f"{out_dir}/master_metadata")
+    mf.master_metadata(written).write.parquet(f"{out_dir}/master_metadata")
     integrity = write_and_read(spark, mf.manifest_integrity(source), f"{out_dir}/manifest_integrity")
     if enforce:
         counts = integrity.first()

@@ -7,8 +7,9 @@ stops, so a scheduler can rerun it at any interval.  A stop at any point
 followed by a restart neither loses nor repeats input:
 
 * the file sink commits each micro-batch through its own metadata log, and
-* ``foreachBatch`` sinks write each micro-batch to a folder named after its
-  batch id in overwrite mode, so a replayed batch replaces its own output.
+* ``foreachBatch`` sinks write each micro-batch to a new folder named after
+  its batch id; a replayed batch whose folder was already committed is
+  skipped, since a replay recomputes exactly the same rows.
 """
 
 from __future__ import annotations
@@ -16,12 +17,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from lakeshift.functions.checks import FAILED
 from lakeshift.sources.control import read_control
 from lakeshift.sources.tables import AUDIT_LOG, PAYLOAD, WATERMARKS
 
 
+def write_batch_once(batch: DataFrame, path: str) -> None:
+    """Write one micro-batch to its own folder; a replay of a committed batch is a no-op."""
+    try:
+        batch.write.mode("errorifexists").parquet(path)
+    except AnalysisException as err:
+        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+            raise
+
+
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -76,7 +87,7 @@ def run_audit_failure_stream(spark: SparkSession, source: str, out_dir: str,
     events_dir = f"{out_dir}/events"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
+        write_batch_once(batch, f"{events_dir}/batch_id={batch_id}")
 
     _run(failed.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint_dir)
@@ -113,7 +124,7 @@ def run_watermark_stream(spark: SparkSession, source: str, out_dir: str,
     updates_dir = f"{out_dir}/updates"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
+        write_batch_once(batch, f"{updates_dir}/batch_id={batch_id}")
 
     _run(marks.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint_dir)

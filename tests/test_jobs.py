@@ -56,9 +56,13 @@ def test_incremental_load_rerun_and_replay(spark, scratch):
     assert sum(r["change_count"] for r in again.collect()) == 0
     n_marks = spark.read.parquet(f"{scratch}/a/watermarks").count()
     assert n_marks == 2
-    # Replay as if the first run had crashed before saving its marks: a fresh
-    # ledger repeats the same intervals, which overwrite their own partitions.
-    run_incremental_load(spark, tables, src, marks, f"{scratch}/target", f"{scratch}/b", "r3")
+    # Replay as if the first run had crashed after writing but before saving its
+    # marks: the interval ledger survives, the marks do not.  The replay sees the
+    # same intervals already WRITTEN and appends nothing twice.
+    spark.read.parquet(f"{scratch}/a/intervals").write.parquet(f"{scratch}/b/intervals")
+    replay = run_incremental_load(spark, tables, src, marks, f"{scratch}/target", f"{scratch}/b", "r3")
+    assert sum(r["change_count"] for r in replay.collect()) == 7
+    assert spark.read.parquet(f"{scratch}/b/watermarks").count() == 2
     pq = spark.read.parquet(f"{scratch}/target/parquet")
     assert pq.count() == 2
     csv = spark.read.option("header", "true").csv(f"{scratch}/target/csv")
@@ -241,9 +245,11 @@ def test_file_copy_closes_the_worklist(spark, scratch):
     work = fl.files_to_copy(listing(), copied)
     assert sorted((r["relative_path"], r["reason"]) for r in work.collect()) == [
         ("a.parquet", "SIZE"), ("e.parquet", "MISSING"), ("p=1/b.parquet", "MISSING")]
-    outcomes = copy_files(work, copied, roots).collect()
-    assert sorted(r["status"] for r in outcomes) == ["COPIED"] * 3
-    assert fl.files_to_copy(listing(), copied).count() == 0
+    outcomes = {r["relative_path"]: r["status"] for r in copy_files(work, copied, roots).collect()}
+    assert outcomes == {"a.parquet": "TARGET_EXISTS", "e.parquet": "COPIED", "p=1/b.parquet": "COPIED"}
+    # Only the file of another size, left for an operator, remains.
+    assert [(r["relative_path"], r["reason"]) for r in fl.files_to_copy(listing(), copied).collect()] == [
+        ("a.parquet", "SIZE")]
 
 
 def test_copy_then_validate_end_to_end(spark, scratch):
