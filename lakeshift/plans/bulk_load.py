@@ -131,3 +131,20 @@ def record_failures(spark: SparkSession, root: str, ledger_dir: str) -> DataFram
     failures = failure_records(spark, root)
     write_control(failures, f"{ledger_dir}/failures")
     return failures
+
+
+def run_bulk_load_report(spark: SparkSession, root: str, out_dir: str,
+                         enforce: bool = True) -> DataFrame:
+    """Write the per-layer report and the load balance; gate the bulk load phase.
+
+    ``out_dir`` must be a new folder.  With ``enforce`` the job raises after
+    writing when the balance is FAIL or any packed table's batch failed.
+    """
+    from lakeshift.operators.scorecard import PhaseGateFailed
+
+    write_control(layer_report(spark, root), f"{out_dir}/layer_report", mode="errorifexists")
+    balance = write_and_read(spark, bulk_load_report(spark, root), f"{out_dir}/load_balance")
+    row = balance.first()
+    if enforce and (row["status"] != "PASS" or row["failed_count"] > 0):
+        raise PhaseGateFailed(f"bulk load: {row['failed_count']} failed, {row['missing_count']} missing")
+    return balance

@@ -333,3 +333,28 @@ def test_listing_keeps_hidden_and_empty_files(spark, scratch):
     got = sorted((r["path"], r["length"]) for r in list_files(roots).collect())
     assert got == [("srcfs://zone/t/.a.crc", 3), ("srcfs://zone/t/_SUCCESS", 0), ("srcfs://zone/t/a.parquet", 3),
                    ("srcfs://zone/t/p=1/b.parquet", 3), ("srcfs://zone/u/c.json", 3)]
+
+
+def test_bulk_load_bookkeeping_jobs(spark, data_dir, scratch):
+    from lakeshift.operators.scorecard import PhaseGateFailed
+    from lakeshift.plans import bulk_load as bl
+
+    root = str(data_dir / "sf0.01")
+    # The target catalog has drifted, so metadata checks fail and the load may not start.
+    with pytest.raises(bl.LoadPrecheckFailed):
+        bl.run_bulk_load_planning(spark, root, f"{scratch}/plan")
+    assert spark.read.parquet(f"{scratch}/plan/batch_assignment").count() > 0
+    with pytest.raises(PhaseGateFailed):
+        bl.run_bulk_load_report(spark, root, f"{scratch}/report")
+    assert spark.read.parquet(f"{scratch}/report/layer_report").count() > 0
+    pending = bl.record_pending_transfers(spark, root, f"{scratch}/ledger")
+    assert pending.where("execution_status <> 'RUNNING'").count() == 0
+    done = bl.record_completed_batches(spark, root, f"{scratch}/ledger").count()
+    assert spark.read.parquet(f"{scratch}/ledger/checkpoints").count() == done
+    candidates = bl.bulk_load_recovery(spark, root)
+    bl.record_retries(candidates, f"{scratch}/ledger/attempts")
+    retried = spark.read.parquet(f"{scratch}/ledger/attempts")
+    assert retried.count() == candidates.count()
+    joined = retried.join(candidates.withColumnRenamed("batch_id", "historical_batch")
+                          .withColumnRenamed("retry_count", "before"), ["layer", "historical_batch"])
+    assert joined.where("retry_count <> before + 1").count() == 0
