@@ -209,18 +209,6 @@ def column_type_drift(source_tables: DataFrame, target_tables: DataFrame) -> Dat
             .where(F.col("drift").isNotNull()))
 
 
-def _objects(snapshot: DataFrame) -> DataFrame:
-    cats = snapshot.select(F.lit("CATALOG").alias("object_type"),
-                           F.col("catalog_name").alias("object_name"))
-    schs = (snapshot.where(F.col("schema_name").isNotNull())
-            .select(F.lit("SCHEMA").alias("object_type"),
-                    F.concat_ws(".", "catalog_name", "schema_name").alias("object_name")))
-    tabs = (snapshot.where(F.col("table_name").isNotNull())
-            .select(F.lit("TABLE").alias("object_type"),
-                    F.concat_ws(".", *KEY).alias("object_name")))
-    return cats.unionByName(schs).unionByName(tabs).distinct()
-
-
 def orphan_target_objects(source: DataFrame, target: DataFrame) -> DataFrame:
     """Target catalogs, schemas and tables with no counterpart in the source snapshot.
 

@@ -74,9 +74,7 @@ def lineage_waves(tables: DataFrame) -> DataFrame:
     assigned = (ids.join(needs, "manifest_id", "left_anti")
                 .withColumn("wave", F.lit(0).cast("bigint")).checkpoint())
     frontier = assigned
-    wave = 0
     while True:
-        wave += 1
         # Tables touched by the last round: check whether all their upstreams now have a wave.
         candidates = (edges.join(frontier.select(F.col("manifest_id").alias("upstream_id")),
                                  "upstream_id", "left_semi")

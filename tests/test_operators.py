@@ -232,3 +232,35 @@ def test_lineage_waves_and_cycles(spark):
     assert closure[("c.s.c", "c.s.ext")] == 2
     assert closure[("c.s.x", "c.s.x")] == 2
     assert closure[("c.s.b", "c.s.b")] == 1
+
+
+def test_ledger_projections_of_outcomes(spark):
+    from lakeshift.functions.checks import not_null_check
+    from lakeshift.operators import ledger
+
+    outcomes = spark.createDataFrame(
+        [("t1", "copy", "SUCCESS", None, T0, T0 + dt.timedelta(seconds=5)),
+         ("t2", "copy", "FAILED", "disk full", T0, T0 + dt.timedelta(seconds=2)),
+         ("t3", "copy", "SKIPPED", None, T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=1))],
+        ledger.OUTCOME_SCHEMA)
+    m = ledger.outcome_metrics(outcomes).first()
+    assert (m["processed"], m["success"], m["failed"], m["skipped"], m["duration_seconds"]) == (2, 1, 1, 1, 5.0)
+    assert [r["object_name"] for r in ledger.outcome_errors(outcomes).collect()] == ["t2"]
+    audit = ledger.audit_log(outcomes, "run-1", "DATASYNC")
+    assert audit.columns == ledger.AUDIT_COLUMNS and audit.count() == 3
+    assert ledger.status_log(outcomes).count() == 3
+    checks = outcomes.select(*not_null_check("X", F.col("object_name"), F.col("error_message")))
+    assert sorted(r["status"] for r in checks.collect()) == ["FAILED", "FAILED", "SUCCESS"]
+
+
+def test_resume_pending_skips_finished(spark):
+    from lakeshift.operators import ledger
+
+    work = spark.createDataFrame([("a",), ("b",), ("c",)], "manifest_id string")
+    done = spark.createDataFrame([("table_extraction", "a", "COMPLETED", T0), ("table_extraction", "a", "COMPLETED", T0),
+                                  ("other", "b", "COMPLETED", T0)],
+                                 "process_name string, object_name string, status string, checkpoint_time timestamp")
+    left = sorted(r["manifest_id"] for r in ledger.resume_pending(work, done, "manifest_id", "table_extraction").collect())
+    assert left == ["b", "c"]
+    empty = done.where(F.lit(False))
+    assert ledger.resume_pending(work, empty, "manifest_id").count() == 3
