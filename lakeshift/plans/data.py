@@ -12,6 +12,7 @@ from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import data_checks as dc
 from lakeshift.operators import manifest as mf
 from lakeshift.operators import scorecard as sc
+from lakeshift.session import ensure_checkpoint_dir
 from lakeshift.sources.control import read_control, write_and_read, write_control
 from lakeshift.sources.formats import read_options
 from lakeshift.sources.tables import read_table, scan_table
@@ -70,10 +71,13 @@ def phase_gates(spark: SparkSession, root: str) -> DataFrame:
     source_cat = read_table(spark, root, "source_catalog")
     target_cat = read_table(spark, root, "target_catalog")
     tables = catalog_tables(source_cat)
+    ensure_checkpoint_dir(spark)
     report = cc.metadata_report(cc.metadata_checks(
         source_cat, target_cat, tables, catalog_tables(target_cat), mf.manifest_integrity(source_cat)))
     balance = bulk.load_balance(bulk.size_batches(tables), read_table(spark, root, "transfer_attempts"))
-    checks = dc.data_validation(data_tables(source_cat), *_payloads(spark, root))
+    # Two check rows per table, used by two gates: stored once so the payloads
+    # are scanned once.
+    checks = dc.data_validation(data_tables(source_cat), *_payloads(spark, root)).checkpoint()
     return sc.phase_gates(report, balance, checks, dc.data_check_verdict(checks))
 
 
