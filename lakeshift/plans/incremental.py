@@ -71,7 +71,7 @@ INTERVALS = T.StructType([
 
 def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFrame,
                          watermarks: DataFrame, target_root: str, ledger_dir: str,
-                         run_id: str) -> DataFrame:
+                         run_id: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Append each data table's changes to its target and advance its mark; returns the summary.
 
     Order of effects, which makes a replay after a crash harmless:
@@ -114,7 +114,8 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                                       micros("new_watermark")).alias("load_id"),
                              F.col("previous_watermark").alias("low"),
                              F.col("new_watermark").alias("high"), "change_count")
-                     .join(fmt, "manifest_id"))
+                     .join(fmt, "manifest_id")
+                     .checkpoint())  # one row per changed table, reused by every ledger write
         intervals_path = f"{ledger_dir}/intervals"
         written_before = (read_control(spark, intervals_path, INTERVALS)
                           .where(F.col("status") == "WRITTEN")
@@ -127,7 +128,12 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                           intervals_path)
 
         record(ledger, "STARTED")
-        targets = (intervals.select("manifest_id", "load_id", "fmt")
+        # Each table's rows are spread over as many write tasks as its size
+        # needs (one per ``rows_per_file`` changes), so a table holding most of
+        # the changes is written by many tasks instead of one.
+        targets = (intervals.select("manifest_id", "load_id", "fmt",
+                                    F.greatest(F.lit(1), F.ceil(F.col("change_count") / F.lit(rows_per_file)))
+                                    .cast("int").alias("_buckets"))
                    .join(written_before, ["manifest_id", "load_id"], "left_anti")
                    .checkpoint())
         # The interval list has one row per changed table: a catalog-sized dimension.
@@ -135,7 +141,11 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
         formats = [row["fmt"] for row in targets.select("fmt").distinct().collect()]
 
         def write_format(fmt: str | None) -> str | None:
-            part = to_write.where(F.col("fmt").eqNullSafe(F.lit(fmt))).drop("fmt")
+            salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]), F.col("_buckets"))
+            part = (to_write.where(F.col("fmt").eqNullSafe(F.lit(fmt)))
+                    .withColumn("_salt", salt)
+                    .repartition("manifest_id", "load_id", "_salt")
+                    .drop("fmt", "_buckets", "_salt"))
             write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="append",
                         partition_by=["manifest_id", "load_id"])
             return fmt
