@@ -179,3 +179,16 @@ def table_columns(tables: DataFrame, render: bool = True) -> DataFrame:
     if render:
         cols.append(render_type(F.col("c.type")).alias("data_type"))
     return kept.select(*cols)
+
+
+def stored_catalog_tables(snapshot: DataFrame) -> DataFrame:
+    """:func:`catalog_tables` parsed once and checkpointed.
+
+    For jobs that compare or pack the same tables several times: the JSON
+    details are parsed and deduplicated once, and every later step scans the
+    stored rows (one per table) instead of re-parsing the snapshot.
+    """
+    from lakeshift.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(snapshot.sparkSession)
+    return catalog_tables(snapshot).checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.snapshot import catalog_tables
+from lakeshift.functions.snapshot import catalog_tables, stored_catalog_tables
 from lakeshift.operators import bulk
 from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import manifest as mf
@@ -38,9 +38,9 @@ def run_bulk_load_planning(spark: SparkSession, root: str, out_dir: str,
     """
     source = read_table(spark, root, "source_catalog")
     target = read_table(spark, root, "target_catalog")
-    tables = catalog_tables(source)
+    tables = stored_catalog_tables(source)
     packed = write_and_read(spark, bulk.size_batches(tables, cap_gb), f"{out_dir}/batch_assignment")
-    report = cc.metadata_report(cc.metadata_checks(source, target, tables, catalog_tables(target),
+    report = cc.metadata_report(cc.metadata_checks(source, target, tables, stored_catalog_tables(target),
                                                    mf.manifest_integrity(source)))
     gates = bulk.load_precheck(tables, packed, report).collect()
     for g in gates:
@@ -54,8 +54,8 @@ def run_bulk_load_planning(spark: SparkSession, root: str, out_dir: str,
 def load_precheck(spark: SparkSession, root: str) -> DataFrame:
     source = read_table(spark, root, "source_catalog")
     target = read_table(spark, root, "target_catalog")
-    tables = catalog_tables(source)
-    report = cc.metadata_report(cc.metadata_checks(source, target, tables, catalog_tables(target),
+    tables = stored_catalog_tables(source)
+    report = cc.metadata_report(cc.metadata_checks(source, target, tables, stored_catalog_tables(target),
                                                    mf.manifest_integrity(source)))
     return bulk.load_precheck(tables, bulk.size_batches(tables), report)
 

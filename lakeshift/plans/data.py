@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshift.functions.snapshot import catalog_tables, data_tables
+from lakeshift.functions.snapshot import data_tables, stored_catalog_tables
 from lakeshift.operators import bulk
 from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import data_checks as dc
@@ -70,10 +70,10 @@ def phase_gates(spark: SparkSession, root: str) -> DataFrame:
     """One pass/fail line per phase from the metadata, bulk load, data and reconciliation reports."""
     source_cat = read_table(spark, root, "source_catalog")
     target_cat = read_table(spark, root, "target_catalog")
-    tables = catalog_tables(source_cat)
+    tables = stored_catalog_tables(source_cat)
     ensure_checkpoint_dir(spark)
     report = cc.metadata_report(cc.metadata_checks(
-        source_cat, target_cat, tables, catalog_tables(target_cat), mf.manifest_integrity(source_cat)))
+        source_cat, target_cat, tables, stored_catalog_tables(target_cat), mf.manifest_integrity(source_cat)))
     balance = bulk.load_balance(bulk.size_batches(tables), read_table(spark, root, "transfer_attempts"))
     # Two check rows per table, used by two gates: stored once so the payloads
     # are scanned once.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.snapshot import catalog_tables
+from lakeshift.functions.snapshot import catalog_tables, stored_catalog_tables
 from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import inventory as inv
 from lakeshift.operators import manifest as mf
@@ -128,7 +128,7 @@ def check_manifest(spark: SparkSession, root: str) -> DataFrame:
 def metadata_checks(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog check row of the source/target comparison."""
     source, target = _source(spark, root), _target(spark, root)
-    return cc.metadata_checks(source, target, catalog_tables(source), catalog_tables(target),
+    return cc.metadata_checks(source, target, stored_catalog_tables(source), stored_catalog_tables(target),
                               mf.manifest_integrity(source))
 
 
@@ -291,7 +291,7 @@ def run_metadata_validation(spark: SparkSession, source: DataFrame, target: Data
     from lakeshift.sources.control import write_control
 
     stamp = F.current_timestamp()
-    checks = cc.metadata_checks(source, target, catalog_tables(source), catalog_tables(target),
+    checks = cc.metadata_checks(source, target, stored_catalog_tables(source), stored_catalog_tables(target),
                                 mf.manifest_integrity(source))
     stored = write_and_read(spark, checks.withColumn("run_id", F.lit(run_id))
                             .withColumn("validation_time", stamp), f"{out_dir}/checks/run_id={run_id}"
