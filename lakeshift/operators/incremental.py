@@ -152,3 +152,17 @@ def replication_lag(tables: DataFrame, source: DataFrame, target: DataFrame,
     lag = (F.unix_micros("source_max_ts") - F.unix_micros("target_max_ts")) / F.lit(1_000_000.0)
     return out.select("manifest_id", "source_max_ts", "target_max_ts", lag.alias("lag_seconds"),
                       F.coalesce("rows_behind", F.lit(0)).cast("bigint").alias("rows_behind"))
+
+
+def incremental_manifest(manifest: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Every manifest table with its paths, format, layer and current mark (NULL if none)."""
+    return (manifest.select("manifest_id", "source_path", "target_path", "format", "layer")
+            .join(latest_watermarks(watermarks).withColumnRenamed("mark", "watermark"),
+                  "manifest_id", "left"))
+
+
+def incremental_batches(cdc_manifest: DataFrame) -> DataFrame:
+    """One load batch per table: ``cdc_batch`` numbers tables from 1 in ``manifest_id`` order."""
+    from lakeshift.functions.numbering import number_rows
+
+    return number_rows(cdc_manifest, [F.col("manifest_id").asc_nulls_first()], name="cdc_batch")

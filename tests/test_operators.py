@@ -264,3 +264,16 @@ def test_resume_pending_skips_finished(spark):
     assert left == ["b", "c"]
     empty = done.where(F.lit(False))
     assert ledger.resume_pending(work, empty, "manifest_id").count() == 3
+
+
+def test_incremental_manifest_and_batches(spark):
+    manifest = spark.createDataFrame(
+        [("c.s.b", "src/b", "dst/b", "parquet", "GOLD"), ("c.s.a", "src/a", "dst/a", "csv", "bronze")],
+        "manifest_id string, source_path string, target_path string, format string, layer string")
+    marks = spark.createDataFrame([("c.s.a", T0, T0), ("c.s.a", T0 + dt.timedelta(days=1), T0)],
+                                  "manifest_id string, watermark timestamp, update_time timestamp")
+    cdc = inc.incremental_manifest(manifest, marks)
+    got = {r["manifest_id"]: r for r in inc.incremental_batches(cdc).collect()}
+    assert got["c.s.a"]["cdc_batch"] == 1 and got["c.s.b"]["cdc_batch"] == 2
+    assert got["c.s.b"]["watermark"] is None
+    assert got["c.s.a"]["watermark"].replace(tzinfo=None) == (T0 + dt.timedelta(days=1)).replace(tzinfo=None)
