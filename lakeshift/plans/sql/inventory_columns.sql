@@ -1,5 +1,5 @@
 -- Named columns of each source table with rendered type, nullability, position and comment.
--- (Reference rendering covers one level of nesting inside array and map types.)
+-- (This SQL renders one level of nesting inside array and map types.)
 WITH ct AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, concat_ws('.', catalog_name, schema_name, table_name) AS manifest_id,
