@@ -177,7 +177,8 @@ def row_level_diff(source: DataFrame, target: DataFrame) -> DataFrame:
 def daily_diff_buckets(source: DataFrame, target: DataFrame) -> DataFrame:
     """(table, change day) buckets whose row multisets differ, with per-side counts."""
     target = target.select(*source.columns)
-    day = F.to_date(F.col("last_updated_ts"))
+    # UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("last_updated_ts")) / F.lit(86400)).cast("int"))
     src = source.withColumn("change_date", day)
     tgt = target.withColumn("change_date", day)
     keys = ["manifest_id", "change_date"]

@@ -19,8 +19,8 @@ from lakeshift.sources.tables import WATERMARKS, read_table
 
 # Default interval checked by ``incremental_reconciliation``: the first half of
 # January 2026 (UTC), i.e. ``(low, high]``.
-RECONCILE_LOW = "2026-01-01 00:00:00"
-RECONCILE_HIGH = "2026-01-15 00:00:00"
+RECONCILE_LOW = "2026-01-01T00:00:00Z"
+RECONCILE_HIGH = "2026-01-15T00:00:00Z"
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
