@@ -51,3 +51,9 @@ def record_error_records(spark: SparkSession, root: str, ledger_dir: str) -> Dat
     fresh = errors.join(stored, [c for c in errors.columns], "left_anti")
     write_control(fresh, path)
     return read_control(spark, path, errors.schema)
+
+
+def stale_checkpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Tables checkpointed as created but absent from the target catalog snapshot."""
+    return ledger.stale_checkpoints(read_table(spark, root, "checkpoint_log"),
+                                    read_table(spark, root, "target_catalog"))
