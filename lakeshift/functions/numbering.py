@@ -6,10 +6,10 @@ numbered as ``offset(partition) + position in partition``.  Only one count
 per partition reaches the driver (bounded by the partition count, not by the
 data), and the offsets travel back as a literal array.
 
-A hash of the whole row is appended to the range key, so a key that repeats
-millions of times (one hot table, one hot timestamp) is spread over several
-partitions instead of landing in one; rows tied on the sort key may then
-take any order among themselves, which callers accept.
+A per-row id is appended to the range key, so a key that repeats millions
+of times (one hot table, one hot timestamp, even identical rows) is spread
+over several partitions instead of landing in one; rows tied on the sort key
+may then take any order among themselves, which callers accept.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def _tiebreak(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    # Unique per input row, so even identical rows sharing a hot key are
+    # spread over several range partitions.  The numbered frame is
+    # checkpointed before use, so the value is computed once.
+    return F.monotonically_increasing_id()
 
 
 def number_rows(df: DataFrame, order: list[Column], num_partitions: int | None = None,

@@ -60,3 +60,17 @@ def test_chunks_never_use_a_single_partition_window(spark, data_dir):
     plan = plan_text(metadata.chunk_rows(spark, str(data_dir / "sf0.01")))
     assert "Window" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_numbering_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from lakeshift.functions.numbering import number_rows
+
+    # One key holds a third of the rows.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    numbered = number_rows(df, [F.col("k")], num_partitions=6)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 2 * min(sizes)
+    assert sorted(r["row_number"] for r in numbered.collect()) == list(range(1, 30001))
