@@ -20,6 +20,10 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too; let them find it whatever the
+    # folder pytest started in.
+    repo = str(Path(__file__).resolve().parents[1])
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="run-")
     session = (SparkSession.builder.master("local[4]")
                .appName("lakeshift-tests")
