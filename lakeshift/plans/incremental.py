@@ -184,3 +184,14 @@ def replication_lag(spark: SparkSession, root: str) -> DataFrame:
     tables = data_tables(read_table(spark, root, "source_catalog"))
     return inc.replication_lag(tables, read_table(spark, root, "source_rows"),
                                read_table(spark, root, "target_rows"))
+
+
+def incremental_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every manifest table with paths, format, layer, current mark and its own load batch."""
+    from lakeshift.functions.snapshot import catalog_tables
+    from lakeshift.operators import manifest as mf
+
+    manifest = mf.build_manifest(catalog_tables(read_table(spark, root, "source_catalog")))
+    cdc = inc.incremental_manifest(manifest, read_table(spark, root, "watermarks"))
+    return inc.incremental_batches(cdc).select("manifest_id", "source_path", "target_path", "format",
+                                               "layer", "watermark", "cdc_batch")
