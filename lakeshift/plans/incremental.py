@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshift.functions.joins import broadcast_if_small
+from lakeshift.functions.joins import BROADCAST_MAX_ROWS
 from lakeshift.functions.snapshot import data_tables
 from lakeshift.operators import incremental as inc
 from lakeshift.session import ensure_checkpoint_dir, new_work_dir
@@ -134,11 +134,21 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
         targets = (intervals.select("manifest_id", "load_id", "fmt",
                                     F.greatest(F.lit(1), F.ceil(F.col("change_count") / F.lit(rows_per_file)))
                                     .cast("int").alias("_buckets"))
-                   .join(written_before, ["manifest_id", "load_id"], "left_anti")
-                   .checkpoint())
-        # The interval list has one row per changed table: a catalog-sized dimension.
-        to_write = changes.join(broadcast_if_small(targets), "manifest_id")
-        formats = [row["fmt"] for row in targets.select("fmt").distinct().collect()]
+                   .join(written_before, ["manifest_id", "load_id"], "left_anti"))
+        # One row per changed table.  Up to BROADCAST_MAX_ROWS of them are
+        # fetched once: that gives the format list and proves the size before
+        # they are broadcast to the payload join.  Beyond it they are stored
+        # and shuffle-joined.
+        listed = targets.limit(BROADCAST_MAX_ROWS + 1).collect()
+        if len(listed) <= BROADCAST_MAX_ROWS:
+            formats = sorted({r["fmt"] for r in listed}, key=lambda f: (f is None, f or ""))
+            targets = spark.createDataFrame(listed, targets.schema) if listed else targets.limit(0)
+            dim = F.broadcast(targets)
+        else:
+            targets = targets.checkpoint()
+            formats = [r["fmt"] for r in targets.select("fmt").distinct().collect()]
+            dim = targets
+        to_write = changes.join(dim, "manifest_id")
 
         def write_format(fmt: str | None) -> str | None:
             salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]), F.col("_buckets"))
