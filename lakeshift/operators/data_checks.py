@@ -234,3 +234,47 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     keyed_b = b.select(*a.columns).withColumn("_all", F.lit(1))
     row = _grouped_checksums(keyed_a, keyed_b, ["_all"]).select(multisets_equal().alias("eq")).first()
     return True if row is None else bool(row["eq"])
+
+
+def latest_versions(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The latest row per ``key``: greatest ``order`` columns (NULL lowest), then greatest fingerprint.
+
+    ``max_by`` keeps one candidate per key and task before the shuffle, so a
+    key's versions never need to meet in one place all at once.
+    """
+    fp = row_digest(df.schema)
+    ranked = F.struct(*[F.col(c) for c in order], fp.alias("_fp"))
+    return (df.groupBy(*key)
+            .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), ranked).alias("_r"))
+            .select("_r.*"))
+
+
+def key_level_diff(source: DataFrame, target: DataFrame,
+                   key: tuple[str, str] = ("manifest_id", "rec_key"),
+                   order: tuple[str, str] = ("last_updated_ts", "landed_at")) -> DataFrame:
+    """Per business key, the latest source version against the latest target version.
+
+    One row per key whose latest versions differ: ``drift`` is ``MISSING``
+    (no target row), ``EXTRA`` (no source row) or ``CHANGED`` with the
+    comma-joined names of the differing columns.  Both sides are reduced to
+    one row per key by partial aggregates on the same key, so the outer join
+    needs no further shuffle.
+    """
+    key, order = list(key), list(order)
+    target = target.select(*source.columns)
+    values = [c for c in source.columns if c not in key]
+    s = latest_versions(source, key, order).select(*key, F.struct(*values).alias("s"))
+    t = latest_versions(target, key, order).select(*key, F.struct(*values).alias("t"))
+    joined = s.join(t, key, "full")
+    changed = F.array_join(F.filter(F.array(*[
+        F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in values]),
+        lambda x: x.isNotNull()), ",")
+    drift = (F.when(F.col("t").isNull(), F.lit("MISSING"))
+             .when(F.col("s").isNull(), F.lit("EXTRA"))
+             .when(changed != "", F.lit("CHANGED")))
+    out = joined.select(*key, F.col(f"s.{order[0]}").alias(f"source_{order[0]}"),
+                        F.col(f"t.{order[0]}").alias(f"target_{order[0]}"),
+                        drift.alias("drift"),
+                        F.when(F.col("s").isNotNull() & F.col("t").isNotNull(), changed)
+                        .alias("changed_columns"))
+    return out.where(F.col("drift").isNotNull())

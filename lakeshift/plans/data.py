@@ -181,3 +181,8 @@ def run_final_reconciliation(spark: SparkSession, checks: DataFrame, out_dir: st
     if enforce and verdict.first()["status"] != "PASS":
         raise sc.PhaseGateFailed("final reconciliation failed")
     return verdict
+
+
+def key_level_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and business key, where the latest target version differs from the latest source version."""
+    return dc.key_level_diff(*_payloads(spark, root))

@@ -120,3 +120,45 @@ def test_compat_checksum_is_blind_to_null_placement(spark):
     assert ca == cb
     empty = a.where(F.lit(False))
     assert empty.agg(compat_checksum(empty).alias("c")).first()["c"] is None
+
+
+def test_key_level_diff_against_brute_force(spark):
+    t1 = T0 + dt.timedelta(hours=1)
+    src_rows = [
+        ("t", "a", T0, 1.0, 1, "old", None, None, None, T0),
+        ("t", "a", t1, 2.0, 1, "new", None, None, None, T0),      # latest a
+        ("t", "b", None, 1.0, 1, "x", None, ["p"], None, T0),
+        ("t", "c", T0, 1.0, 1, "x", None, None, ("w", 1.0), T0),
+        ("t", "d", T0, 1.0, 1, "x", None, None, None, T0),
+    ]
+    tgt_rows = [
+        ("t", "a", T0, 1.0, 1, "old", None, None, None, T0),      # lags: latest is the old version
+        ("t", "b", None, 1.0, 1, "x", None, ["p"], None, T0),     # same
+        ("t", "c", T0, 1.0, 1, "x", None, None, ("W", 1.0), T0),  # struct field differs
+        ("t", "e", T0, 1.0, 1, "x", None, None, None, T0),        # extra key
+    ]
+    src, tgt = spark.createDataFrame(src_rows, PAYLOAD), spark.createDataFrame(tgt_rows, PAYLOAD)
+    got = {r["rec_key"]: (r["drift"], r["changed_columns"]) for r in dc.key_level_diff(src, tgt).collect()}
+
+    # Brute force: latest per key in Python, compared column by column.
+    def latest(rows):
+        out = {}
+        for r in rows:
+            k = (r[0], r[1])
+            rank = (r[2] is not None, r[2] or T0, r[9])
+            if k not in out or rank > out[k][0]:
+                out[k] = (rank, r)
+        return {k: v[1] for k, v in out.items()}
+    ls, lt = latest(src_rows), latest(tgt_rows)
+    names = PAYLOAD.fieldNames()
+    want = {}
+    for k in set(ls) | set(lt):
+        if k not in lt:
+            want[k[1]] = ("MISSING", None)
+        elif k not in ls:
+            want[k[1]] = ("EXTRA", None)
+        else:
+            diff = [names[i] for i in range(2, 10) if ls[k][i] != lt[k][i]]
+            if diff:
+                want[k[1]] = ("CHANGED", ",".join(diff))
+    assert got == want
