@@ -358,3 +358,27 @@ def test_bulk_load_bookkeeping_jobs(spark, data_dir, scratch):
     joined = retried.join(candidates.withColumnRenamed("batch_id", "historical_batch")
                           .withColumnRenamed("retry_count", "before"), ["layer", "historical_batch"])
     assert joined.where("retry_count <> before + 1").count() == 0
+
+
+def test_bulk_copy_after_a_crash_before_checkpoint(spark, scratch):
+    from lakeshift.plans.bulk_copy import TargetNotEmptyError, copy_table, Member
+
+    fmts = ["parquet", "parquet"]
+    src = stage(spark, scratch, fmts)
+    tables = tables_df(spark, fmts)
+    manifest = mf.build_manifest(tables)
+    packed = bulk.size_batches(tables)
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"}
+    none = spark.createDataFrame([], CHECKPOINT_LOG)
+    run_bulk_copy(spark, manifest, packed, none, f"{scratch}/ledger-a", roots)
+    # The checkpoint was lost (a fresh ledger): the rerun finds the targets
+    # already holding exactly the source rows, accepts them and adds nothing.
+    again = run_bulk_copy(spark, manifest, packed, none, f"{scratch}/ledger-b", roots)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, src.collect()))
+    assert spark.read.parquet(f"{scratch}/dst/c/s/t0").count() == 5
+    # A target holding other rows is never written over.
+    other = Member("c.s.t1", "EXTERNAL", "parquet", "srcfs://landing-zone/c/s/t0",
+                   "dstfs://curated-zone/c/s/t1", [])
+    with pytest.raises(TargetNotEmptyError):
+        copy_table(spark, other, {"srcfs://landing-zone": f"{scratch}/src",
+                                  "dstfs://curated-zone": f"{scratch}/dst"})
