@@ -132,6 +132,11 @@ def metadata_checks(spark: SparkSession, root: str) -> DataFrame:
                               mf.manifest_integrity(source))
 
 
+def metadata_check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog check row (object by object), before the per-type roll-up."""
+    return metadata_checks(spark, root)
+
+
 def metadata_validation(spark: SparkSession, root: str) -> DataFrame:
     return cc.metadata_report(metadata_checks(spark, root))
 
