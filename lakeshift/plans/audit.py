@@ -18,26 +18,32 @@ def _audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def object_history(spark: SparkSession, root: str, object_name: str = HISTORY_OBJECT) -> DataFrame:
+    """One object's events numbered by time (``position``), repeated events kept."""
     return ledger.object_history(_audit(spark, root), object_name)
 
 
 def phase_history(spark: SparkSession, root: str, phase: str = HISTORY_PHASE) -> DataFrame:
+    """All events of one migration phase."""
     return ledger.phase_history(_audit(spark, root), phase)
 
 
 def audit_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose status is exactly FAILED."""
     return ledger.audit_failures(_audit(spark, root))
 
 
 def error_records(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct per-object errors of the audit log, whatever the event status."""
     return ledger.error_records(_audit(spark, root))
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and process: processed, succeeded, failed and skipped objects with timing."""
     return ledger.run_metrics(_audit(spark, root))
 
 
 def run_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Objects whose step succeeded in one run and failed in the next run touching them."""
     return ledger.run_regressions(_audit(spark, root))
 
 

@@ -52,6 +52,7 @@ def run_bulk_load_planning(spark: SparkSession, root: str, out_dir: str,
 
 
 def load_precheck(spark: SparkSession, root: str) -> DataFrame:
+    """The three ordered gates deciding whether the bulk load may start."""
     source = read_table(spark, root, "source_catalog")
     target = read_table(spark, root, "target_catalog")
     tables = stored_catalog_tables(source)
@@ -61,37 +62,45 @@ def load_precheck(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Batches with no completion checkpoint, marked RUNNING."""
     return bulk.pending_transfers(bulk_load_plan(spark, root),
                                   read_table(spark, root, "checkpoint_log"))
 
 
 def completed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose latest attempt succeeded and that are not checkpointed yet."""
     return bulk.completed_batches(read_table(spark, root, "transfer_attempts"),
                                   read_table(spark, root, "checkpoint_log"))
 
 
 def failure_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed attempt with its members, size, error and retry count."""
     return bulk.failure_records(read_table(spark, root, "transfer_attempts"))
 
 
 def classify_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts with the class of their error message."""
     return bulk.classify_failures(read_table(spark, root, "transfer_attempts"))
 
 
 def bulk_load_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Failed transfer batches that may be retried: not completed and below the retry limit."""
     return bulk.retry_candidates(read_table(spark, root, "transfer_attempts"),
                                  read_table(spark, root, "checkpoint_log"))
 
 
 def layer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per layer: batches executed, tables and gigabytes migrated, batches failed."""
     return bulk.layer_report(read_table(spark, root, "transfer_attempts"))
 
 
 def bulk_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every packed table accounted for as migrated, failed or missing, with PASS or FAIL."""
     return bulk.load_balance(_packed(spark, root), read_table(spark, root, "transfer_attempts"))
 
 
 def batch_failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of every transfer attempt from a model trained on past attempts."""
     return _risk(read_table(spark, root, "transfer_attempts"))
 
 

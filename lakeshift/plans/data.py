@@ -27,38 +27,47 @@ def _data_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and order-insensitive checksum per (side, table) present."""
     return dc.table_checksums(*_payloads(spark, root))
 
 
 def data_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Row-count and checksum check rows per data table."""
     return dc.data_validation(_data_tables(spark, root), *_payloads(spark, root))
 
 
 def final_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict over the data checks: totals, pass percentage and PASS or FAIL."""
     return dc.data_check_verdict(data_validation(spark, root))
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per (side, table): value groups and surplus copies."""
     return dc.duplicate_rows_report(*_payloads(spark, root))
 
 
 def row_level_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct row whose number of copies differs between the sides."""
     return dc.row_level_diff(*_payloads(spark, root))
 
 
 def daily_diff_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """(table, change day) buckets whose row multisets differ, with per-side counts."""
     return dc.daily_diff_buckets(*_payloads(spark, root))
 
 
 def missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys of a table's source rows that its target rows lack."""
     return dc.missing_keys(*_payloads(spark, root))
 
 
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct business keys and exact row count per (side, table)."""
     return dc.approx_distinct_keys(*_payloads(spark, root))
 
 
 def migration_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One line per data table: target existence, data parity, mark and transfer outcome."""
     source, target = _payloads(spark, root)
     return sc.migration_scorecard(_data_tables(spark, root),
                                   read_table(spark, root, "target_catalog"), source, target,

@@ -30,27 +30,33 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def changed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of data tables changed strictly after their latest stored watermark."""
     return inc.changed_rows(*_inputs(spark, root))
 
 
 def incremental_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per data table: previous mark, number of changes and the advanced mark (no writes)."""
     return inc.incremental_summary(*_inputs(spark, root))
 
 
 def watermark_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each data table's mark trails its newest source change."""
     return inc.watermark_lag(*_inputs(spark, root))
 
 
 def late_change_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that arrived after a table's mark was set but carry an older change time."""
     return inc.late_change_detection(*_inputs(spark, root))
 
 
 def incremental_report(spark: SparkSession, root: str) -> DataFrame:
+    """Watermark rows written so far, tables with marks and the latest write."""
     return inc.incremental_report(read_table(spark, root, "watermarks"))
 
 
 def incremental_reconciliation(spark: SparkSession, root: str, low: str = RECONCILE_LOW,
                                high: str = RECONCILE_HIGH) -> DataFrame:
+    """Per data table: did the interval ``(low, high]`` arrive intact, by count and content?"""
     tables = data_tables(read_table(spark, root, "source_catalog"))
     return inc.incremental_reconciliation(tables, read_table(spark, root, "source_rows"),
                                           read_table(spark, root, "target_rows"),

@@ -29,46 +29,57 @@ def _target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog named anywhere in the snapshot, empty ones included."""
     return inv.inventory_catalogs(_source(spark, root))
 
 
 def inventory_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Every (catalog, schema) pair, schemas without tables included."""
     return inv.inventory_schemas(_source(spark, root))
 
 
 def inventory_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Type, format, location, owner and comment of each catalog table."""
     return inv.inventory_tables(catalog_tables(_source(spark, root)))
 
 
 def inventory_columns(spark: SparkSession, root: str) -> DataFrame:
+    """One row per column with rendered type, nullability, 1-based position and comment."""
     return inv.inventory_columns(catalog_tables(_source(spark, root)))
 
 
 def inventory_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Partition columns (not values) of each table with their 1-based order."""
     return inv.inventory_partitions(catalog_tables(_source(spark, root)))
 
 
 def inventory_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Table-level grants; an entry repeated within one table counts once."""
     return inv.inventory_grants(catalog_tables(_source(spark, root)))
 
 
 def inventory_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Upstream lineage flattened into table-to-table edges (no traversal)."""
     return inv.inventory_lineage(catalog_tables(_source(spark, root)))
 
 
 def remap_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Planned target path per located table; NULL when outside the source prefix."""
     return inv.remap_locations(catalog_tables(_source(spark, root)))
 
 
 def snapshot_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Table rows whose detail cannot be read, set aside with an error message."""
     return inv.snapshot_parse_errors(_source(spark, root))
 
 
 def partition_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Partition columns of each partitioned table as one array in partition order."""
     return inv.partition_lists(catalog_tables(_source(spark, root)))
 
 
 def manifest_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that make a manifest unusable, in one row."""
     return mf.manifest_integrity(_source(spark, root))
 
 
@@ -79,21 +90,25 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_object_worklists(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogs, schemas, tables and grants the target still has to create."""
     source = _source(spark, root)
     return wl.target_object_worklists(source, catalog_tables(source),
                                       read_table(spark, root, "checkpoint_log"))
 
 
 def creation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per manifest table: ``SUCCESS`` when it now exists on the target, else ``FAILED``."""
     return cc.creation_check(catalog_tables(_source(spark, root)),
                              catalog_tables(_target(spark, root)))
 
 
 def check_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """One ``CATALOG_COUNT`` row comparing the number of catalogs on each side."""
     return cc.check_catalogs(_source(spark, root), _target(spark, root))
 
 
 def check_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """One ``SCHEMA_COUNT`` row: source schemas against those present on the target."""
     return cc.check_schemas(_source(spark, root), _target(spark, root))
 
 
@@ -102,26 +117,32 @@ def _table_pair(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def check_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: ``EXISTS`` against ``EXISTS`` or ``MISSING``."""
     return cc.check_tables(*_table_pair(spark, root))
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per source column: its type name against ``FOUND`` or ``MISSING`` by exact name."""
     return cc.check_columns(*_table_pair(spark, root))
 
 
 def check_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per partitioned source table: the sorted partition column lists are equal."""
     return cc.check_partitions(*_table_pair(spark, root))
 
 
 def check_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct source grant: the same principal holds the same privilege on the target."""
     return cc.check_grants(*_table_pair(spark, root))
 
 
 def check_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Per located source table: the planned target path equals the target's actual location."""
     return cc.check_locations(*_table_pair(spark, root))
 
 
 def check_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The three manifest integrity counts as pass/fail check rows."""
     return cc.check_manifest(mf.manifest_integrity(_source(spark, root)))
 
 
@@ -138,20 +159,24 @@ def metadata_check_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metadata_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks, passed, failed and pass percentage per catalog validation type."""
     return cc.metadata_report(metadata_checks(spark, root))
 
 
 def metadata_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Object counts per kind (catalog, schema, table) on both sides with a status."""
     source, target = _source(spark, root), _target(spark, root)
     return cc.metadata_reconciliation(source, target, catalog_tables(source),
                                       catalog_tables(target))
 
 
 def column_type_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Strict column comparison of tables present on both sides."""
     return cc.column_type_drift(*_table_pair(spark, root))
 
 
 def orphan_target_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Target catalogs, schemas and tables with no counterpart in the source snapshot."""
     return cc.orphan_target_objects(_source(spark, root), _target(spark, root))
 
 
@@ -169,11 +194,13 @@ def catalog_inventory_summary(snapshot: DataFrame) -> DataFrame:
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every (table, ancestor) pair reachable by one or more edges, with the fewest edges."""
     from lakeshift.operators.lineage import lineage_closure as closure
     return closure(catalog_tables(_source(spark, root)))
 
 
 def lineage_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Migration wave per catalog table: 0 without catalog upstreams, else 1 + max upstream wave."""
     from lakeshift.operators.lineage import lineage_waves as waves
     return waves(catalog_tables(_source(spark, root)))
 
