@@ -116,7 +116,7 @@ def scan_table(spark: SparkSession, path: str, fmt: str | None,
     """
     from lakeshift.sources.formats import reader_format, decode_text_columns
 
-    fmt_name = reader_format(fmt)
+    fmt_name = reader_format(fmt, spark)
     reader = spark.read.format(fmt_name)
     opts = dict(options or {})
     if fmt_name == "csv":
