@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from .common import store
 
 #: Words whose ids a task remembers, characters it splits at a time, and pieces it packs at a time.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_500_000
 CHARS_AT_ONCE = 4_000_000
 PIECES_AT_ONCE = 20_000
 
