@@ -110,7 +110,7 @@ def _readable(spark: SparkSession, path: str | None, fmt: str | None,
         df.schema  # resolves the files now; the rows are read later
         return df, None
     except Exception as err:
-        return None, f"{type(err).__name__}: {str(err)[:500]}"
+        return None, f"{type(err).__name__}: {err}"
 
 
 def run_data_validation(spark: SparkSession, manifest: DataFrame, storage_roots: dict[str, str],

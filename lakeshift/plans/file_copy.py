@@ -71,7 +71,7 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             None, "TARGET_EXISTS", "target file exists and was not replaced"))
             except Exception as err:
                 out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
-                            None, "FAILED", f"{type(err).__name__}: {str(err)[:500]}"))
+                            None, "FAILED", f"{type(err).__name__}: {err}"))
         yield pd.DataFrame(out, columns=COPY_OUTCOMES.fieldNames())
 
 

@@ -365,7 +365,7 @@ def run_target_worklist(spark: SparkSession, worklist: DataFrame, ledger_dir: st
             outcomes.append((r["object_type"], r["object_name"], r["statement"], "SUCCESS", None))
         except Exception as err:
             outcomes.append((r["object_type"], r["object_name"], r["statement"], "FAILED",
-                             f"{type(err).__name__}: {str(err)[:500]}"))
+                             f"{type(err).__name__}: {err}"))
     done = spark.createDataFrame(outcomes, "object_type string, object_name string, statement string, "
                                            "status string, error_message string")
     stamp = F.current_timestamp()

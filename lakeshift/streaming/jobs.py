@@ -7,30 +7,45 @@ stops, so a scheduler can rerun it at any interval.  A stop at any point
 followed by a restart neither loses nor repeats input:
 
 * the file sink commits each micro-batch through its own metadata log, and
-* ``foreachBatch`` sinks write each micro-batch to a new folder named after
-  its batch id; a replayed batch whose folder was already committed is
-  skipped, since a replay recomputes exactly the same rows.
+* ``foreachBatch`` sinks write each attempt at a micro-batch to a new folder
+  and then commit it; a replay of a committed batch is skipped, since it would
+  compute exactly the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lakeshift.functions.checks import FAILED
-from lakeshift.sources.control import read_control
+from lakeshift.sources.control import read_control, write_control
 from lakeshift.sources.tables import AUDIT_LOG, PAYLOAD, WATERMARKS
 
 
-def write_batch_once(batch: DataFrame, path: str) -> None:
-    """Write one micro-batch to its own folder; a replay of a committed batch is a no-op."""
-    try:
-        batch.write.mode("errorifexists").parquet(path)
-    except AnalysisException as err:
-        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-            raise
+COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def write_batch_once(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Store one micro-batch; a replay of a stored one is a no-op.
+
+    Every attempt has a folder of its own and counts only once a commit names
+    it, so what an interrupted attempt left behind is never read.
+    """
+    spark = batch.sparkSession
+    commits = f"{out_dir}/commits"
+    if read_control(spark, commits, COMMITS).where(F.col("batch_id") == batch_id).isEmpty():
+        attempt = f"a{uuid.uuid4().hex}"
+        batch.write.parquet(f"{out_dir}/batches/batch_id={batch_id}/attempt={attempt}")
+        write_control(spark.createDataFrame([(batch_id, attempt)], COMMITS), commits)
+
+
+def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows of committed micro-batches, with their ``batch_id``."""
+    rows = read_control(spark, f"{out_dir}/batches", T.StructType(schema.fields + COMMITS.fields))
+    return rows.join(read_control(spark, f"{out_dir}/commits", COMMITS), COMMITS.fieldNames(), "left_semi").drop("attempt")
 
 
 def _run(writer) -> None:
@@ -79,7 +94,7 @@ def run_audit_failure_stream(spark: SparkSession, source: str, out_dir: str,
     The stream deduplicates failed events on all columns (its state holds the
     distinct failed events seen so far; no watermark, so late events still
     count) and writes each micro-batch of new events to
-    ``out_dir/events/batch_id=<n>``.  The hourly counts are then a plain
+    ``out_dir/events``.  The hourly counts are then a plain
     aggregate over the stored events.
     """
     events = spark.readStream.schema(AUDIT_LOG).parquet(source)
@@ -87,14 +102,12 @@ def run_audit_failure_stream(spark: SparkSession, source: str, out_dir: str,
     events_dir = f"{out_dir}/events"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{events_dir}/batch_id={batch_id}")
+        write_batch_once(batch, events_dir, batch_id)
 
     _run(failed.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint_dir)
          .outputMode("append"))
-    stored = read_control(
-        spark, events_dir, T.StructType(AUDIT_LOG.fields + [T.StructField("batch_id", T.LongType())]))
-    return hourly_failures(stored.drop("batch_id"))
+    return hourly_failures(read_batches(spark, events_dir, AUDIT_LOG).drop("batch_id"))
 
 
 MARK_STATE = T.StructType([
@@ -102,7 +115,6 @@ MARK_STATE = T.StructType([
     T.StructField("watermark", T.TimestampType()),
     T.StructField("marks", T.LongType()),
     T.StructField("last_update", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -112,7 +124,7 @@ def run_watermark_stream(spark: SparkSession, source: str, out_dir: str,
 
     A streaming aggregate keeps one state row per table (greatest mark, rows
     seen, latest write).  Each micro-batch emits the tables it changed to
-    ``out_dir/updates/batch_id=<n>``; the current marks are the newest update
+    ``out_dir/updates``; the current marks are the newest update
     of each table.  Maximum and count commute, so arrival order does not
     change the result.
     """
@@ -124,7 +136,7 @@ def run_watermark_stream(spark: SparkSession, source: str, out_dir: str,
     updates_dir = f"{out_dir}/updates"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{updates_dir}/batch_id={batch_id}")
+        write_batch_once(batch, updates_dir, batch_id)
 
     _run(marks.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint_dir)
@@ -134,7 +146,7 @@ def run_watermark_stream(spark: SparkSession, source: str, out_dir: str,
 
 def current_marks(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The newest update per table from the stream's update folders."""
-    updates = read_control(spark, updates_dir, MARK_STATE)
+    updates = read_batches(spark, updates_dir, MARK_STATE)
     latest = updates.groupBy("manifest_id").agg(
         F.max_by(F.struct("watermark", "marks", "last_update"), F.col("batch_id")).alias("m"))
     return latest.select("manifest_id", "m.watermark", "m.marks", "m.last_update")
