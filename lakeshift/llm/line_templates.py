@@ -70,6 +70,7 @@ def remove_recurring_lines(docs: DataFrame) -> DataFrame:
     of which nothing but short lines is left.  Missing texts stay missing, and a document
     without recurring lines stays as it is.  ``doc_id`` is a long; rows that repeat
     an id keep the lines they share, and rows without an id count as one document.
+    The added columns replace others of their names.
     """
     dropped = recurring_lines(docs).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
     found = docs.join(dropped, (F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
@@ -85,4 +86,5 @@ def remove_recurring_lines(docs: DataFrame) -> DataFrame:
         "text": F.when(changed, F.array_join("_left", "\n")).otherwise(F.col("text"))}))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns, "n_lines", "n_dropped", "kept")
+    added = ["n_lines", "n_dropped", "kept"]
+    return out.select(*[c for c in docs.columns if c not in added], *added)

@@ -140,4 +140,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
     same = (docs["doc_id"].eqNullSafe(plan["id"]) & docs["source"].eqNullSafe(plan["of"])
             & (F.xxhash64(docs["text"]) == plan["text_hash"]))
     return (docs.join(plan, same)
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), plan["copies"])).alias("_copy")).drop("_copy"))

@@ -139,5 +139,6 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that :func:`score_quality` rejects, all columns kept."""
     rejected = (score_quality(docs).where("not kept")
                 .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    return docs.join(broadcast_narrow(rejected, 16), same, "left_anti")
+    rejected = broadcast_narrow(rejected, 16)
+    same = docs["doc_id"].eqNullSafe(rejected["id"]) & (F.xxhash64(docs["text"]) == rejected["hash"])
+    return docs.join(rejected, same, "left_anti")
