@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast to every executor.  The
-# dimensions used here (tables, roots, marks, intervals) hold one narrow row
-# per table, so a million rows stay within a few hundred megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+#: A dimension is broadcast up to this size, measured as JSON text.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after counting it; leave it to a shuffle join when larger.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast after measuring its values; leave it to a shuffle join when larger.
 
-    The count is the size proof: a dimension is only broadcast when it is
-    known to fit, whatever Spark's size estimate of a derived plan says.
+    Spark's own estimate of a derived plan can be far off, and a row count says
+    nothing about wide rows such as those that carry lists.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor, as_completed
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshift.functions.joins import BROADCAST_MAX_ROWS
 from lakeshift.functions.snapshot import data_tables
 from lakeshift.operators import incremental as inc
-from lakeshift.session import ensure_checkpoint_dir, new_work_dir
-from lakeshift.sources.control import read_control, write_control
-from lakeshift.sources.formats import write_table
-from lakeshift.sources.tables import WATERMARKS, read_table
+from lakeshift.session import new_work_dir
+from lakeshift.sources.control import read_control, write_and_read, write_control
+from lakeshift.sources.formats import read_options, write_table
+from lakeshift.sources.tables import PAYLOAD, WATERMARKS, read_table, scan_table
 
 # Default interval checked by ``incremental_reconciliation``: the first half of
 # January 2026 (UTC), i.e. ``(low, high]``.
@@ -63,136 +62,105 @@ def incremental_reconciliation(spark: SparkSession, root: str, low: str = RECONC
                                           F.lit(low).cast("timestamp"), F.lit(high).cast("timestamp"))
 
 
-INTERVALS = T.StructType([
-    T.StructField("manifest_id", T.StringType()),
-    T.StructField("load_id", T.StringType()),
-    T.StructField("low", T.TimestampType()),
-    T.StructField("high", T.TimestampType()),
+#: One row per table and finished load.  It commits the load's rows and moves
+#: the table's mark at once, so neither can be there without the other.
+LOADS = T.StructType([
+    *WATERMARKS.fields,
+    T.StructField("previous_watermark", T.TimestampType()),
     T.StructField("change_count", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("recorded_time", T.TimestampType()),
+    T.StructField("fmt", T.StringType()),
+    T.StructField("load_id", T.StringType()),
 ])
 
 
 def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFrame,
                          watermarks: DataFrame, target_root: str, ledger_dir: str,
-                         run_id: str, rows_per_file: int = 1_000_000) -> DataFrame:
+                         run_id: str, stored_as: dict[str, str] | None = None) -> DataFrame:
     """Append each data table's changes to its target and advance its mark; returns the summary.
 
-    Order of effects, which makes a replay after a crash harmless:
-
-    1. the interval ``(previous mark, new mark]`` of every table with changes is
-       recorded in ``ledger_dir/intervals`` before anything is written;
-    2. changes are appended in the table's format under
-       ``target_root/<format>/manifest_id=<id>/load_id=<interval>``, one job per
-       format; once a format's job has committed, its intervals are recorded as
-       WRITTEN, and a replay of the same interval (a crash before the marks
-       were saved) skips WRITTEN intervals instead of appending them again;
-    3. only then new marks are appended to ``ledger_dir/watermarks`` (marks
-       stored there are honoured by later runs together with ``watermarks``).
-
-    Nothing already stored is replaced or removed.
-
-    A rerun with no new rows writes no partition and appends no mark.  The
-    new mark is the greatest change time copied, never the clock.
+    1. The interval ``(previous mark, new mark]`` of every table with changes is
+       recorded in ``ledger_dir/intervals`` before anything is written.
+    2. The changes are appended under ``target_root/<format>``, one job per format,
+       in folders of this load's own id.
+    3. Only then one row per table in ``ledger_dir/watermarks`` commits them and sets
+       the new mark, the greatest change time copied.
+
+    :func:`read_loaded` reads committed loads only.  After a crash at any point the
+    next run therefore loads the same interval anew, together with rows that have
+    come since, and what the broken load left behind never counts.
+
+    A table whose change times are all NULL can't have a mark.  It is loaded whole
+    when its number of rows has changed, and that load takes the place of the ones
+    before.  A rerun without new rows writes nothing.  ``stored_as`` names another
+    format for tables whose own the session can't write (``{"delta": "parquet"}``).
     """
-    ensure_checkpoint_dir(spark)
-    marks_path = f"{ledger_dir}/watermarks"
-    known = watermarks.select("manifest_id", "watermark", "update_time").unionByName(
-        read_control(spark, marks_path, WATERMARKS))
-    # One row per table, small: fixed once so every later step sees the same marks.
-    marks = inc.table_marks(tables, known).checkpoint()
-    changes = (payload.join(marks, "manifest_id")
-               .where(inc.after_mark(F.col(inc.TS), F.col("mark")))
-               .select(*payload.columns)
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        summary = inc.summarize_changes(marks, changes).checkpoint()
-
-        def micros(c: str) -> F.Column:
-            return F.coalesce(F.unix_micros(F.col(c)).cast("string"), F.lit("none"))
-
-        fmt = tables.select("manifest_id", F.lower(F.col("d.provider")).alias("fmt"))
-        intervals = (summary.where(F.col("change_count") > 0)
-                     .select("manifest_id",
-                             F.concat(micros("previous_watermark"), F.lit("_"),
-                                      micros("new_watermark")).alias("load_id"),
-                             F.col("previous_watermark").alias("low"),
-                             F.col("new_watermark").alias("high"), "change_count")
-                     .join(fmt, "manifest_id")
-                     .checkpoint())  # one row per changed table, reused by every ledger write
-        intervals_path = f"{ledger_dir}/intervals"
-        written_before = (read_control(spark, intervals_path, INTERVALS)
-                          .where(F.col("status") == "WRITTEN")
-                          .select("manifest_id", "load_id").distinct())
-        ledger = intervals.select(
-            "*", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("recorded_time"))
-
-        def record(rows: DataFrame, status: str) -> None:
-            write_control(rows.withColumn("status", F.lit(status)).select(*INTERVALS.fieldNames()),
-                          intervals_path)
-
-        record(ledger, "STARTED")
-        # Each table's rows are spread over as many write tasks as its size
-        # needs (one per ``rows_per_file`` changes), so a table holding most of
-        # the changes is written by many tasks instead of one.
-        targets = (intervals.select("manifest_id", "load_id", "fmt",
-                                    F.greatest(F.lit(1), F.ceil(F.col("change_count") / F.lit(rows_per_file)))
-                                    .cast("int").alias("_buckets"))
-                   .join(written_before, ["manifest_id", "load_id"], "left_anti"))
-        # One row per changed table.  Up to BROADCAST_MAX_ROWS of them are
-        # fetched once: that gives the format list and proves the size before
-        # they are broadcast to the payload join.  Beyond it they are stored
-        # and shuffle-joined.
-        listed = targets.limit(BROADCAST_MAX_ROWS + 1).collect()
-        if len(listed) <= BROADCAST_MAX_ROWS:
-            formats = sorted({r["fmt"] for r in listed}, key=lambda f: (f is None, f or ""))
-            targets = spark.createDataFrame(listed, targets.schema) if listed else targets.limit(0)
-            dim = F.broadcast(targets)
-        else:
-            targets = targets.checkpoint()
-            formats = [r["fmt"] for r in targets.select("fmt").distinct().collect()]
-            dim = targets
-        to_write = changes.join(dim, "manifest_id")
-
-        def write_format(fmt: str | None) -> str | None:
-            salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]), F.col("_buckets"))
-            part = (to_write.where(F.col("fmt").eqNullSafe(F.lit(fmt)))
-                    .withColumn("_salt", salt)
-                    .repartition("manifest_id", "load_id", "_salt")
-                    .drop("fmt", "_buckets", "_salt"))
-            write_table(part, f"{target_root}/{fmt or 'default'}", fmt, mode="append",
-                        partition_by=["manifest_id", "load_id"])
-            return fmt
-
-        # One job per format, run side by side; each format's intervals are
-        # recorded as WRITTEN (from this thread, one ledger append at a time) as
-        # soon as its job commits.  A failure stops the load before marks move.
-        with ThreadPoolExecutor(max_workers=max(1, min(len(formats), 4))) as pool:
-            for done in as_completed([pool.submit(write_format, f) for f in formats]):
-                fmt_done = done.result()
-                record(ledger.join(targets.where(F.col("fmt").eqNullSafe(F.lit(fmt_done)))
-                                   .select("manifest_id", "load_id"),
-                                   ["manifest_id", "load_id"], "left_semi"), "WRITTEN")
-    finally:
-        changes.unpersist()
-    advanced = (summary.where(F.col("new_watermark").isNotNull()
-                              & (F.col("previous_watermark").isNull()
-                                 | (F.col("new_watermark") > F.col("previous_watermark"))))
-                .select("manifest_id", F.col("new_watermark").alias("watermark"),
-                        F.current_timestamp().alias("update_time")))
-    write_control(advanced, marks_path)
-    record(ledger, "COMMITTED")
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        return write_and_read(spark, df, new_work_dir(spark, purpose))
+
+    loads = read_control(spark, f"{ledger_dir}/watermarks", LOADS)
+    known = watermarks.select(*WATERMARKS.fieldNames()).unionByName(loads.select(*WATERMARKS.fieldNames()))
+    marks = keep(inc.table_marks(tables, known), "marks")
+    changes = payload.join(marks, "manifest_id").where(inc.after_mark(F.col(inc.TS), F.col("mark")))
+    summary = keep(inc.summarize_changes(marks, changes), "summary")
+
+    fmt = F.lower(F.trim(F.coalesce("d.provider", F.lit("parquet"))))
+    for name, other in (stored_as or {}).items():
+        fmt = F.when(fmt == name, other).otherwise(fmt)
+    whole = (loads.where("watermark is null").groupBy("manifest_id")
+             .agg(F.max_by("change_count", "update_time").alias("change_count")))
+    intervals = keep(summary.where("change_count > 0")
+                     .join(whole, ["manifest_id", "change_count"], "left_anti")
+                     .join(tables.select("manifest_id", fmt.alias("fmt")), "manifest_id")
+                     .withColumn("load_id", F.lit(f"{run_id}-{uuid.uuid4().hex}")), "intervals")
+    write_control(intervals.withColumn("recorded_time", F.current_timestamp()), f"{ledger_dir}/intervals")
+
+    def write_format(name: str) -> None:
+        of_format = intervals.where(F.col("fmt") == name).drop("change_count", "fmt")
+        ts = F.col(inc.TS)
+        rows = (payload.join(of_format, "manifest_id")
+                .where(inc.after_mark(ts, F.col("previous_watermark")) & (ts.isNull() | (ts <= F.col("new_watermark"))))
+                .select(*payload.columns, "load_id"))
+        # Brings a table's rows together, and spreads those of a large one over many tasks.
+        write_table(rows.hint("rebalance", "manifest_id"), f"{target_root}/{name}", name, mode="append",
+                    partition_by=["load_id", "manifest_id"])
+
+    formats = [r["fmt"] for r in intervals.select("fmt").distinct().collect()]
+    if formats:
+        with ThreadPoolExecutor(max_workers=len(formats)) as pool:
+            list(pool.map(write_format, formats))
+        committed = intervals.withColumnRenamed("new_watermark", "watermark").withColumn(
+            "update_time", F.current_timestamp())
+        # One narrow row per changed table, in one file that appears as a whole.
+        write_control(committed.select(*LOADS.fieldNames()).coalesce(1), f"{ledger_dir}/watermarks")
     return summary
 
 
+def read_loaded(spark: SparkSession, target_root: str, ledger_dir: str,
+                schema: T.StructType = PAYLOAD) -> DataFrame:
+    """The rows of all committed incremental loads."""
+    loads = read_control(spark, f"{ledger_dir}/watermarks", LOADS)
+    # A load that started without a mark covers its whole table.
+    whole = (loads.where("previous_watermark is null").groupBy("manifest_id")
+             .agg(F.max("update_time").alias("since")))
+    valid = (loads.join(whole, "manifest_id", "left").where("since is null or update_time >= since")
+             .select("manifest_id", "load_id"))
+    out = spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, LOADS["load_id"]])
+    for row in loads.select("fmt").distinct().collect():
+        rows = scan_table(spark, f"{target_root}/{row['fmt']}", row["fmt"], stored, read_options(row["fmt"]))
+        out = out.unionByName(rows.join(valid, ["manifest_id", "load_id"], "left_semi").select(*schema.fieldNames()))
+    return out
+
+
 def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Run :func:`run_incremental_load` into a fresh work folder and return its summary."""
+    """Run :func:`run_incremental_load` into a fresh work folder and return its summary.
+
+    Delta tables are stored as Parquet there, so that the session needs no Delta package.
+    """
     work = new_work_dir(spark, "incremental-load")
     tables, payload, watermarks = _inputs(spark, root)
     return run_incremental_load(spark, tables, payload, watermarks, f"{work}/target",
-                                f"{work}/ledgers", run_id="incremental")
+                                f"{work}/ledgers", run_id="incremental", stored_as={"delta": "parquet"})
 
 
 def replication_lag(spark: SparkSession, root: str) -> DataFrame:

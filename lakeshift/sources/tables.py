@@ -116,7 +116,7 @@ def scan_table(spark: SparkSession, path: str, fmt: str | None,
     """
     from lakeshift.sources.formats import reader_format, decode_text_columns
 
-    fmt_name = reader_format(fmt, spark)
+    fmt_name = reader_format(fmt)
     reader = spark.read.format(fmt_name)
     opts = dict(options or {})
     if fmt_name == "csv":
@@ -125,6 +125,9 @@ def scan_table(spark: SparkSession, path: str, fmt: str | None,
         opts.setdefault("escape", '"')
     if opts:
         reader = reader.options(**opts)
+    if fmt_name == "delta":  # knows its own schema and accepts no other
+        df = reader.load(path)
+        return df if schema is None else df.select(*[df[f.name].cast(f.dataType) for f in schema.fields])
     if schema is not None:
         file_schema = schema
         if fmt_name == "csv":

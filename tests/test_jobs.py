@@ -16,8 +16,9 @@ from lakeshift.operators import bulk
 from lakeshift.operators import manifest as mf
 from lakeshift.operators.risk import batch_failure_risk
 from lakeshift.plans.bulk_copy import run_bulk_copy
-from lakeshift.plans.incremental import run_incremental_load
+from lakeshift.plans.incremental import read_loaded, run_incremental_load
 from lakeshift.plans.metadata import run_catalog_extraction
+from lakeshift.sources.control import write_control
 from lakeshift.sources.formats import write_table
 from lakeshift.sources.tables import CHECKPOINT_LOG, PAYLOAD, SNAPSHOT, TRANSFER_ATTEMPTS, WATERMARKS
 from lakeshift.streaming.jobs import run_incremental_stream, run_watermark_stream
@@ -44,29 +45,50 @@ def tables_df(spark, fmts):
     return catalog_tables(snap)
 
 
-def test_incremental_load_rerun_and_replay(spark, scratch):
+def loaded(spark, scratch):
+    return sorted(map(str, read_loaded(spark, f"{scratch}/target", f"{scratch}/ledger").collect()))
+
+
+def test_incremental_load_rerun_and_replay(spark, scratch, monkeypatch):
+    from lakeshift.plans import incremental
+
     tables = tables_df(spark, ["parquet", "csv"])
     src = payload(spark)
     marks = spark.createDataFrame([("c.s.t0", T0 + dt.timedelta(hours=2), T0)], WATERMARKS)
-    first = {r["manifest_id"]: r for r in
-             run_incremental_load(spark, tables, src, marks, f"{scratch}/target", f"{scratch}/a", "r1").collect()}
-    assert first["c.s.t0"]["change_count"] == 2 and first["c.s.t1"]["change_count"] == 5
-    # Rerun with the same ledger: marks advanced, nothing new, nothing appended.
-    again = run_incremental_load(spark, tables, src, marks, f"{scratch}/target", f"{scratch}/a", "r2")
-    assert sum(r["change_count"] for r in again.collect()) == 0
-    n_marks = spark.read.parquet(f"{scratch}/a/watermarks").count()
-    assert n_marks == 2
-    # Replay as if the first run had crashed after writing but before saving its
-    # marks: the interval ledger survives, the marks do not.  The replay sees the
-    # same intervals already WRITTEN and appends nothing twice.
-    spark.read.parquet(f"{scratch}/a/intervals").write.parquet(f"{scratch}/b/intervals")
-    replay = run_incremental_load(spark, tables, src, marks, f"{scratch}/target", f"{scratch}/b", "r3")
-    assert sum(r["change_count"] for r in replay.collect()) == 7
-    assert spark.read.parquet(f"{scratch}/b/watermarks").count() == 2
-    pq = spark.read.parquet(f"{scratch}/target/parquet")
-    assert pq.count() == 2
-    csv = spark.read.option("header", "true").csv(f"{scratch}/target/csv")
-    assert csv.count() == 5
+
+    def run(rows):
+        result = run_incremental_load(spark, tables, rows, marks, f"{scratch}/target", f"{scratch}/ledger", "r")
+        return {r["manifest_id"]: r["change_count"] for r in result.collect()}
+
+    # The first run breaks off when its rows are written and its marks are not.
+    with monkeypatch.context() as patch:
+        def stop(df, path, mode="append"):
+            if path.endswith("watermarks"):
+                raise RuntimeError("stopped")
+            write_control(df, path, mode)
+        patch.setattr(incremental, "write_control", stop)
+        with pytest.raises(RuntimeError):
+            run(src)
+    assert loaded(spark, scratch) == []
+    # A row that comes before the replay is loaded with the others, and none twice.
+    new = spark.createDataFrame([("c.s.t0", "new", T0 + dt.timedelta(hours=9), *[None] * 7)], PAYLOAD)
+    src = src.unionByName(new)
+    assert run(src) == {"c.s.t0": 3, "c.s.t1": 5}
+    due = src.where((F.col("manifest_id") == "c.s.t1") | (F.col("last_updated_ts") > T0 + dt.timedelta(hours=2)))
+    assert loaded(spark, scratch) == sorted(map(str, due.collect()))
+    # Nothing new: no folder, no mark.
+    assert run(src) == {"c.s.t0": 0, "c.s.t1": 0}
+    assert spark.read.parquet(f"{scratch}/ledger/watermarks").count() == 2
+
+
+def test_incremental_load_without_change_times(spark, scratch):
+    tables = tables_df(spark, ["json"])
+    marks = spark.createDataFrame([], WATERMARKS)
+    src = payload(spark, n_tables=1).withColumn("last_updated_ts", F.lit(None).cast("timestamp"))
+    for rows, loads in ((src.limit(1), 1), (src, 2), (src, 2)):
+        run_incremental_load(spark, tables, rows, marks, f"{scratch}/target", f"{scratch}/ledger", "r")
+        assert loaded(spark, scratch) == sorted(map(str, rows.collect()))
+        assert spark.read.parquet(f"{scratch}/ledger/watermarks").count() == loads
 
 
 def stage(spark, root, fmts):
@@ -360,6 +382,19 @@ def test_bulk_load_bookkeeping_jobs(spark, data_dir, scratch):
     assert joined.where("retry_count <> before + 1").count() == 0
 
 
+def test_bulk_copy_after_an_interrupted_write(spark, scratch):
+    fmts = ["parquet"]
+    src = stage(spark, scratch, fmts)
+    tables = tables_df(spark, fmts)
+    # The table lies outside the migrated store, and an earlier write broke off.
+    manifest = mf.build_manifest(tables).withColumn("target_path", F.lit(None).cast("string"))
+    src.limit(1).write.parquet(f"{scratch}/dst/__unmapped__/_incomplete-0")
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"}
+    copied = run_bulk_copy(spark, manifest, bulk.size_batches(tables), spark.createDataFrame([], CHECKPOINT_LOG),
+                           f"{scratch}/ledgers", roots)
+    assert sorted(map(tuple, copied.collect())) == sorted(map(tuple, src.collect()))
+
+
 def test_bulk_copy_after_a_crash_before_checkpoint(spark, scratch):
     from lakeshift.plans.bulk_copy import TargetNotEmptyError, copy_table, Member
 
