@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import WHITE, let, store
+from .common import let, store
 
 PLACEHOLDER = "<*>"
-#: A token with a digit.  It is entered only where a token starts and never re-read.
-VARIABLE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
+#: A space and a token with a digit, once all white space is spaces.  Classes of few ranges match fastest.
+VARIABLE = " [^0-9 ]*+[0-9][^ ]*+"
 #: Lines of fewer tokens are left alone: short ones repeat by chance.
 LEAST_TOKENS = 6
 DEPTH = 3
@@ -33,7 +33,8 @@ _NO_ID = 2 ** 63 - 1  # documents without an id count as one
 
 
 def _tokens(line: Column) -> Column:
-    return F.filter(F.split(F.regexp_replace(line, VARIABLE, PLACEHOLDER), WHITE), lambda t: t != "")
+    spaced = F.concat(F.lit(" "), F.translate(line, "\t\n\x0b\x0c\r", " " * 5))
+    return F.array_remove(F.split(F.regexp_replace(spaced, VARIABLE, f" {PLACEHOLDER}"), " "), "")
 
 
 def _parsed(tokens: Column) -> Column:
@@ -47,10 +48,12 @@ def _parsed(tokens: Column) -> Column:
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop: ``id, text_hash, lines`` with the positions, from 0, of a document's lines."""
+    # Lines are parsed before they become rows, and by the outer form: otherwise the
+    # filters on the result parse each line again.
+    places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), _parsed))
     lines = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    parsed = store(lines.withColumn("at", let(_tokens(F.col("content")), _parsed)).where(F.col("at.n") >= LEAST_TOKENS)
-                   .select("id", "text_hash", "line", "at.*"), "lines")
+                        F.posexplode_outer(places).alias("line", "at"))
+    parsed = store(lines.where(F.col("at.n") >= LEAST_TOKENS).select("id", "text_hash", "line", "at.*"), "lines")
     first, last = F.min("id").alias("first_id"), F.max("id").alias("last_id")
     same = parsed.groupBy("whole").agg(first, last).where("first_id < last_id").select("whole", F.col("first_id").alias("same_first"))
     ends = [f(f"b{k}").alias(f"{name}{k}") for k in range(BLOCKS) for name, f in (("low", F.min), ("high", F.max))]
