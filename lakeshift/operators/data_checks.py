@@ -278,3 +278,17 @@ def key_level_diff(source: DataFrame, target: DataFrame,
                         F.when(F.col("s").isNotNull() & F.col("t").isNotNull(), changed)
                         .alias("changed_columns"))
     return out.where(F.col("drift").isNotNull())
+
+
+def partition_value_parity(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per table and list of partition values on either side: do both sides hold as many rows?
+
+    Values compare as text, byte for byte.  Both sides go through one aggregate,
+    which counts before it shuffles, so a large partition sends a few rows only.
+    """
+    keys = ["manifest_id", "partition_values"]
+    both = (source.select(*keys, F.lit(True).alias("is_source"))
+            .unionByName(target.select(*keys, F.lit(False).alias("is_source"))))
+    return both.groupBy(*keys).agg(
+        F.count_if("is_source").alias("source_count"), F.count_if(~F.col("is_source")).alias("target_count")
+    ).withColumn("status", F.when(F.col("source_count") == F.col("target_count"), SUCCESS).otherwise(FAILED))

@@ -36,6 +36,12 @@ def data_validation(spark: SparkSession, root: str) -> DataFrame:
     return dc.data_validation(_data_tables(spark, root), *_payloads(spark, root))
 
 
+def partition_value_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every partition on both sides, to find lost, doubled or altered ones."""
+    return dc.partition_value_parity(read_table(spark, root, "source_part_rows"),
+                                     read_table(spark, root, "target_part_rows"))
+
+
 def final_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """One verdict over the data checks: totals, pass percentage and PASS or FAIL."""
     return dc.data_check_verdict(data_validation(spark, root))

@@ -81,11 +81,21 @@ LAKE_FILES = T.StructType([
     T.StructField("modification_time", T.TimestampType()),
 ])
 
+PARTITION_ROWS = T.StructType([
+    T.StructField("manifest_id", T.StringType()),
+    T.StructField("rec_key", T.StringType()),
+    T.StructField("partition_values", T.ArrayType(T.StringType())),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "source_catalog": SNAPSHOT,
     "target_catalog": SNAPSHOT,
     "source_rows": PAYLOAD,
     "target_rows": PAYLOAD,
+    "source_part_rows": PARTITION_ROWS,
+    "target_part_rows": PARTITION_ROWS,
     "watermarks": WATERMARKS,
     "transfer_attempts": TRANSFER_ATTEMPTS,
     "checkpoint_log": CHECKPOINT_LOG,
