@@ -13,22 +13,24 @@ shuffles nothing and wastes at most a sequence or so per run.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from .common import store
 
-#: Words whose ids a task remembers, characters it splits at a time, and pieces it packs at a time.
+#: Words whose ids a task remembers, bytes of text it encodes at a time, and pieces it packs at a time.
 WORDS_KEPT = 1_500_000
-CHARS_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 16_000_000
 PIECES_AT_ONCE = 20_000
 
 
@@ -45,60 +47,77 @@ class Capacity:
 class WordEncoder:
     """Ids of texts for a tokenizer that drops white space and never joins across it.
 
-    Words repeat, so each new word is encoded once and then looked up.  Spaces
-    and line feeds are the only places where texts are divided; a special
-    string has neither inside.
+    Words repeat, so each new word is encoded once and then looked up.  Most such
+    tokenizers also ignore the case and part letters from punctuation; then
+    ``Word,`` counts as ``word`` and a comma, which leaves fewer words to encode.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as unsigned little-endian 32-bit numbers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self._known)
+        added = [re.escape(token.content.lower()) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = "|".join(added) or "$^"
+        whole, parted = self._tokenizer.encode_batch(["Az.", "az ."], add_special_tokens=False)
+        self._folds = whole.ids == parted.ids
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        if self._folds:
+            lower = pc.ascii_lower(texts)
+            # Strings of special tokens hold as they are written only.
+            special = pc.match_substring_regex(lower, self._special)
+            texts = pc.if_else(special, texts, pc.replace_substring_regex(lower, "([a-z])([,.:;!?])", r"\1 \2"))
+        return pc.ascii_split_whitespace(texts)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as unsigned little-endian 32-bit numbers."""
+        new = [word for word in words if word not in self._known]
         if len(self._known) + len(new) > WORDS_KEPT:
             self._known.clear()
-            new = set().union(*words)
-        new = list(new)
+            new = words
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self._known[word] = np.array(found.ids, "<u4").tobytes()
-        for text in words:
-            yield b"".join(map(self._known.__getitem__, text))
-
-
-def by_size(texts: Iterable[str], limit: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
-    """Runs of texts of about ``limit`` characters, so that memory follows bytes and not rows."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size >= limit:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+        return [self._known[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids; a missing text has none."""
+        words = self._words(pc.fill_null(texts, ""))
+        coded = words.values.dictionary_encode()
+        known = self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        # The ids of all words one after the other, each fetched from where its word has them.
+        at = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
+        ids = np.frombuffer(b"".join(known), "<u4")[at]
+        bounds = ends[words.offsets.to_numpy()]
+        return (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+
+
+def slices(texts: pa.Array, limit: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
+    """Runs of texts of about ``limit`` bytes, so that memory follows bytes and not rows."""
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}  # one per worker process, kept between tasks
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, most: int) -> Iterator[pa.RecordBatch]:
-    encoder = _ENCODERS.setdefault(tokenizer, None) or WordEncoder(tokenizer)
-    _ENCODERS[tokenizer] = encoder
-    end = np.array([end_id], "<u4").tobytes()
+    if tokenizer not in _ENCODERS:
+        _ENCODERS[tokenizer] = WordEncoder(tokenizer)
     for batch in batches:
         rows, at = [], 0
         ids = batch.column("doc_id").to_pylist()
-        for run in by_size(text.as_py() or "" for text in batch.column("text")):
-            for encoded in encoder.encode(run):
-                encoded += end
-                for piece, start in enumerate(range(0, len(encoded), 4 * most)):
-                    part = encoded[start:start + 4 * most]
-                    rows.append((ids[at], piece, start // 4, len(part) // 4, zlib.crc32(part)))
+        for run in slices(batch.column("text")):
+            for encoded in _ENCODERS[tokenizer].encode(run):
+                encoded = np.append(encoded, np.uint32(end_id))
+                for piece, start in enumerate(range(0, len(encoded), most)):
+                    part = encoded[start:start + most]
+                    rows.append((ids[at], piece, start, len(part), zlib.crc32(part)))
                 at += 1
         if rows:
             columns = zip(*rows)

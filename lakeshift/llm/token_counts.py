@@ -8,17 +8,16 @@ than short ones and each distinct piece is encoded once per worker.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .packing import by_size
-
-#: Pieces whose lengths a worker remembers.
+#: Pieces whose lengths a worker remembers, and characters it divides at a time.
 PIECES_KEPT = 1_500_000
+CHARS_AT_ONCE = 4_000_000
 
 # A space starts a new token unless it lies inside white space: in "a   b" the
 # first two spaces are one token.  Texts with such places are divided only
@@ -35,6 +34,19 @@ def divide(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
+def by_size(texts: Iterable[str], limit: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+    """Runs of texts of about ``limit`` characters, so that memory follows bytes and not rows."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= limit:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 class PieceCounter:
     """Token counts of texts; remembers the counts of pieces it has seen."""
 

@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -143,6 +144,18 @@ def test_packing_keeps_every_token(docs):
     assert (placed.cumsum() - found["length"] == found["offset"]).all() and placed.sum().max() <= 4096
 
 
+def test_word_encoder_matches_the_tokenizer():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    parts = ["a", "Z", "s", "'", "'S", "'ll", ".", ",", "!", " ", "\n", "\t", "\u00a0", "\u0301", "\u0307", "I", "İ", "Σ", "É", "1",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "漢", "🙂", "\x00", "\x85", "ﬁ", "word"]
+    pick = random.Random(1)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(5000)]
+    encoder = packing.WordEncoder(path)
+    found = [ids.tolist() for run in packing.slices(pa.array([*texts, None]), 9000) for ids in encoder.encode(run)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert found == [*[x.ids for x in expected], []]
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 500)
     sequence, _ = packing.best_fit(lengths, packing.Capacity(100, 4, 4000))
