@@ -10,6 +10,8 @@ from lakeshift.functions.snapshot import KEY
 from lakeshift.operators.bulk import status_rank
 from lakeshift.operators.data_checks import content_summary
 from lakeshift.operators.incremental import latest_watermarks
+from lakeshift.operators.lineage import lineage_closure
+from lakeshift.session import ensure_checkpoint_dir
 
 
 class PhaseGateFailed(RuntimeError):
@@ -50,6 +52,29 @@ def migration_scorecard(tables: DataFrame, target_snapshot: DataFrame, source: D
         .alias("ready"))
 
 
+def cutover_readiness(tables: DataFrame, target_snapshot: DataFrame, source: DataFrame,
+                      target: DataFrame) -> DataFrame:
+    """Per catalog table: can its users switch to the target?
+
+    ``intact`` tables are listed on the target and hold the same rows on both
+    sides.  ``blockers`` counts the tables that this one is derived from, at any
+    depth, and that aren't intact; a table is ``ready`` when it is intact and has none.
+    """
+    ensure_checkpoint_dir(tables.sparkSession)
+    listed = (target_snapshot.where(F.col("table_name").isNotNull())
+              .select(*KEY).distinct().withColumn("in_target", F.lit(True)))
+    intact = F.coalesce("in_target", F.lit(False)) & F.coalesce("content_match", F.lit(True))
+    # Used twice below; stored so that the payloads are read once.
+    state = (tables.select("manifest_id", *KEY).join(listed, KEY, "left")
+             .join(content_summary(source, target), "manifest_id", "left")
+             .select("manifest_id", intact.alias("intact")).checkpoint())
+    broken = state.where("not intact").select(F.col("manifest_id").alias("ancestor_id"))
+    blockers = (lineage_closure(tables).where("manifest_id <> ancestor_id").join(broken, "ancestor_id")
+                .groupBy("manifest_id").agg(F.count("*").alias("blockers")))
+    return (state.join(blockers, "manifest_id", "left").withColumn("blockers", F.coalesce("blockers", F.lit(0)).cast("bigint"))
+            .select("manifest_id", "intact", "blockers", (F.col("intact") & (F.col("blockers") == 0)).alias("ready")))
+
+
 def phase_gates(metadata_report: DataFrame, load_balance: DataFrame, data_checks: DataFrame,
                 verdict: DataFrame) -> DataFrame:
     """One pass/fail line per phase, in phase order."""

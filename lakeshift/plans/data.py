@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshift.functions.snapshot import data_tables, stored_catalog_tables
+from lakeshift.functions.snapshot import catalog_tables, data_tables, stored_catalog_tables
 from lakeshift.operators import bulk
 from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import data_checks as dc
@@ -42,6 +42,11 @@ def partition_value_parity(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "target_part_rows"))
 
 
+def column_parity(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, distinct values and equality per table and column, to see which columns carry a drift."""
+    return dc.column_parity(*_payloads(spark, root))
+
+
 def final_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """One verdict over the data checks: totals, pass percentage and PASS or FAIL."""
     return dc.data_check_verdict(data_validation(spark, root))
@@ -81,6 +86,12 @@ def migration_scorecard(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "transfer_attempts"))
 
 
+def cutover_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog table: did it and everything it is derived from arrive intact?"""
+    return sc.cutover_readiness(catalog_tables(read_table(spark, root, "source_catalog")),
+                                read_table(spark, root, "target_catalog"), *_payloads(spark, root))
+
+
 def phase_gates(spark: SparkSession, root: str) -> DataFrame:
     """One pass/fail line per phase from the metadata, bulk load, data and reconciliation reports."""
     source_cat = read_table(spark, root, "source_catalog")

@@ -1,95 +1,149 @@
-"""Byte-level copy of data files, run on the executors.
-
-The worklist (``files_to_copy``) is hash-partitioned by file path, so files
-of one large table spread over every task; each task streams its files from
-source to target with ``pyarrow.fs`` and reports one outcome per file.  No
-file content passes through the driver.  An existing target file is never
-replaced: it is reported as ``TARGET_EXISTS`` (a file of another size on the
-target needs an operator's decision), so only missing files are created.
+"""Byte-level copy of files from one store to another, run on the executors.
+
+The first pass reads every file once on each side and stores what it found, the
+second copies what the target lacks or holds differently.  As the decisions are
+stored, a task that runs again repeats its copies and reports the same outcomes.
+A copy is written under a temporary name and renamed when complete, so a target path
+never shows a part of a file.  No file content passes through Spark's driver.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lakeshift.functions.paths import resolve_storage
 
-COPY_OUTCOMES = T.StructType([
-    T.StructField("manifest_id", T.StringType()),
-    T.StructField("relative_path", T.StringType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("target_file", T.StringType()),
-    T.StructField("bytes_copied", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("error_message", T.StringType()),
-])
+from lakeshift.sources.control import write_and_read
 
+FOUND = "source_path string, target_path string, source_bytes long, source_md5 string, target_md5 string, error_message string"
+COPIED = "source_path string, written_bytes long, written_md5 string, copy_error string"
 CHUNK_BYTES = 8 << 20
 
 
-class TargetExists(Exception):
-    """The target file is already there and is left untouched."""
+class Stores:
+    """Opens catalog paths in the storage that their prefixes stand for."""
+
+    def __init__(self, storage_roots: dict[str, str]) -> None:
+        self._roots = {}
+        for prefix, root in storage_roots.items():
+            # Only the root is a URI: names may hold blanks and percent signs as they are.
+            filesystem, base = fs.FileSystem.from_uri(root if ":/" in root else f"file://{root}")
+            self._roots[prefix.rstrip("/") + "/"] = filesystem, base.rstrip("/") + "/"
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        prefix = max((p for p in self._roots if path.startswith(p)), key=len, default=None)
+        if prefix is None:
+            raise FileNotFoundError(f"no storage is known for {path}")
+        filesystem, base = self._roots[prefix]
+        return filesystem, base + path[len(prefix):]
+
+    def chunks(self, path: str) -> Iterator[bytes]:
+        filesystem, place = self.locate(path)
+        with filesystem.open_input_stream(place, compression=None) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                yield chunk
+
+    def digest(self, path: str) -> tuple[int, str]:
+        """Length and MD5 of a file."""
+        size, md5 = 0, hashlib.md5()
+        for chunk in self.chunks(path):
+            size += len(chunk)
+            md5.update(chunk)
+        return size, md5.hexdigest()
+
+    def copy(self, source: str, target: str) -> tuple[int, str]:
+        """Put a complete copy in place of ``target``; returns its length and MD5."""
+        filesystem, place = self.locate(target)
+        folder, _, name = place.rpartition("/")
+        filesystem.create_dir(folder, recursive=True)
+        part = f"{folder}/.{uuid.uuid4().hex}.part"
+        size, md5 = 0, hashlib.md5()
+        try:
+            with filesystem.open_output_stream(part, compression=None) as out:
+                for chunk in self.chunks(source):
+                    out.write(chunk)
+                    size += len(chunk)
+                    md5.update(chunk)
+            filesystem.move(part, place)
+        except Exception:
+            if filesystem.get_file_info(part).type == fs.FileType.File:
+                filesystem.delete_file(part)
+            raise
+        return size, md5.hexdigest()
+
+
+def _inspect(batches: Iterator[pa.RecordBatch], roots: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    stores = Stores(roots)
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            size = source = target = error = None
+            try:
+                size, source = stores.digest(row["source_path"])
+            except OSError as err:
+                error = f"{type(err).__name__}: {err}"
+            try:
+                target = stores.digest(row["target_path"])[1]
+            except OSError:
+                pass  # absent or unreadable: to be copied
+            found.append((row["source_path"], row["target_path"], size, source, target, error))
+        yield _batch(found, FOUND)
+
+
+def _copy(batches: Iterator[pa.RecordBatch], roots: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    stores = Stores(roots)
+    for batch in batches:
+        copied = []
+        for row in batch.to_pylist():
+            try:
+                copied.append((row["source_path"], *stores.copy(row["source_path"], row["target_path"]), None))
+            except OSError as err:
+                copied.append((row["source_path"], None, None, f"{type(err).__name__}: {err}"))
+        yield _batch(copied, COPIED)
+
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "long": pa.int64()}
+    fields = [field.split(" ") for field in schema.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.record_batch({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns)})
 
-def _copy_one(src: str, dst: str) -> int:
-    from pyarrow import fs as pafs
 
-    src_fs, src_path = pafs.FileSystem.from_uri(src if "://" in src else "file://" + src)
-    dst_fs, dst_path = pafs.FileSystem.from_uri(dst if "://" in dst else "file://" + dst)
-    if dst_fs.get_file_info(dst_path).type != pafs.FileType.NotFound:
-        raise TargetExists(dst)
-    parent = dst_path.rsplit("/", 1)[0]
-    if parent:
-        dst_fs.create_dir(parent, recursive=True)
-    copied = 0
-    with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(dst_path) as writer:
-        while True:
-            chunk = reader.read(CHUNK_BYTES)
-            if not chunk:
-                break
-            writer.write(chunk)
-            copied += len(chunk)
-    return copied
+def worklist_paths(worklist: DataFrame, copied_tables: DataFrame) -> DataFrame:
+    """Source and target path of every file in a ``files_to_copy`` worklist."""
+    return (worklist.join(copied_tables.select("manifest_id", "source_root", "target_root"), "manifest_id")
+            .select(F.concat_ws("/", "source_root", "relative_path").alias("source_path"),
+                    F.concat_ws("/", "target_root", "relative_path").alias("target_path")))
 
 
-def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            try:
-                n = _copy_one(row.source_file, row.target_file)
-                status = "COPIED" if n == row.source_bytes else "SIZE_MISMATCH"
-                out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
-                            n, status, None))
-            except TargetExists:
-                out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
-                            None, "TARGET_EXISTS", "target file exists and was not replaced"))
-            except Exception as err:
-                out.append((row.manifest_id, row.relative_path, row.source_file, row.target_file,
-                            None, "FAILED", f"{type(err).__name__}: {err}"))
-        yield pd.DataFrame(out, columns=COPY_OUTCOMES.fieldNames())
-
-
-def copy_files(worklist: DataFrame, copied_tables: DataFrame, storage_roots: dict[str, str],
+def copy_files(files: DataFrame, storage_roots: dict[str, str], out_dir: str,
                num_partitions: int | None = None) -> DataFrame:
-    """Copy every file of a ``files_to_copy`` worklist; returns one outcome per file.
-
-    ``copied_tables`` supplies each table's ``source_root`` and ``target_root``
-    (catalog paths); ``storage_roots`` maps catalog prefixes to the storage the
-    executors reach.
+    """Copy ``files`` (source_path, target_path) and return one stored outcome per file.
+
+    ``outcome`` is ``SKIPPED`` where the target holds the same bytes already,
+    ``FAILED`` where the source can't be read or the copy can't be written (the target stays
+    as it was), else ``COPIED``.  ``target_md5`` is that of the target after the
+    run, NULL if it has no readable file.  ``storage_roots`` maps the paths'
+    prefixes to storage that the executors reach; ``out_dir`` is a new folder for
+    what was found and for the outcomes.
     """
-    spark = worklist.sparkSession
+    spark = files.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = (worklist.join(copied_tables.select("manifest_id", "source_root", "target_root"), "manifest_id")
-            .select("manifest_id", "relative_path", "source_bytes",
-                    resolve_storage(F.concat_ws("/", "source_root", "relative_path"), storage_roots)
-                    .alias("source_file"),
-                    resolve_storage(F.concat_ws("/", "target_root", "relative_path"), storage_roots)
-                    .alias("target_file"))
-            .repartition(n, "source_file"))
-    return work.mapInPandas(_copy_partition, COPY_OUTCOMES)
+    found = write_and_read(spark, files.select("source_path", "target_path").repartition(n, "source_path")
+                           .mapInArrow(lambda b: _inspect(b, storage_roots), FOUND), f"{out_dir}/found")
+    differs = found.where("source_md5 is not null and source_md5 is distinct from target_md5")
+    copied = (differs.select("source_path", "target_path").repartition(n, "source_path")
+              .mapInArrow(lambda b: _copy(b, storage_roots), COPIED))
+    done = F.col("written_md5").isNotNull()
+    error = F.coalesce("copy_error", "error_message")
+    outcomes = found.join(copied, "source_path", "left").select(
+        "source_path", "target_path",
+        F.when(done, "COPIED").when(error.isNotNull(), "FAILED").otherwise("SKIPPED").alias("outcome"),
+        F.coalesce("written_bytes", F.lit(0)).cast("long").alias("bytes_written"),
+        F.coalesce("written_md5", "target_md5").alias("target_md5"), error.alias("error_message"))
+    return write_and_read(spark, outcomes, f"{out_dir}/outcomes")

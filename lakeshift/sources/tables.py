@@ -89,6 +89,12 @@ PARTITION_ROWS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+STORE_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "source_catalog": SNAPSHOT,
     "target_catalog": SNAPSHOT,
@@ -101,6 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "checkpoint_log": CHECKPOINT_LOG,
     "audit_log": AUDIT_LOG,
     "lake_files": LAKE_FILES,
+    "store_files": STORE_FILES,
 }
 
 

@@ -239,7 +239,7 @@ def test_file_copy_closes_the_worklist(spark, scratch):
     import os
 
     from lakeshift.operators import files as fl
-    from lakeshift.plans.file_copy import copy_files
+    from lakeshift.plans.file_copy import copy_files, worklist_paths
     from lakeshift.sources.tables import LAKE_FILES
 
     src_root = f"{scratch}/s/c/s/t0"
@@ -267,11 +267,15 @@ def test_file_copy_closes_the_worklist(spark, scratch):
     work = fl.files_to_copy(listing(), copied)
     assert sorted((r["relative_path"], r["reason"]) for r in work.collect()) == [
         ("a.parquet", "SIZE"), ("e.parquet", "MISSING"), ("p=1/b.parquet", "MISSING")]
-    outcomes = {r["relative_path"]: r["status"] for r in copy_files(work, copied, roots).collect()}
-    assert outcomes == {"a.parquet": "TARGET_EXISTS", "e.parquet": "COPIED", "p=1/b.parquet": "COPIED"}
-    # Only the file of another size, left for an operator, remains.
-    assert [(r["relative_path"], r["reason"]) for r in fl.files_to_copy(listing(), copied).collect()] == [
-        ("a.parquet", "SIZE")]
+    files = worklist_paths(work, copied).checkpoint()
+    first = copy_files(files, roots, f"{scratch}/first").collect()
+    assert sorted((r["outcome"], r["bytes_written"]) for r in first) == [("COPIED", 0), ("COPIED", 3), ("COPIED", 10)]
+    assert fl.files_to_copy(listing(), copied).count() == 0
+    again = copy_files(files, roots, f"{scratch}/again").collect()
+    assert {r["outcome"] for r in again} == {"SKIPPED"}
+    assert {r["target_md5"] for r in again} == {r["target_md5"] for r in first}
+    # No temporary names are left.
+    assert not [n for _, _, names in os.walk(f"{scratch}/d") for n in names if n.endswith(".part")]
 
 
 def test_copy_then_validate_end_to_end(spark, scratch):
