@@ -61,6 +61,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     alike = (parsed.where(F.col("n") >= BLOCK_TOKENS).groupBy("leaf").agg(first, last, *ends)
              .where((F.col("first_id") < F.col("last_id")) & (constant >= CONSTANT_BLOCKS))
              .select("leaf", F.col("first_id").alias("alike_first")))
+    # Stored, so that the joins shuffle both sides anew: only then can Spark split a line that very many documents have.
+    same, alike = store(same, "same-lines"), store(alike, "alike-lines")
     placed = parsed.select("id", "text_hash", "line", "leaf", "whole").join(same, "whole", "left").join(alike, "leaf", "left")
     return (placed.where(F.col("id") > F.coalesce("alike_first", "same_first"))
             .groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")))
