@@ -4,8 +4,8 @@ Log parsers find templates by a tree of fixed depth: a line's number of tokens
 leads to its branch and its first tokens to its leaf.  Fields that vary are
 generalised on two levels.  Tokens with digits become a placeholder, so lines
 that differ in dates, amounts or ids are one template.  Within a leaf, the rest
-of a long line is cut into blocks, and a block that isn't the same throughout the
-leaf is variable; a leaf with enough constant blocks is one template as well.
+of a long line is cut into blocks, and lines that share two blocks are one
+template as well, whatever else the leaf holds.
 
 A template that occurs in several documents is dropped from all but the one with
 the smallest id.  Everything that is shuffled to find templates is a few numbers
@@ -14,6 +14,8 @@ per line; hot lines are reduced before the shuffle.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ VARIABLE = " [^0-9 ]*+[0-9][^ ]*+"
 #: Lines of fewer tokens are left alone: short ones repeat by chance.
 LEAST_TOKENS = 6
 DEPTH = 3
-BLOCKS, CONSTANT_BLOCKS = 4, 2
-#: From this many tokens on, a leaf's blocks are compared.
+BLOCKS = 4
+#: From this many tokens on, lines are compared by their blocks.
 BLOCK_TOKENS = DEPTH + 3 * BLOCKS
 
 _NO_ID = 2 ** 63 - 1  # documents without an id count as one
@@ -37,34 +39,50 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(spaced, VARIABLE, f" {PLACEHOLDER}"), " "), "")
 
 
-def _parsed(tokens: Column) -> Column:
-    """A line's place in the tree: its leaf, the digest of all its tokens, and those of its blocks."""
+def _parsed(line: Column, tokens: Column) -> Column:
+    """A line's place in the tree: the digest of all its tokens, and for long lines the leaf and the digests of its blocks."""
+    def digest(part: Column) -> Column:
+        # Placeholders alone say nothing about what lines share.
+        return F.when(F.exists(part, lambda token: token != PLACEHOLDER), F.xxhash64(part))
     n = F.size(tokens)
     width = F.ceil((n - DEPTH) / BLOCKS).cast("int")
-    blocks = [F.when(n >= BLOCK_TOKENS, F.xxhash64(F.slice(tokens, k * width + DEPTH + 1, width))) for k in range(BLOCKS)]
-    return F.struct(n.alias("n"), F.xxhash64(n, F.slice(tokens, 1, DEPTH)).alias("leaf"), F.xxhash64(tokens).alias("whole"),
+    blocks = [F.when(n >= BLOCK_TOKENS, let(F.slice(tokens, k * width + DEPTH + 1, width), digest)) for k in range(BLOCKS)]
+    return F.struct(n.alias("n"), F.coalesce(digest(tokens), F.xxhash64(line)).alias("whole"),
+                    F.when(n >= BLOCK_TOKENS, F.xxhash64(n, F.slice(tokens, 1, DEPTH))).alias("leaf"),
                     *[b.alias(f"b{k}") for k, b in enumerate(blocks)])
 
 
+def _alike(variants: DataFrame) -> DataFrame:
+    """``whole, first_id`` of the lines that share their leaf and two blocks with a line of another document."""
+    leaves = store(variants.where("leaf is not null").groupBy("leaf")
+                   .agg(F.count("*").alias("n"), F.min("first_id").alias("low"), F.max("last_id").alias("high"))
+                   .where("n > 1 and low < high").select("leaf"), "shared-leaves")
+    pairs = [F.when(F.col(f"b{i}").isNotNull() & F.col(f"b{j}").isNotNull(), F.xxhash64("leaf", F.lit(i), F.lit(j), f"b{i}", f"b{j}"))
+             for i, j in combinations(range(BLOCKS), 2)]
+    shared = store(variants.join(leaves, "leaf").select(
+        "whole", "first_id", "last_id", F.explode(F.array_compact(F.array(*pairs))).alias("pair")), "block-pairs")
+    groups = store(shared.groupBy("pair").agg(F.min("first_id").alias("first"), F.max("last_id").alias("last"))
+                   .where("first < last").select("pair", "first"), "alike-lines")
+    return shared.join(groups, "pair").select("whole", F.col("first").alias("first_id"))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop: ``id, text_hash, lines`` with the positions, from 0, of a document's lines."""
     # Lines are parsed before they become rows, and by the outer form: otherwise the
     # filters on the result parse each line again.
-    places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), _parsed))
+    places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), lambda tokens: _parsed(line, tokens)))
     lines = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode_outer(places).alias("line", "at"))
     parsed = store(lines.where(F.col("at.n") >= LEAST_TOKENS).select("id", "text_hash", "line", "at.*"), "lines")
-    first, last = F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    same = parsed.groupBy("whole").agg(first, last).where("first_id < last_id").select("whole", F.col("first_id").alias("same_first"))
-    ends = [f(f"b{k}").alias(f"{name}{k}") for k in range(BLOCKS) for name, f in (("low", F.min), ("high", F.max))]
-    constant = sum((F.col(f"low{k}") == F.col(f"high{k}")).cast("int") for k in range(BLOCKS))
-    alike = (parsed.where(F.col("n") >= BLOCK_TOKENS).groupBy("leaf").agg(first, last, *ends)
-             .where((F.col("first_id") < F.col("last_id")) & (constant >= CONSTANT_BLOCKS))
-             .select("leaf", F.col("first_id").alias("alike_first")))
-    # Stored, so that the joins shuffle both sides anew: only then can Spark split a line that very many documents have.
-    same, alike = store(same, "same-lines"), store(alike, "alike-lines")
-    placed = parsed.select("id", "text_hash", "line", "leaf", "whole").join(same, "whole", "left").join(alike, "leaf", "left")
-    return (placed.where(F.col("id") > F.coalesce("alike_first", "same_first"))
+    # One row for each different line, however many documents have it.
+    variants = store(parsed.groupBy("whole").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+        *[F.first(c).alias(c) for c in ["leaf", *[f"b{k}" for k in range(BLOCKS)]]])
+        .where("first_id < last_id or leaf is not null"), "different-lines")
+    same = variants.where("first_id < last_id").select("whole", "first_id")
+    # Stored, so that the join shuffles both sides anew: only then can Spark split a line that very many documents have.
+    templates = store(same.union(_alike(variants)).groupBy("whole").agg(F.min("first_id").alias("first_id")), "templates")
+    return (parsed.select("id", "text_hash", "line", "whole").join(templates, "whole").where("id > first_id")
             .groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 

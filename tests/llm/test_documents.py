@@ -203,6 +203,18 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert not found[3]["kept"] and found[4]["text"] is None and found[5]["text"] == own[2] and found[5]["kept"]
 
 
+def test_other_lines_of_a_leaf_do_not_hide_a_template(spark):
+    def notice(name: str, word: str) -> str:
+        return f"Thank you for reading this page by {name} and please send all your questions and {word} to our friendly office"
+    other = "Thank you for " + " ".join(f"other{k}" for k in range(len(notice("a", "b").split()) - 3))
+    numbers = ["Sums of all " + " ".join(str(k * n) for k in range(1, 18)) + f" {word} end" for n, word in ((3, "red"), (7, "blue"))]
+    texts = [notice("Ann", "letters"), other, notice("Bob", "letters"), notice("Cleo", "remarks"), *numbers]
+    own = [prose(k, 30) for k in range(len(texts))]
+    docs = spark.createDataFrame([(k, f"{own[k]}\n{t}", None, None, 1, "") for k, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["n_dropped"] for r in line_templates.remove_recurring_lines(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
+
+
 def test_archive_returns_every_page(spark, scratch):
     big = "WARC/1.1\r\n\r\n é" * 200
     pages = [(1, "http://a b/\r\n", big), (7, None, big), (3, "x", "small"), (4, "x", "small"), (5, "y", None), (None, "z", big)]
