@@ -8,7 +8,7 @@ of a long line is cut into blocks, and lines that share two blocks are one
 template as well, whatever else the leaf holds.
 
 A template that occurs in several documents is dropped from all but the one with
-the smallest id.  Everything that is shuffled to find templates is a few numbers
+the smallest id; the shorter the line, the more documents it takes.  Everything that is shuffled to find templates is a few numbers
 per line; hot lines are reduced before the shuffle.
 """
 
@@ -24,8 +24,9 @@ from .common import let, store
 PLACEHOLDER = "<*>"
 #: A space and a token with a digit, once all white space is spaces.  Classes of few ranges match fastest.
 VARIABLE = " [^0-9 ]*+[0-9][^ ]*+"
-#: Lines of fewer tokens are left alone: short ones repeat by chance.
-LEAST_TOKENS = 6
+#: From this many tokens on, a line in two documents is a template.  Shorter ones repeat
+#: by chance, so each token fewer doubles the number of documents that it takes.
+LONG_TOKENS = 6
 DEPTH = 3
 BLOCKS = 4
 #: From this many tokens on, lines are compared by their blocks.
@@ -73,15 +74,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), lambda tokens: _parsed(line, tokens)))
     lines = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode_outer(places).alias("line", "at"))
-    parsed = store(lines.where(F.col("at.n") >= LEAST_TOKENS).select("id", "text_hash", "line", "at.*"), "lines")
-    # One row for each different line, however many documents have it.
-    variants = store(parsed.groupBy("whole").agg(
+    parsed = store(lines.where("at.n > 0").select("id", "text_hash", "line", "at.*"), "lines")
+    short = (parsed.where(F.col("n") < LONG_TOKENS).select("whole", "n", "id").distinct()
+             .groupBy("whole", "n").agg(F.min("id").alias("first_id"), F.count("*").alias("documents"))
+             .where(F.col("documents") >= F.pow(F.lit(2), LONG_TOKENS + 1 - F.col("n"))).select("whole", "first_id"))
+    # One row for each different long line, however many documents have it.
+    variants = store(parsed.where(F.col("n") >= LONG_TOKENS).groupBy("whole").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"),
         *[F.first(c).alias(c) for c in ["leaf", *[f"b{k}" for k in range(BLOCKS)]]])
         .where("first_id < last_id or leaf is not null"), "different-lines")
     same = variants.where("first_id < last_id").select("whole", "first_id")
     # Stored, so that the join shuffles both sides anew: only then can Spark split a line that very many documents have.
-    templates = store(same.union(_alike(variants)).groupBy("whole").agg(F.min("first_id").alias("first_id")), "templates")
+    templates = store(same.union(_alike(variants)).groupBy("whole").agg(F.min("first_id").alias("first_id")).union(short), "templates")
     return (parsed.select("id", "text_hash", "line", "whole").join(templates, "whole").where("id > first_id")
             .groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
@@ -100,7 +104,7 @@ def remove_recurring_lines(docs: DataFrame) -> DataFrame:
                       "left")
     left = let(F.split("text", "\n"), lambda all_: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("_lines")), lambda i: F.get(all_, i)))
-    content = F.exists(F.col("_left"), lambda line: F.size(_tokens(line)) >= LEAST_TOKENS)
+    content = F.exists(F.col("_left"), lambda line: F.size(_tokens(line)) >= LONG_TOKENS)
     changed = F.col("_lines").isNotNull()
     out = (found.withColumn("_left", F.when(changed, left)).withColumns({
         "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)),

@@ -215,6 +215,15 @@ def test_other_lines_of_a_leaf_do_not_hide_a_template(spark):
     assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
 
 
+def test_short_lines_need_more_documents(spark):
+    often = {"All rights reserved.": 16, "Some rights reserved.": 15, "Released under the MIT License.": 4, "See you at the market.": 3}
+    docs = spark.createDataFrame([(k, "\n".join([prose(k, 30), *[line for line, n in often.items() if k < n], str(k)]), None, None, 1, "")
+                                  for k in range(70)], SCHEMA)
+    text = "\n".join(r["text"] for r in line_templates.remove_recurring_lines(docs).collect())
+    assert [text.count(line) for line in often] == [1, 15, 1, 3]
+    assert all(re.search(rf"^{k}$", text, re.M) for k in range(70))
+
+
 def test_archive_returns_every_page(spark, scratch):
     big = "WARC/1.1\r\n\r\n é" * 200
     pages = [(1, "http://a b/\r\n", big), (7, None, big), (3, "x", "small"), (4, "x", "small"), (5, "y", None), (None, "z", big)]
