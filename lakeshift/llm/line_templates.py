@@ -48,7 +48,9 @@ def _parsed(line: Column, tokens: Column) -> Column:
     n = F.size(tokens)
     width = F.ceil((n - DEPTH) / BLOCKS).cast("int")
     blocks = [F.when(n >= BLOCK_TOKENS, let(F.slice(tokens, k * width + DEPTH + 1, width), digest)) for k in range(BLOCKS)]
-    return F.struct(n.alias("n"), F.coalesce(digest(tokens), F.xxhash64(line)).alias("whole"),
+    # Of short lines, only those without a placeholder are surely the same text.
+    plain = F.when(n < LONG_TOKENS, ~F.array_contains(tokens, PLACEHOLDER))
+    return F.struct(n.alias("n"), plain.alias("plain"), F.coalesce(digest(tokens), F.xxhash64(line)).alias("whole"),
                     F.when(n >= BLOCK_TOKENS, F.xxhash64(n, F.slice(tokens, 1, DEPTH))).alias("leaf"),
                     *[b.alias(f"b{k}") for k, b in enumerate(blocks)])
 
@@ -68,16 +70,21 @@ def _alike(variants: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop: ``id, text_hash, lines`` with the positions, from 0, of a document's lines."""
+    """Lines to drop: ``id, text_hash, lines, shared`` with the positions, from 0, of a document's lines.
+
+    ``shared`` are short lines that an earlier document has too, but too few documents
+    for a template.  They stay, but aren't the document's own.
+    """
     # Lines are parsed before they become rows, and by the outer form: otherwise the
     # filters on the result parse each line again.
     places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), lambda tokens: _parsed(line, tokens)))
     lines = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode_outer(places).alias("line", "at"))
     parsed = store(lines.where("at.n > 0").select("id", "text_hash", "line", "at.*"), "lines")
-    short = (parsed.where(F.col("n") < LONG_TOKENS).select("whole", "n", "id").distinct()
-             .groupBy("whole", "n").agg(F.min("id").alias("first_id"), F.count("*").alias("documents"))
-             .where(F.col("documents") >= F.pow(F.lit(2), LONG_TOKENS + 1 - F.col("n"))).select("whole", "first_id"))
+    short = (parsed.where(F.col("n") < LONG_TOKENS).select("whole", "n", "plain", "id").distinct()
+             .groupBy("whole", "n", "plain").agg(F.min("id").alias("first_id"), F.count("*").alias("documents"))
+             .select("whole", "first_id", (F.col("documents") >= F.pow(F.lit(2), LONG_TOKENS + 1 - F.col("n"))).alias("dropped"))
+             .where("documents > 1 and (dropped or plain)"))
     # One row for each different long line, however many documents have it.
     variants = store(parsed.where(F.col("n") >= LONG_TOKENS).groupBy("whole").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"),
@@ -85,31 +92,40 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .where("first_id < last_id or leaf is not null"), "different-lines")
     same = variants.where("first_id < last_id").select("whole", "first_id")
     # Stored, so that the join shuffles both sides anew: only then can Spark split a line that very many documents have.
-    templates = store(same.union(_alike(variants)).groupBy("whole").agg(F.min("first_id").alias("first_id")).union(short), "templates")
+    long = same.union(_alike(variants)).groupBy("whole").agg(F.min("first_id").alias("first_id"), F.lit(True).alias("dropped"))
+    templates = store(long.union(short), "templates")
     return (parsed.select("id", "text_hash", "line", "whole").join(templates, "whole").where("id > first_id")
-            .groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines")))
+            .groupBy("id", "text_hash").agg(F.collect_set(F.when(F.col("dropped"), F.col("line"))).alias("lines"),
+                                            F.collect_set(F.when(~F.col("dropped"), F.col("line"))).alias("shared"))
+            .where(F.size("lines") > 0))
 
 
 def remove_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines``, ``n_dropped`` and ``kept`` added.
 
     ``n_chars``, if there, follows the new text.  ``kept`` is false for a document
-    of which nothing but short lines is left.  Missing texts stay missing, and a document
-    without recurring lines stays as it is.  ``doc_id`` is a long; rows that repeat
-    an id keep the lines they share, and rows without an id count as one document.
+    that lost lines and has none with a word left that earlier documents don't have.
+    Missing texts stay missing, and a document without recurring lines stays as it is.
+    ``doc_id`` is a long; rows that repeat an id keep the lines they share, and rows
+    without an id count as one document.
     The added columns replace others of their names.
     """
-    dropped = recurring_lines(docs).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
+    dropped = recurring_lines(docs).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"),
+                                           F.col("shared").alias("_shared"))
     found = docs.join(dropped, (F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
                       "left")
-    left = let(F.split("text", "\n"), lambda all_: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("_lines")), lambda i: F.get(all_, i)))
-    content = F.exists(F.col("_left"), lambda line: F.size(_tokens(line)) >= LONG_TOKENS)
+
+    def without(*positions: str) -> Column:
+        """The text's lines, but for those at the given positions."""
+        return let(F.split("text", "\n"), lambda all_: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.concat(*positions)), lambda i: F.get(all_, i)))
+
+    own = F.exists(without("_lines", "_shared"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
     changed = F.col("_lines").isNotNull()
-    out = (found.withColumn("_left", F.when(changed, left)).withColumns({
+    out = (found.withColumn("_left", F.when(changed, without("_lines"))).withColumns({
         "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)),
         "n_dropped": F.coalesce(F.size("_lines"), F.lit(0)),
-        "kept": F.coalesce(content, F.lit(True)),
+        "kept": F.when(changed, own).otherwise(True),
         "text": F.when(changed, F.array_join("_left", "\n")).otherwise(F.col("text"))}))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))

@@ -224,6 +224,15 @@ def test_short_lines_need_more_documents(spark):
     assert all(re.search(rf"^{k}$", text, re.M) for k in range(70))
 
 
+def test_documents_stay_if_any_line_is_their_own(spark):
+    notice = "You may copy this text under the usual terms"
+    texts = [f"{notice}\nYes.\nNo.", f"{notice}\nMilk\nBread\nYes.", f"{notice}\nNo.\n--\nYes.", f"{notice}\nRoom 4", f"{notice}\nRoom 5", "No."]
+    docs = spark.createDataFrame([(k, t, None, None, 1, "") for k, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: (r["text"], r["kept"]) for r in line_templates.remove_recurring_lines(docs).collect()}
+    assert found == {0: (texts[0], True), 1: ("Milk\nBread\nYes.", True), 2: ("No.\n--\nYes.", False), 3: ("Room 4", True),
+                     4: ("Room 5", True), 5: ("No.", True)}
+
+
 def test_archive_returns_every_page(spark, scratch):
     big = "WARC/1.1\r\n\r\n é" * 200
     pages = [(1, "http://a b/\r\n", big), (7, None, big), (3, "x", "small"), (4, "x", "small"), (5, "y", None), (None, "z", big)]
