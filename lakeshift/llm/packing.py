@@ -6,9 +6,10 @@ respect: tokens, number of documents, and attention cost (the sum of squared
 lengths).  Of the sequences with room, a piece takes the one that it leaves
 with the smallest weighted residual.
 
-Tokenizing writes one narrow row per piece; the text goes no further.  Packing
-then works on these rows as they lie, a bounded run of pieces at a time, so it
-shuffles nothing and wastes at most a sequence or so per run.
+Tokenizing writes one narrow row per piece; the text goes no further.  These rows
+are dealt by hash and packed a bounded run at a time.  So every run has the
+corpus's mix of lengths, however the table is sorted, and short pieces anywhere
+fill the room that long ones leave.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .common import store
@@ -188,6 +190,16 @@ def _packed(frames: Iterator[pd.DataFrame], capacity: Capacity) -> Iterator[pd.D
         yield packed()
 
 
+def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
+    """``pieces`` (doc_id, piece, start, length, ids_crc32) with each one's ``sequence_id`` and ``offset``."""
+    key = ["doc_id", "piece", "ids_crc32"]
+    runs = max(1, -(-pieces.count() // PIECES_AT_ONCE))
+    # Sorted by another hash, as rows arrive in the order of the files; a task that runs again finds the same order.
+    dealt = pieces.repartition(runs, *key).sortWithinPartitions(F.xxhash64(*key), *key)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return dealt.mapInPandas(lambda frames: _packed(frames, capacity), schema + ", sequence_id long, offset long")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), end_id: int = 1) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
@@ -201,4 +213,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     pieces = store(docs.select("doc_id", "text").mapInArrow(
         lambda batches: _pieces(batches, tokenizer, end_id, most), schema), "pieces")
-    return pieces.mapInPandas(lambda frames: _packed(frames, capacity), schema + ", sequence_id long, offset long")
+    return pack_pieces(pieces, capacity)

@@ -164,6 +164,14 @@ def test_best_fit_respects_every_capacity():
         assert own.sum() <= 100 and len(own) <= 4 and (own ** 2).sum() <= 4000
 
 
+def test_packing_fills_sequences_of_sorted_tables(spark):
+    pieces = spark.range(0, 40_000, 1, 2).selectExpr(
+        "id AS doc_id", "0 AS piece", "0L AS start", "IF(id < 20000, 2500L, 1500L) AS length", "0L AS ids_crc32")
+    found = packing.pack_pieces(pieces).toPandas()
+    assert len(found) == 40_000 and found.groupby("sequence_id")["length"].sum().max() <= 4096
+    assert found["sequence_id"].nunique() < 20_400
+
+
 def test_token_counts_match_the_tokenizer(docs):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     encoder = Tokenizer.from_file(path)
