@@ -32,6 +32,8 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Proposed spans: digits in groups, and codes of letters and digits.
 _NUMBER = r"(?<![0-9A-Za-z])[0-9][\x20().0-9-]{5,}[0-9]"
+#: Groups within such a run: it may hold several numbers.
+_GROUP = r"(?<![0-9])(?:[0-9]++\)\x20?[0-9-]{3,}[0-9]|[0-9][0-9-]{5,}[0-9])"
 _CODE = r"(?<![A-Za-z0-9])(?:[A-Za-z]++[0-9]|[0-9]++[A-Za-z])[A-Za-z0-9]{6,}+"
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -68,6 +70,18 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
         F.size(found) == 0, none).otherwise(let(F.split(text, pattern, -1), lambda gaps: place(found, gaps))))
 
 
+def _numbers(text: Column) -> Column:
+    """Runs of digits in groups, and the single numbers within those that hold more."""
+    def within(run: Column) -> Column:
+        shorter = F.filter(spans(run["value"], _GROUP, "number"), lambda x: F.length(x["value"]) < F.length(run["value"]))
+        return F.transform(shorter, lambda x: F.struct(
+            (run["start"] + x["start"]).alias("start"), (run["start"] + x["end"]).alias("end"), x["order"].alias("order"),
+            x["kind"].alias("kind"), x["value"].alias("value"),
+            F.right(F.concat(run["before"], F.substring(run["value"], F.lit(1), x["start"])), F.lit(CONTEXT)).alias("before")))
+    return let(spans(text, _NUMBER, "number"), lambda runs: F.concat(
+        runs, F.flatten(F.transform(F.filter(runs, lambda run: run["value"].rlike("[^0-9-]")), within))))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
@@ -181,12 +195,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Rows may repeat; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    proposed = F.concat(spans(text, _NUMBER, "number"), spans(text, _CODE, "code"))
+    proposed = F.concat(_numbers(text), spans(text, _CODE, "code"))
     rows = store(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _base_spans(text).alias("base"),
                              proposed.alias("proposed")), "spans")
     model, assembler, thresholds = train_selector(docs.sparkSession)
-    # What an exact pattern has found already needs no second opinion.
-    apart = F.filter("proposed", lambda p: ~F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"])))
+    # What lies within an exact pattern's span needs no second opinion.
+    apart = F.filter("proposed", lambda p: ~F.exists("base", lambda b: (b["start"] <= p["start"]) & (p["end"] <= b["end"])))
     candidates = rows.where(F.size("proposed") > 0).select("row", F.explode(apart).alias("x")).select("row", "x.*")
     enough = reduce(lambda a, kind: a | ((F.col("kind") == kind) & (F.col("score") >= thresholds[kind])), PROPOSED, F.lit(False))
     added = (_scored(model, assembler, candidates).where(enough).groupBy("row")

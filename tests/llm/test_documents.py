@@ -125,6 +125,17 @@ def test_spans_match_plain_search(docs):
         assert set(listed) <= set(r["spans"].split(","))
 
 
+def test_numbers_beside_other_fields_are_found(spark):
+    # The numbers are made up for this test.
+    texts = ["ssn 123-45-6789 10.0.0.1", "10.0.0.1 call (555) 010-9999 10.0.0.1", "ssn 123-45-6789 987-65-4322"]
+    docs = spark.createDataFrame([(k, t, None, None, 1, "") for k, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["spans"].split(",") for r in personal_data.find_personal_data(docs).collect()}
+    for k, number in enumerate(["123-45-6789", "555) 010-9999", "987-65-4322"]):
+        at = texts[k].index(number)
+        assert f"number:{at}:{at + len(number)}" in found[k]
+    assert "ip:16:24" in found[0]
+
+
 def test_selector_is_right_on_unseen_examples(spark):
     model, assembler, thresholds = personal_data.train_selector(spark)
     held = personal_data._scored(model, assembler, personal_data.made_up_examples(spark).where("fold = 0")).toPandas()
