@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .common import store
+from .memo import Memo, forgetting
 
-#: Words whose ids a task remembers, bytes of text it encodes at a time, and pieces it packs at a time.
-WORDS_KEPT = 1_500_000
+#: Bytes of text that a task encodes at a time, and pieces it packs at a time.
 BYTES_AT_ONCE = 16_000_000
 PIECES_AT_ONCE = 20_000
 
@@ -56,7 +56,7 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self.memo = Memo(self._ids)
         added = [re.escape(token.content.lower()) for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = "|".join(added) or "$^"
         whole, parted = self._tokenizer.encode_batch(["Az.", "az ."], add_special_tokens=False)
@@ -70,23 +70,17 @@ class WordEncoder:
             texts = pc.if_else(special, texts, pc.replace_substring_regex(lower, "([a-z])([,.:;!?])", r"\1 \2"))
         return pc.ascii_split_whitespace(texts)
 
-    def _ids(self, words: list[str]) -> list[bytes]:
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
         """Each word's ids as unsigned little-endian 32-bit numbers."""
-        new = [word for word in words if word not in self._known]
-        if len(self._known) + len(new) > WORDS_KEPT:
-            self._known.clear()
-            new = words
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self._known[word] for word in words]
+        for i in range(0, len(words), 50_000):
+            for found in self._tokenizer.encode_batch_fast(words[i:i + 50_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids; a missing text has none."""
         words = self._words(pc.fill_null(texts, ""))
         coded = words.values.dictionary_encode()
-        known = self._ids(coded.dictionary.to_pylist())
+        known = self.memo.values(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()
@@ -105,27 +99,29 @@ def slices(texts: pa.Array, limit: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
     return (texts.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
 
 
-_ENCODERS: dict[str, WordEncoder] = {}  # one per worker process, kept between tasks
+_ENCODERS: dict[str, WordEncoder] = {}  # one per worker process; only the words are forgotten between tasks
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, most: int) -> Iterator[pa.RecordBatch]:
     if tokenizer not in _ENCODERS:
         _ENCODERS[tokenizer] = WordEncoder(tokenizer)
-    for batch in batches:
-        rows, at = [], 0
-        ids = batch.column("doc_id").to_pylist()
-        for run in slices(batch.column("text")):
-            for encoded in _ENCODERS[tokenizer].encode(run):
-                encoded = np.append(encoded, np.uint32(end_id))
-                for piece, start in enumerate(range(0, len(encoded), most)):
-                    part = encoded[start:start + most]
-                    rows.append((ids[at], piece, start, len(part), zlib.crc32(part)))
-                at += 1
-        if rows:
-            columns = zip(*rows)
-            kinds = {"doc_id": batch.schema.field("doc_id").type, "piece": pa.int32(), "start": pa.int64(),
-                     "length": pa.int64(), "ids_crc32": pa.int64()}
-            yield pa.record_batch({k: pa.array(c, t) for (k, t), c in zip(kinds.items(), columns)})
+    encoder = _ENCODERS[tokenizer]
+    with forgetting(encoder.memo):
+        for batch in batches:
+            rows, at = [], 0
+            ids = batch.column("doc_id").to_pylist()
+            for run in slices(batch.column("text")):
+                for encoded in encoder.encode(run):
+                    encoded = np.append(encoded, np.uint32(end_id))
+                    for piece, start in enumerate(range(0, len(encoded), most)):
+                        part = encoded[start:start + most]
+                        rows.append((ids[at], piece, start, len(part), zlib.crc32(part)))
+                    at += 1
+            if rows:
+                columns = zip(*rows)
+                kinds = {"doc_id": batch.schema.field("doc_id").type, "piece": pa.int32(), "start": pa.int64(),
+                         "length": pa.int64(), "ids_crc32": pa.int64()}
+                yield pa.record_batch({k: pa.array(c, t) for (k, t), c in zip(kinds.items(), columns)})
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshift.session import new_work_dir
 from lakeshift.sources.tables import table_path
 
 from . import (archive, exact_duplicates, line_templates, mixing, near_duplicates, packing, personal_data, quality,
-               token_counts, url_rules)
+               row_manifest, token_alignment, token_counts, url_rules, window_packing)
 from .common import store
 
 #: Hosts and paths to keep or to leave out of a crawl.
@@ -84,3 +85,33 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens."""
     return token_counts.count_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common its links are."""
+    aligned = token_alignment.align_tokens(_documents(spark, root), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = store(aligned.select("*", digest).drop("groups"), "aligned")
+    return token_alignment.count_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best",
+                                                      "count_sum", "groups_sha256")
+
+
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in training windows of 2048 tokens, next to none of them padding."""
+    pieces = window_packing.pack_windows(_documents(spark, root), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's proof that it belongs to the table, tried on copies of which a third lost their capitals."""
+    docs = _documents(spark, root)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", upper, upper.lower()))
+    meta = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select("lang", "doc_id", row_manifest.row_digest(*meta, "text").alias("digest"),
+                       row_manifest.row_digest(*meta, F.coalesce(changed, "text")).alias("claimed"))
+    return row_manifest.prove_rows(rows, "lang", "doc_id").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces whose lengths a worker remembers, and characters it divides at a time.
-PIECES_KEPT = 1_500_000
+from .memo import Memo, forgetting
+
+#: Characters that a task divides at a time.
 CHARS_AT_ONCE = 4_000_000
 
 # A space starts a new token unless it lies inside white space: in "a   b" the
@@ -52,32 +53,32 @@ class PieceCounter:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, int] = {}
+        self.memo = Memo(self._counts)
+
+    def _counts(self, pieces: list[str]) -> Iterator[int]:
+        for i in range(0, len(pieces), 50_000):
+            yield from map(len, self._tokenizer.encode_batch_fast(pieces[i:i + 50_000], add_special_tokens=False))
 
     def count(self, texts: list[str]) -> list[int]:
         pieces = [divide(text) for text in texts]
-        new = set().union(*pieces).difference(self._known)
-        if len(self._known) + len(new) > PIECES_KEPT:
-            self._known.clear()
-            new = set().union(*pieces)
-        new = list(new)
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            self._known.update(zip(part, map(len, self._tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [sum(map(self._known.__getitem__, text)) for text in pieces]
+        distinct = list(set().union(*pieces))
+        known = dict(zip(distinct, self.memo.values(distinct)))
+        return [sum(map(known.__getitem__, text)) for text in pieces]
 
 
-_COUNTERS: dict[str, PieceCounter] = {}  # one per worker process, kept between tasks
+_COUNTERS: dict[str, PieceCounter] = {}  # one per worker process; only the pieces are forgotten between tasks
 
 
 def _counted(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     if tokenizer not in _COUNTERS:
         _COUNTERS[tokenizer] = PieceCounter(tokenizer)
-    for batch in batches:
-        texts = (text.as_py() or "" for text in batch.column("text"))
-        counts = [n for run in by_size(texts) for n in _COUNTERS[tokenizer].count(run)]
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"),
-                               "n_tokens": pa.array(counts, pa.int64())})
+    counter = _COUNTERS[tokenizer]
+    with forgetting(counter.memo):
+        for batch in batches:
+            texts = (text.as_py() or "" for text in batch.column("text"))
+            counts = [n for run in by_size(texts) for n in counter.count(run)]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"),
+                                   "n_tokens": pa.array(counts, pa.int64())})
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
