@@ -27,15 +27,16 @@ class Memo:
         return len(self._known)
 
     def values(self, keys: list) -> list:
-        """The value of each key; ``compute`` is asked for the new ones, together.  Keys are all different."""
+        """The value of each key; ``compute`` is asked for the new ones, together.
+
+        Keys are all different, and no value is None.
+        """
         known = self._known
-        new = [key for key in keys if key not in known]
-        if not new:
-            return [known[key] for key in keys]
-        found = dict(zip(new, self._compute(new)))
-        out = [found[key] if key in found else known[key] for key in keys]
-        for key, value in found.items():
-            size = len(key) + (len(value) if isinstance(value, (bytes, str, tuple)) else 0)
+        out = list(map(known.get, keys))
+        missing = [i for i, value in enumerate(out) if value is None]
+        for i, value in zip(missing, self._compute([keys[i] for i in missing]) if missing else ()):
+            key, out[i] = keys[i], value
+            size = len(key) + (0 if isinstance(value, int) else len(value))
             if size > self._longest:
                 continue
             if self._bytes > self._limit:

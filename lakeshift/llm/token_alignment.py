@@ -138,63 +138,79 @@ class TextAligner:
         failed = np.isin(owner, owner[total[coded] == 0])
         coded, owner = coded[~failed], owner[~failed]
 
-        ids = np.frombuffer(b"".join(known), "<u4").astype(np.int64)
+        # Each part that occurs is aligned once, whatever the number of texts that have it.
+        n_a, n_b, windows = self._windows(b"".join(known), total)
+        ends = np.cumsum([len(part) for part in windows])
+        found = self.windows.values(list(seen := dict.fromkeys(window for part in windows for window in part)))
+        result = dict(zip(seen, found))
+        aligned = [result[window] for part in windows for window in part]
+        groups = [text for _, text, _ in aligned]
+        first = [0, *ends.tolist()]
+        groups = [groups[i] if k - i == 1 else ";".join(groups[i:k]) for i, k in zip(first, first[1:])]
+        n_groups, n_links = (np.diff(np.cumsum([0, *x])[first]) for x in (
+            [n for n, _, _ in aligned], [len(links) // 8 for _, _, links in aligned]))
+
+        rows = len(texts)
+        offsets, pairs, times = _pairs(owner, coded, b"".join(links for _, _, links in aligned), n_links, rows)
+        text = list(map(groups.__getitem__, coded.tolist()))
+        ends = np.searchsorted(owner, np.arange(rows + 1)).tolist()
+        sums = {name: np.bincount(owner, n[coded], rows).astype(np.int64) for name, n in
+                {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links}.items()}
+        return sums | {"groups": [";".join(text[i:k]) for i, k in zip(ends, ends[1:])],
+                       "links": link_lists(offsets, pairs, times)}
+
+    def _windows(self, raw: bytes, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[tuple[bytes, bytes]]]]:
+        """Of each part the tokens by either tokenizer, and the windows: its ids, divided where both begin with a space.
+
+        ``raw`` has the parts as ``_encoded`` gives them, each ``total`` numbers long.
+        """
+        ids = np.frombuffer(raw, "<u4").astype(np.int64)
         starts = np.cumsum(total) - total
-        n_first = np.zeros(len(known), np.int64)
-        n_first[total > 0] = ids[starts[total > 0]]
+        n_a = np.zeros(len(total), np.int64)
+        n_a[total > 0] = ids[starts[total > 0]]
+        n_b = np.maximum(total - 1 - n_a, 0)
 
-        def gathered(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            # The ids of all parts one after the other, and the text that each belongs to.
+        def anchors(first: np.ndarray, count: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
+            """Where tokens that begin with a space are, in ``raw`` and in the text of all parts."""
             ends = np.cumsum(count)
-            return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)], \
-                np.repeat(owner, count)
-
-        a, a_owner = gathered(starts[coded] + 1, n_first[coded])
-        b, b_owner = gathered(starts[coded] + 1 + n_first[coded], (total - 1 - n_first)[coded])
-        begins = [np.cumsum(size[x]) - size[x] for size, x in zip(self._sizes, (a, b))]
-        spaced = [np.flatnonzero(flags[x]) for flags, x in zip(self._spaced, (a, b))]
-        _, in_a, in_b = np.intersect1d(begins[0][spaced[0]], begins[1][spaced[1]], assume_unique=True,
-                                       return_indices=True)
-        from_a, from_b = spaced[0][in_a], spaced[1][in_b]
-        raw_a, raw_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
-        cut_a, cut_b = [*(4 * from_a).tolist(), len(raw_a)], [*(4 * from_b).tolist(), len(raw_b)]
-        windows: dict[tuple[bytes, bytes], int] = {}
-        which = np.array([windows.setdefault((raw_a[i:k], raw_b[j:m]), len(windows))
-                          for i, k, j, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])], np.int64)
-        found = self.windows.values(list(windows))
-        of = a_owner[from_a]
-
-        rows = len(texts)
-        n_links = np.array([len(links) // 8 for _, _, links in found], np.int64)
-        n_groups = np.array([n for n, _, _ in found], np.int64)
-        ends = np.searchsorted(of, np.arange(rows + 1))
-        groups = [found[w][1] for w in which.tolist()]
-        offsets, pairs, times = self._pairs(of, which, [links for _, _, links in found], n_links, rows)
-        return {
-            "n_a": np.bincount(a_owner, minlength=rows), "n_b": np.bincount(b_owner, minlength=rows),
-            "n_groups": np.bincount(of, n_groups[which], rows).astype(np.int64),
-            "n_links": np.bincount(of, n_links[which], rows).astype(np.int64),
-            "groups": [";".join(groups[i:k]) for i, k in zip(ends[:-1], ends[1:])],
-            "links": link_lists(offsets, pairs, times),
-        }
-
-    @staticmethod
-    def _pairs(of: np.ndarray, which: np.ndarray, links: list[bytes], n_links: np.ndarray,
-               rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's different id pairs and how often it has them; with the offsets of the texts."""
-        pairs, code = np.unique(np.frombuffer(b"".join(links), "<i8"), return_inverse=True)
-        first = np.cumsum(n_links) - n_links
-        seen, times = np.unique(of << 32 | which, return_counts=True)
-        count = n_links[seen & 0xFFFFFFFF]
-        ends = np.cumsum(count)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[seen & 0xFFFFFFFF] - ends + count, count)
-        key = np.repeat(seen >> 32 << 32, count) | code[at]
-        order = np.argsort(key, kind="stable")
-        key, times = key[order], np.repeat(times, count)[order]
-        new = np.flatnonzero(np.diff(key, prepend=-1))
-        total = np.add.reduceat(times, new) if len(new) else times
-        key = key[new]
-        return np.searchsorted(key >> 32, np.arange(rows + 1)), pairs[key & 0xFFFFFFFF] if len(key) else key, total
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
+            size = self._sizes[which][ids[at]]
+            spaced = np.flatnonzero(self._spaced[which][ids[at]])
+            return at[spaced], (np.cumsum(size) - size)[spaced]
+
+        at_a, begin_a = anchors(starts + 1, n_a, 0)
+        at_b, begin_b = anchors(starts + 1 + n_a, n_b, 1)
+        _, in_a, in_b = np.intersect1d(begin_a, begin_b, assume_unique=True, return_indices=True)
+        at_a, at_b = at_a[in_a], at_b[in_b]
+        cuts = np.searchsorted(at_a, [*starts, len(ids)]).tolist()
+        at_a, at_b = (4 * at_a).tolist(), (4 * at_b).tolist()
+        end_a, end_b = (4 * (starts + 1 + n_a)).tolist(), (4 * (starts + total)).tolist()
+        windows = []
+        for i, k, stop_a, stop_b in zip(cuts, cuts[1:], end_a, end_b):
+            a, b = [*at_a[i:k], stop_a], [*at_b[i:k], stop_b]
+            windows.append([(raw[a[j]:a[j + 1]], raw[b[j]:b[j + 1]]) for j in range(k - i)])
+        return n_a, n_b, windows
+
+
+def _pairs(owner: np.ndarray, part: np.ndarray, links: bytes, n_links: np.ndarray,
+           rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different id pairs and how often it has them; with the offsets of the texts.
+
+    ``owner`` and ``part`` say which parts each text has, ``links`` holds the pairs of all parts.
+    """
+    pairs, code = np.unique(np.frombuffer(links, "<i8"), return_inverse=True)
+    first = np.cumsum(n_links) - n_links
+    seen, times = np.unique(owner << 32 | part, return_counts=True)
+    count = n_links[seen & 0xFFFFFFFF]
+    ends = np.cumsum(count)
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[seen & 0xFFFFFFFF] - ends + count, count)
+    key = np.repeat(seen >> 32 << 32, count) | code[at]
+    order = np.argsort(key, kind="stable")
+    key, times = key[order], np.repeat(times, count)[order]
+    new = np.flatnonzero(np.diff(key, prepend=-1))
+    total = np.add.reduceat(times, new) if len(new) else times
+    key = key[new]
+    return np.searchsorted(key >> 32, np.arange(rows + 1)), pairs[key & 0xFFFFFFFF] if len(key) else key, total
 
 
 def link_lists(offsets: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> pa.Array:
