@@ -228,12 +228,17 @@ def content_summary(source: DataFrame, target: DataFrame) -> DataFrame:
                        multisets_equal().alias("content_match"))
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same multiset of rows (columns matched by name)."""
+def compare_rows(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
+    """Rows of two tables, and whether these are the same multiset (columns matched by name)."""
     keyed_a = a.withColumn("_all", F.lit(1))
     keyed_b = b.select(*a.columns).withColumn("_all", F.lit(1))
-    row = _grouped_checksums(keyed_a, keyed_b, ["_all"]).select(multisets_equal().alias("eq")).first()
-    return True if row is None else bool(row["eq"])
+    row = _grouped_checksums(keyed_a, keyed_b, ["_all"]).select("s_rows", "t_rows", multisets_equal().alias("eq")).first()
+    return (0, 0, True) if row is None else (row["s_rows"], row["t_rows"], row["eq"])
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two tables hold the same multiset of rows (columns matched by name)."""
+    return compare_rows(a, b)[2]
 
 
 def latest_versions(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
