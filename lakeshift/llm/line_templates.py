@@ -4,12 +4,14 @@ Log parsers find templates by a tree of fixed depth: a line's number of tokens
 leads to its branch and its first tokens to its leaf.  Fields that vary are
 generalised on two levels.  Tokens with digits become a placeholder, so lines
 that differ in dates, amounts or ids are one template.  Within a leaf, the rest
-of a long line is cut into blocks, and lines that share two blocks are one
-template as well, whatever else the leaf holds.
+of a long line is cut into blocks.  Lines that share two blocks are compared word by
+word, and are one template if nearly all words agree, whatever else the leaf holds.
 
 A template that occurs in several documents is dropped from all but the one with
-the smallest id; the shorter the line, the more documents it takes.  Everything that is shuffled to find templates is a few numbers
-per line; hot lines are reduced before the shuffle.
+the smallest id.  Short lines repeat by chance and in dialogue.  They are templates only
+if a share of all documents has them, nearly always as a heading or at the end.
+Everything that is shuffled to find templates is a few numbers per line; hot lines are
+reduced before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,9 +26,13 @@ from .common import let, store
 PLACEHOLDER = "<*>"
 #: A space and a token with a digit, once all white space is spaces.  Classes of few ranges match fastest.
 VARIABLE = " [^0-9 ]*+[0-9][^ ]*+"
-#: From this many tokens on, a line in two documents is a template.  Shorter ones repeat
-#: by chance, so each token fewer doubles the number of documents that it takes.
+#: From this many tokens on, a line in two documents is a template.
 LONG_TOKENS = 6
+#: A shorter line needs this many tokens, this share of all documents, and this share of its own documents in
+#: which it is the first line or one of the last two.  Each token fewer also doubles the least number of documents.
+SHORT_TOKENS, SHORT_SHARE, EDGE_SHARE = 3, 0.001, 0.9
+#: Share of words, outside the variable fields, that lines of a template have in common.
+WORD_SHARE = 0.8
 DEPTH = 3
 BLOCKS = 4
 #: From this many tokens on, lines are compared by their blocks.
@@ -52,21 +58,31 @@ def _parsed(line: Column, tokens: Column) -> Column:
     plain = F.when(n < LONG_TOKENS, ~F.array_contains(tokens, PLACEHOLDER))
     return F.struct(n.alias("n"), plain.alias("plain"), F.coalesce(digest(tokens), F.xxhash64(line)).alias("whole"),
                     F.when(n >= BLOCK_TOKENS, F.xxhash64(n, F.slice(tokens, 1, DEPTH))).alias("leaf"),
-                    *[b.alias(f"b{k}") for k, b in enumerate(blocks)])
+                    *[b.alias(f"b{k}") for k, b in enumerate(blocks)],
+                    # One byte a word is enough to compare two lines; 0 stands for a variable field.
+                    F.when(n >= BLOCK_TOKENS, F.transform(tokens, lambda token: F.when(token == PLACEHOLDER, 0).otherwise(
+                        F.pmod(F.xxhash64(token), F.lit(127)) + 1).cast("byte"))).alias("words"))
+
+
+def _agree(words: str, model: str) -> Column:
+    """Whether nearly all words of a line are those of ``model``, place by place."""
+    same = F.size(F.filter(F.zip_with(words, model, lambda a, b: (a == b) & (b != 0)), lambda same: same))
+    return same >= WORD_SHARE * F.size(F.filter(model, lambda word: word != 0))
 
 
 def _alike(variants: DataFrame) -> DataFrame:
-    """``whole, first_id`` of the lines that share their leaf and two blocks with a line of another document."""
+    """``whole, first_id`` of the lines that mostly agree with an earlier one which shares their leaf and two blocks."""
     leaves = store(variants.where("leaf is not null").groupBy("leaf")
                    .agg(F.count("*").alias("n"), F.min("first_id").alias("low"), F.max("last_id").alias("high"))
                    .where("n > 1 and low < high").select("leaf"), "shared-leaves")
     pairs = [F.when(F.col(f"b{i}").isNotNull() & F.col(f"b{j}").isNotNull(), F.xxhash64("leaf", F.lit(i), F.lit(j), f"b{i}", f"b{j}"))
              for i, j in combinations(range(BLOCKS), 2)]
     shared = store(variants.join(leaves, "leaf").select(
-        "whole", "first_id", "last_id", F.explode(F.array_compact(F.array(*pairs))).alias("pair")), "block-pairs")
-    groups = store(shared.groupBy("pair").agg(F.min("first_id").alias("first"), F.max("last_id").alias("last"))
-                   .where("first < last").select("pair", "first"), "alike-lines")
-    return shared.join(groups, "pair").select("whole", F.col("first").alias("first_id"))
+        "whole", "first_id", "last_id", "words", F.explode(F.array_compact(F.array(*pairs))).alias("pair")), "block-pairs")
+    groups = store(shared.groupBy("pair").agg(F.min("first_id").alias("first"), F.max("last_id").alias("last"),
+                                                F.min_by("words", F.struct("first_id", "whole")).alias("model"))
+                   .where("first < last").select("pair", "first", "model"), "alike-lines")
+    return shared.join(groups, "pair").where(_agree("words", "model")).select("whole", F.col("first").alias("first_id"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -79,16 +95,21 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     # filters on the result parse each line again.
     places = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), lambda tokens: _parsed(line, tokens)))
     lines = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"),
-                        F.posexplode_outer(places).alias("line", "at"))
-    parsed = store(lines.where("at.n > 0").select("id", "text_hash", "line", "at.*"), "lines")
-    short = (parsed.where(F.col("n") < LONG_TOKENS).select("whole", "n", "plain", "id").distinct()
-             .groupBy("whole", "n", "plain").agg(F.min("id").alias("first_id"), F.count("*").alias("documents"))
-             .select("whole", "first_id", (F.col("documents") >= F.pow(F.lit(2), LONG_TOKENS + 1 - F.col("n"))).alias("dropped"))
+                        F.size(F.split("text", "\n")).alias("of"), F.posexplode_outer(places).alias("line", "at"))
+    edge = (F.col("line") == 0) | (F.col("line") >= F.col("of") - 2)
+    parsed = store(lines.where("at.n > 0").select("id", "text_hash", "line", edge.alias("edge"), "at.*"), "lines")
+    least = F.greatest(F.pow(F.lit(2), LONG_TOKENS + 1 - F.col("n")), F.lit(SHORT_SHARE * docs.count()))
+    short = (parsed.where(F.col("n") < LONG_TOKENS)
+             .groupBy("whole", "n", "plain", "id").agg(F.max("edge").alias("edge"))
+             .groupBy("whole", "n", "plain").agg(F.min("id").alias("first_id"), F.count("*").alias("documents"),
+                                                 F.count_if("edge").alias("edges"))
+             .select("whole", "first_id", ((F.col("n") >= SHORT_TOKENS) & (F.col("documents") >= least)
+                                           & (F.col("edges") >= EDGE_SHARE * F.col("documents"))).alias("dropped"))
              .where("documents > 1 and (dropped or plain)"))
     # One row for each different long line, however many documents have it.
     variants = store(parsed.where(F.col("n") >= LONG_TOKENS).groupBy("whole").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-        *[F.first(c).alias(c) for c in ["leaf", *[f"b{k}" for k in range(BLOCKS)]]])
+        *[F.first(c).alias(c) for c in ["leaf", "words", *[f"b{k}" for k in range(BLOCKS)]]])
         .where("first_id < last_id or leaf is not null"), "different-lines")
     same = variants.where("first_id < last_id").select("whole", "first_id")
     # Stored, so that the join shuffles both sides anew: only then can Spark split a line that very many documents have.

@@ -234,13 +234,25 @@ def test_other_lines_of_a_leaf_do_not_hide_a_template(spark):
     assert found == {0: 0, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
 
 
-def test_short_lines_need_more_documents(spark):
-    often = {"All rights reserved.": 16, "Some rights reserved.": 15, "Released under the MIT License.": 4, "See you at the market.": 3}
-    docs = spark.createDataFrame([(k, "\n".join([prose(k, 30), *[line for line, n in often.items() if k < n], str(k)]), None, None, 1, "")
-                                  for k in range(70)], SCHEMA)
+def test_short_lines_go_only_as_common_footers(spark):
+    # Made-up footers, and speech that as many documents have in their midst.
+    footers = {"All rights reserved.": 16, "Some rights reserved.": 15, "Released under the MIT License.": 4, "Written at the old market.": 3}
+    speech = ["Yes.", "No, not today."]
+    docs = spark.createDataFrame([(100 * n + k, "\n".join([prose(100 * n + k, 30), *speech, prose(k, 9), str(k), line]), None, None, 1, "")
+                                  for line, n in footers.items() for k in range(n)]
+                                 + [(9000 + k, f"{prose(k, 20)}\nYes.", None, None, 1, "") for k in range(70)], SCHEMA)
     text = "\n".join(r["text"] for r in line_templates.remove_recurring_lines(docs).collect())
-    assert [text.count(line) for line in often] == [1, 15, 1, 3]
-    assert all(re.search(rf"^{k}$", text, re.M) for k in range(70))
+    assert [text.count(line) for line in footers] == [1, 15, 1, 3]
+    assert [len(re.findall(rf"^{re.escape(line)}$", text, re.M)) for line in speech] == [sum(footers.values()) + 70, sum(footers.values())]
+
+
+def test_lines_in_a_common_frame_stay(spark):
+    frame = "The council met in the hall {} before the vote {}"
+    texts = [frame.format("bridge repairs began", "with new steel"), frame.format("school meals ended", "for lack of"),
+             frame.format("bridge repairs began", "with old steel")]
+    docs = spark.createDataFrame([(k, f"{prose(k, 30)}\n{t}", None, None, 1, "") for k, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["n_dropped"] for r in line_templates.remove_recurring_lines(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 1}  # only the last one says nearly the same as an earlier one
 
 
 def test_documents_stay_if_any_line_is_their_own(spark):
