@@ -13,6 +13,10 @@ Every operator takes a DataFrame and returns one.  ``documents`` tables have
 * ``packing``           -- token sequences filled from documents.
 * ``exact_duplicates``  -- groups of equal texts.
 * ``token_counts``      -- tokens per document.
+* ``token_alignment``   -- which tokens of two tokenizers stand for the same text.
+* ``row_manifest``      -- a hash tree over all rows, with a proof for each.
+* ``window_packing``    -- training windows filled with documents, next to no padding.
+* ``memo``              -- what tasks remember of texts, within a bound on memory.
 * ``queries``           -- each operator applied to its table in a folder.
 
 Intermediate tables go to the folder that ``spark.checkpoint.dir`` names.

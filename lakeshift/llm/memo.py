@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 #: Memory that one task's memory may take, and what an entry takes besides its key and value.
-BYTES_KEPT = 64_000_000
+BYTES_KEPT = 50_000_000
 ENTRY_BYTES = 200
 
 

@@ -32,7 +32,7 @@ from .common import store
 from .memo import Memo, forgetting
 
 #: Bytes of text that a task encodes at a time, and pieces it packs at a time.
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 2_000_000
 PIECES_AT_ONCE = 20_000
 
 
@@ -86,7 +86,8 @@ class WordEncoder:
         codes = coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])
         # The ids of all words one after the other, each fetched from where its word has them.
-        at = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
+        at = np.arange(ends[-1], dtype=np.int32)
+        at += np.repeat((starts[codes] - ends[:-1]).astype(np.int32), sizes[codes])
         ids = np.frombuffer(b"".join(known), "<u4")[at]
         bounds = ends[words.offsets.to_numpy()]
         return (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))

@@ -32,9 +32,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _first(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with the named columns in front."""
+    return df.select(*names, *[c for c in df.columns if c not in names])
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Base counts and histogram distances of each document, and whether it is good enough to keep."""
-    return quality.score_quality(_documents(spark, root))
+    return _first(quality.score_quality(_documents(spark, root)), "doc_id", "n_words", "word_chars", "n_symbols",
+                  "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +70,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often each document goes into a mixture with target weights for the sources."""
-    return mixing.mixing_plan(_documents(spark, root)).drop("text_hash")
+    plan = mixing.mixing_plan(_documents(spark, root)).drop("text_hash")
+    return _first(plan, "doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from .memo import Memo, forgetting
 
 #: Characters that a task divides at a time.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 # A space starts a new token unless it lies inside white space: in "a   b" the
 # first two spaces are one token.  Texts with such places are divided only
