@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = ["catalog_name", "schema_name", "table_name"]
-CORRUPT = "_corrupt_record"
+#: Only what the JSON standard allows; Spark's reader is laxer by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 COLUMN_ENTRY = T.StructType([
     T.StructField("name", T.StringType()),
@@ -49,19 +50,32 @@ DETAIL_SCHEMA = T.StructType([
     T.StructField("columns", T.ArrayType(COLUMN_ENTRY)),
     T.StructField("grants", T.ArrayType(GRANT_ENTRY)),
     T.StructField("upstreams", T.ArrayType(UPSTREAM_ENTRY)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 
-def parse_detail(detail: Column | str) -> Column:
-    """Parse ``detail`` text; malformed text lands in ``_corrupt_record``."""
-    return F.from_json(detail, DETAIL_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def is_json_object(text: Column) -> Column:
+    """True when the whole of ``text`` is one JSON object, whatever its fields hold.
+
+    Spark's parser stops after the first value.  Text after it can close an array or an
+    object around it, but not both, so the text must parse within each.
+    """
+    fields = "map<string,string>"
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), f"map<string,{fields}>", STRICT)
+    return F.coalesce((F.size(in_array) == 1) & in_array[0].isNotNull() & in_object.isNotNull(), F.lit(False))
+
+
+def parse_detail(detail: Column) -> Column:
+    """Parse ``detail`` text; NULL unless it is a JSON object.
+
+    A field of another type than expected is NULL, and the other fields keep their values.
+    """
+    return F.when(is_json_object(detail), F.from_json(detail, DETAIL_SCHEMA, STRICT))
 
 
 def detail_parses(parsed: Column) -> Column:
     """True when the parsed detail is a readable JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def manifest_id(*names: str) -> Column:

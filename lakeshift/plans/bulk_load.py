@@ -104,19 +104,6 @@ def batch_failure_risk(spark: SparkSession, root: str) -> DataFrame:
     return _risk(read_table(spark, root, "transfer_attempts"))
 
 
-def record_retries(candidates: DataFrame, attempts_path: str) -> None:
-    """Resubmit retry candidates: append a RUNNING attempt with the retry count one higher."""
-    rows = candidates.select(
-        "layer", F.col("batch_id").alias("historical_batch"), "task_name",
-        F.lit("RUNNING").alias("execution_status"), F.lit(None).cast("bigint").alias("table_count"),
-        F.lit(None).cast("double").alias("batch_size_gb"),
-        (F.col("retry_count") + 1).alias("retry_count"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit(None).cast("string").alias("manifest_ids"),
-        F.current_timestamp().alias("start_time"))
-    write_control(rows, attempts_path, mode="append")
-
-
 def record_pending_transfers(spark: SparkSession, root: str, ledger_dir: str) -> DataFrame:
     """Append a RUNNING execution row for every batch without a completion checkpoint."""
     rows = write_and_read(spark, pending_transfers(spark, root)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,8 +140,9 @@ def run_data_validation(spark: SparkSession, manifest: DataFrame, storage_roots:
     Each table is read in its own format with ``schema``.  Tables are
     compared in bounded groups (``group_size`` tables per Spark job, each
     side a union of that group's scans), so thousands of tables neither build
-    one enormous plan nor fail as a whole.  A table that cannot be read gives
-    FAILED checks and a row in ``out_dir/errors``; the others continue.
+    one enormous plan nor fail as a whole.  A group that fails, as one damaged
+    file makes it, is compared again in halves.  A table that cannot be read
+    gives FAILED checks and a row in ``out_dir/errors``; the others continue.
     Check rows go to ``out_dir/checks`` with the run id; with ``enforce`` the
     job raises when any check failed.
     """
@@ -150,9 +153,26 @@ def run_data_validation(spark: SparkSession, manifest: DataFrame, storage_roots:
             .orderBy("manifest_id").collect())
     checks_path, errors_path = f"{out_dir}/checks", f"{out_dir}/errors"
     stamp = F.current_timestamp()
+
+    def side(parts: list[tuple], at: int) -> DataFrame:
+        return reduce(DataFrame.unionByName, [p[at].withColumn("manifest_id", F.lit(p[0])) for p in parts])
+
+    def compare(readable: list[tuple]) -> list[tuple]:
+        # Stores the checks of these tables; returns those that turned out to be unreadable.
+        names = spark.createDataFrame([p[:2] for p in readable], "manifest_id string, table_name string")
+        checks = dc.data_validation(names, side(readable, 2), side(readable, 3))
+        try:
+            write_control(checks.withColumn("run_id", F.lit(run_id)).withColumn("validation_time", stamp), checks_path)
+            return []
+        except Exception as err:
+            if len(readable) == 1:
+                return [(*readable[0][:2], f"{type(err).__name__}: {err}")]
+            half = len(readable) // 2
+            return compare(readable[:half]) + compare(readable[half:])
+
     for start in range(0, len(rows), group_size):
         group = rows[start:start + group_size]
-        sides: dict[str, list[DataFrame]] = {"s": [], "t": []}
+        readable: list[tuple] = []
         failed: list[tuple] = []
         for r in group:
             src, src_err = _readable(spark, resolve(r["source_path"], storage_roots), r["format"], schema)
@@ -160,20 +180,9 @@ def run_data_validation(spark: SparkSession, manifest: DataFrame, storage_roots:
             if src_err or tgt_err:
                 failed.append((r["manifest_id"], r["table_name"], src_err or tgt_err))
                 continue
-            sides["s"].append(src.withColumn("manifest_id", F.lit(r["manifest_id"])))
-            sides["t"].append(tgt.withColumn("manifest_id", F.lit(r["manifest_id"])))
-        if sides["s"]:
-            def union(parts: list[DataFrame]) -> DataFrame:
-                out = parts[0]
-                for p in parts[1:]:
-                    out = out.unionByName(p)
-                return out
-            names = spark.createDataFrame([(r["manifest_id"], r["table_name"]) for r in group
-                                           if r["manifest_id"] not in {f[0] for f in failed}],
-                                          "manifest_id string, table_name string")
-            checks = dc.data_validation(names, union(sides["s"]), union(sides["t"]))
-            write_control(checks.withColumn("run_id", F.lit(run_id))
-                          .withColumn("validation_time", stamp), checks_path)
+            readable.append((r["manifest_id"], r["table_name"], src, tgt))
+        if readable:
+            failed += compare(readable)
         if failed:
             bad = spark.createDataFrame(
                 [(m, t, v, None, None, "FAILED", "Table could not be read")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.snapshot import catalog_tables, stored_catalog_tables
+from lakeshift.functions.snapshot import KEY, catalog_tables, stored_catalog_tables
 from lakeshift.operators import catalog_checks as cc
 from lakeshift.operators import inventory as inv
 from lakeshift.operators import manifest as mf
@@ -253,8 +253,9 @@ def run_catalog_extraction(spark: SparkSession, snapshot: DataFrame, out_dir: st
     Catalog tables already checkpointed under ``table_extraction`` in
     ``out_dir/checkpoints`` are skipped; the remaining ones are written to the
     table-level inventories, then checkpointed (data first, checkpoint
-    second, in a separate ledger).  Catalogs, schemas and parse errors are
-    appended only when not stored yet, so a rerun adds no duplicate rows.
+    second, in a separate ledger).  Each inventory takes only objects that it
+    doesn't hold yet, so a rerun adds no duplicate rows, also after a run that
+    stopped between an inventory and the checkpoints.
     Unparseable rows go to ``errors`` and never stop the run.
     """
     from lakeshift.operators.ledger import checkpoint_rows, resume_pending
@@ -286,7 +287,7 @@ def run_catalog_extraction(spark: SparkSession, snapshot: DataFrame, out_dir: st
         "lineage": inv.inventory_lineage(pending),
     }
     for name, df in per_table.items():
-        write_control(df.withColumn("extracted_time", stamp), f"{out_dir}/{name}")
+        append_new(df, name, ["target_catalog", "target_schema", "target_table"] if name == "lineage" else KEY)
     append_new(inv.snapshot_parse_errors(snapshot).withColumn("run_id", F.lit(run_id)),
                "errors", ["snap_id"])
     write_control(checkpoint_rows(pending, "manifest_id", EXTRACTION_PROCESS), ledger_path)
@@ -345,39 +346,50 @@ WORKLIST_OUTCOMES = ["object_type", "object_name", "statement", "status", "error
 
 
 def run_target_worklist(spark: SparkSession, worklist: DataFrame, ledger_dir: str,
-                        execute=None) -> DataFrame:
+                        execute=None, checkpoint_every: int = 20) -> DataFrame:
     """Run each worklist statement; checkpoint successes and record failures, then continue.
 
     ``execute`` runs one statement (default: ``spark.sql``).  Statements are
     administrative, one per catalog object, so they run from the driver in a
     loop over the (catalog-sized) worklist.  Successful objects are appended
     to ``ledger_dir/checkpoints`` under their creation process, every outcome
-    to ``ledger_dir/status``, failures also to ``ledger_dir/errors``.
+    to ``ledger_dir/status``, failures also to ``ledger_dir/errors``, after
+    every ``checkpoint_every`` statements and when the loop is interrupted.
     """
     from lakeshift.operators.worklists import CREATION_PROCESS
     from lakeshift.sources.control import write_control
 
     run = execute or spark.sql
-    outcomes = []
-    for r in worklist.select(*wl.WORKLIST_COLUMNS).collect():
-        try:
-            run(r["statement"])
-            outcomes.append((r["object_type"], r["object_name"], r["statement"], "SUCCESS", None))
-        except Exception as err:
-            outcomes.append((r["object_type"], r["object_name"], r["statement"], "FAILED",
-                             f"{type(err).__name__}: {err}"))
-    done = spark.createDataFrame(outcomes, "object_type string, object_name string, statement string, "
-                                           "status string, error_message string")
     stamp = F.current_timestamp()
     proc = F.create_map(*[x for k, v in CREATION_PROCESS.items() for x in (F.lit(k), F.lit(v))])
-    write_control(done.where(F.col("status") == "SUCCESS").select(
-        proc[F.col("object_type")].alias("process_name"), "object_name",
-        F.lit("COMPLETED").alias("status"), stamp.alias("checkpoint_time")), f"{ledger_dir}/checkpoints")
-    write_control(done.select("object_name", proc[F.col("object_type")].alias("process_name"), "status",
-                              "error_message", stamp.alias("created_time")), f"{ledger_dir}/status")
-    write_control(done.where(F.col("status") == "FAILED").select(
-        "object_type", "object_name", "error_message", stamp.alias("error_time")), f"{ledger_dir}/errors")
-    return done
+
+    def outcome_rows(outcomes: list[tuple]) -> DataFrame:
+        return spark.createDataFrame(outcomes, ", ".join(f"{c} string" for c in WORKLIST_OUTCOMES))
+
+    def store(outcomes: list[tuple]) -> None:
+        done = outcome_rows(outcomes).coalesce(1)
+        write_control(done.where(F.col("status") == "SUCCESS").select(
+            proc[F.col("object_type")].alias("process_name"), "object_name",
+            F.lit("COMPLETED").alias("status"), stamp.alias("checkpoint_time")), f"{ledger_dir}/checkpoints")
+        write_control(done.select("object_name", proc[F.col("object_type")].alias("process_name"), "status",
+                                  "error_message", stamp.alias("created_time")), f"{ledger_dir}/status")
+        write_control(done.where(F.col("status") == "FAILED").select(
+            "object_type", "object_name", "error_message", stamp.alias("error_time")), f"{ledger_dir}/errors")
+
+    rows = worklist.select(*wl.WORKLIST_COLUMNS).collect()
+    outcomes = []
+    for start in range(0, max(len(rows), 1), checkpoint_every):
+        try:
+            for r in rows[start:start + checkpoint_every]:
+                try:
+                    run(r["statement"])
+                    status, error = "SUCCESS", None
+                except Exception as err:
+                    status, error = "FAILED", f"{type(err).__name__}: {err}"
+                outcomes.append((r["object_type"], r["object_name"], r["statement"], status, error))
+        finally:
+            store(outcomes[start:])
+    return outcome_rows(outcomes)
 
 
 def grant_drift(spark: SparkSession, root: str) -> DataFrame:

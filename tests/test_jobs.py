@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -15,12 +16,12 @@ from lakeshift.functions.snapshot import catalog_tables
 from lakeshift.operators import bulk
 from lakeshift.operators import manifest as mf
 from lakeshift.operators.risk import batch_failure_risk
-from lakeshift.plans.bulk_copy import run_bulk_copy
+from lakeshift.plans.bulk_copy import run_bulk_copy, run_bulk_retries
 from lakeshift.plans.incremental import read_loaded, run_incremental_load
 from lakeshift.plans.metadata import run_catalog_extraction
 from lakeshift.sources.control import write_control
 from lakeshift.sources.formats import write_table
-from lakeshift.sources.tables import CHECKPOINT_LOG, PAYLOAD, SNAPSHOT, TRANSFER_ATTEMPTS, WATERMARKS
+from lakeshift.sources.tables import CHECKPOINT_LOG, PAYLOAD, SNAPSHOT, TRANSFER_ATTEMPTS, WATERMARKS, read_table
 from lakeshift.streaming.jobs import run_incremental_stream, run_watermark_stream
 
 from .test_checksums import ROWS
@@ -378,14 +379,97 @@ def test_bulk_load_bookkeeping_jobs(spark, data_dir, scratch):
     done = bl.record_completed_batches(spark, root, f"{scratch}/ledger").count()
     assert spark.read.parquet(f"{scratch}/ledger/checkpoints").count() == done
     candidates = bl.bulk_load_recovery(spark, root)
-    bl.record_retries(candidates, f"{scratch}/ledger/attempts")
-    retried = spark.read.parquet(f"{scratch}/ledger/attempts")
-    assert retried.count() == candidates.count()
+    # No storage is laid out for this data, so every candidate's second attempt is recorded and fails.
+    manifest = mf.build_manifest(catalog_tables(read_table(spark, root, "source_catalog")))
+    run_bulk_retries(spark, manifest, read_table(spark, root, "transfer_attempts"),
+                     read_table(spark, root, "checkpoint_log"), f"{scratch}/retries",
+                     {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"})
+    retried = spark.read.parquet(f"{scratch}/retries/executions")
+    assert retried.count() == candidates.count() > 0
     joined = retried.join(candidates.withColumnRenamed("batch_id", "historical_batch")
                           .withColumnRenamed("retry_count", "before"), ["layer", "historical_batch"])
+    assert joined.count() == candidates.count()
     assert joined.where("retry_count <> before + 1").count() == 0
 
 
+def test_a_failed_batch_is_copied_on_its_second_attempt(spark, scratch):
+    src = stage(spark, scratch, ["parquet", "json"])
+    tables = tables_df(spark, ["parquet", "json"])
+    manifest = mf.build_manifest(tables)
+    none = spark.createDataFrame([], CHECKPOINT_LOG)
+    # At first the second table's source can't be found.
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/dst"}
+    first = run_bulk_copy(spark, manifest, bulk.size_batches(tables), none, f"{scratch}/first",
+                          roots | {"srcfs://landing-zone/c/s/t1": f"{scratch}/absent"})
+    assert {r["manifest_id"] for r in first.collect()} == {"c.s.t0"}
+    attempts = spark.read.schema(TRANSFER_ATTEMPTS).parquet(f"{scratch}/first/executions")
+    for _ in range(2):  # once copied, it isn't a candidate any more
+        again = run_bulk_retries(spark, manifest, attempts, none, f"{scratch}/second", roots)
+        assert _ or sorted(map(str, again.collect())) == sorted(map(str, src.collect()))
+    second = spark.read.schema(TRANSFER_ATTEMPTS).parquet(f"{scratch}/second/executions")
+    assert [(r["execution_status"], r["retry_count"], r["table_count"], r["manifest_ids"], r["batch_size_gb"])
+            for r in second.collect()] == [("SUCCESS", 1, 2, "c.s.t0,c.s.t1", 2.0)]
+    report = bulk.layer_report(attempts.unionByName(second)).where("layer = 'BRONZE'").first()
+    assert 2 in report.asDict().values()
+
+
+def test_a_batch_without_known_tables_fails(spark, scratch):
+    manifest = mf.build_manifest(tables_df(spark, ["parquet"]))
+    attempts = spark.createDataFrame([("gold", 3, "GOLD_3", "FAILED", 1, None, 1, "lost", None, T0)], TRANSFER_ATTEMPTS)
+    run_bulk_retries(spark, manifest, attempts, spark.createDataFrame([], CHECKPOINT_LOG), f"{scratch}/ledger", {})
+    row = spark.read.parquet(f"{scratch}/ledger/executions").first()
+    assert (row["layer"], row["execution_status"], row["retry_count"]) == ("GOLD", "FAILED", 2)
+
+
+def test_validation_leaves_out_only_the_table_with_a_damaged_file(spark, scratch):
+    from lakeshift.plans.data import run_data_validation
+
+    fmts = ["parquet"] * 3
+    stage(spark, scratch, fmts)
+    roots = {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/src"}
+    for part in Path(f"{scratch}/src/c/s/t1").glob("part-*"):
+        part.write_bytes(b"damaged for this test")
+    checks = run_data_validation(spark, mf.build_manifest(tables_df(spark, fmts)), roots, f"{scratch}/v", "run", PAYLOAD)
+    assert sorted((r["manifest_id"], r["status"]) for r in checks.collect()) == [
+        (f"c.s.t{i}", "FAILED" if i == 1 else "SUCCESS") for i in range(3) for _ in range(2)]
+    assert [r["manifest_id"] for r in spark.read.parquet(f"{scratch}/v/errors").collect()] == ["c.s.t1"]
+
+
+def test_extraction_stopped_before_its_checkpoints_adds_no_row_twice(spark, data_dir, scratch, monkeypatch):
+    from lakeshift.sources import control
+
+    snap = read_table(spark, str(data_dir / "sf0.001"), "source_catalog")
+    with monkeypatch.context() as patch:
+        def stop(df, path, mode="append"):
+            if path.endswith("checkpoints"):
+                raise RuntimeError("stopped")
+            write_control(df, path, mode)
+        patch.setattr(control, "write_control", stop)
+        with pytest.raises(RuntimeError):
+            run_catalog_extraction(spark, snap, f"{scratch}/a", "r1")
+    again = run_catalog_extraction(spark, snap, f"{scratch}/a", "r2")
+    assert sorted(again.collect()) == sorted(run_catalog_extraction(spark, snap, f"{scratch}/b", "r").collect())
+
+
+def test_an_interrupted_worklist_keeps_its_checkpoints(spark, scratch):
+    from lakeshift.operators.worklists import WORKLIST_COLUMNS
+    from lakeshift.plans.metadata import run_target_worklist
+
+    work = spark.range(5).select(*[
+        (F.lit("CATALOG") if c == "object_type" else F.concat(F.lit("c"), "id")).alias(c) for c in WORKLIST_COLUMNS])
+    seen = []
+
+    def execute(statement):
+        if len(seen) == 3:
+            raise KeyboardInterrupt
+        seen.append(statement)
+
+    with pytest.raises(KeyboardInterrupt):
+        run_target_worklist(spark, work.coalesce(1), scratch, execute, checkpoint_every=2)
+    stored = spark.read.parquet(f"{scratch}/checkpoints")
+    assert sorted(r["object_name"] for r in stored.collect()) == sorted(seen)
+
+
 def test_bulk_copy_after_an_interrupted_write(spark, scratch):
     fmts = ["parquet"]
     src = stage(spark, scratch, fmts)

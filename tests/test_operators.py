@@ -277,3 +277,21 @@ def test_incremental_manifest_and_batches(spark):
     assert got["c.s.a"]["cdc_batch"] == 1 and got["c.s.b"]["cdc_batch"] == 2
     assert got["c.s.b"]["watermark"] is None
     assert got["c.s.a"]["watermark"].replace(tzinfo=None) == (T0 + dt.timedelta(days=1)).replace(tzinfo=None)
+
+
+def test_detail_counts_as_read_when_it_is_a_json_object(spark):
+    from lakeshift.functions.snapshot import parse_detail
+
+    texts = {
+        '{"type": "VIEW"}': True, ' {"type": "VIEW"} ': True, "{}": True,
+        '{"type": "VIEW", "partition_columns": "a"}': True,  # valid, though not the expected type
+        '{"type": "VIEW", "other": [1, {"x": null}]}': True,
+        "{'type': 'VIEW'}": False, '{"type": "VIEW"} more': False, '{"type": "VIEW"}] [': False,
+        '{"type": "VIEW"}} {': False, '{"type": "VIEW"}, {"type": "VIEW"}': False, '{"type": "VIEW"}, "x": 1': False,
+        '{"type": "VIEW"': False, '[{"type": "VIEW"}]': False, "[]": False, "null": False, "1": False, "": False,
+        '{"type": NaN}': False,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "detail string").withColumn("d", parse_detail(F.col("detail")))
+    got = {r["detail"]: r["d"] for r in rows.collect()}
+    assert {t: d is not None for t, d in got.items()} == texts | {None: False}
+    assert all(d["type"] == "VIEW" for t, d in got.items() if d is not None and t != "{}")
