@@ -9,9 +9,11 @@ once and looks it up from then on.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,18 @@ def byte_level_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(other)}
 
 
+@contextmanager
+def without_cycle_search():
+    """Pause Python's search for reference cycles: millions of small tuples make it slow, and none is in a cycle."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class TextAligner:
     """Token ids of texts by both tokenizers, and the links between them."""
 
@@ -127,6 +141,7 @@ class TextAligner:
                     i0, j0, ahead = i, j, len(a_bytes[a[i]]) - len(b_bytes[b[j]])
             yield len(groups), ";".join(groups), array("q", links).tobytes()
 
+    @without_cycle_search()
     def align(self, texts: list[str]) -> dict[str, list | np.ndarray | pa.Array]:
         """Columns ``n_a, n_b, n_groups, n_links, groups, links``, a row per text."""
         parts = [divide(text) if text else [] for text in texts]
