@@ -17,6 +17,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,8 @@ from .memo import Memo, forgetting
 
 #: Characters that a task aligns at a time; longer texts are divided before a space.
 CHARS_AT_ONCE = 1_000_000
+#: Parts of texts that are tokenized as one text.
+PARTS_AT_ONCE = 200
 #: Pairs of token ids are broadcast up to this number; a row of Spark's table of long keys takes about 100 bytes.
 PAIRS_BROADCAST = 1_500_000
 
@@ -71,8 +74,36 @@ def without_cycle_search():
             gc.enable()
 
 
+def _spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
+
+
+def _slices(data: bytes, count: np.ndarray, width: int) -> list[bytes]:
+    """``data`` in consecutive slices of ``count`` numbers, each ``width`` bytes long."""
+    ends = [0, *(np.cumsum(count) * width).tolist()]
+    return [data[i:k] for i, k in zip(ends, ends[1:])]
+
+
+def _pieces(count_a: np.ndarray, count_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+    """The ids of consecutive pieces of text, of which each has so many of ``a`` and ``b``."""
+    total = 1 + count_a + count_b
+    starts = np.cumsum(total) - total
+    ids = np.empty(total.sum(), "<i4")
+    ids[starts] = count_a
+    ids[_spans(starts + 1, count_a)] = a
+    ids[_spans(starts + 1 + count_a, count_b)] = b
+    return _slices(ids.tobytes(), total, 4)
+
+
 class TextAligner:
-    """Token ids of texts by both tokenizers, and the links between them."""
+    """Token ids of texts by both tokenizers, and the links between them.
+
+    The ids of a piece of text are kept as 32-bit numbers: how many the first tokenizer has, these,
+    and those of the second.  A link is a 64-bit number: the first id, 32 bits of which the upper 30
+    are the second id, and two bits that say whether the token of either (1: first, 2: second) ends there.
+    """
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         self._a = Tokenizer.from_file(byte_level)
@@ -87,10 +118,12 @@ class TextAligner:
         self._sizes = [np.array([len(token) for token in tokens]) for tokens in (self._a_bytes, self._b_bytes)]
         self._spaced = [np.array([token.startswith(b" ") for token in tokens])
                         for tokens in (self._a_bytes, self._b_bytes)]
-        self._a_names, self._b_names = ([str(i) for i in range(len(tokens))] for tokens in (self._a_bytes, self._b_bytes))
+        # Each id as text, with what follows it within a group and at the end of the group's side.
+        self._names = pa.array([f"{i}{mark}" for tokens, marks in ((self._a_bytes, ",|"), (self._b_bytes, ",;"))
+                                for i in range(len(tokens)) for mark in marks])
         self._lone_space = self._b.piece_to_id(SPACE)
         self.parts = Memo(self._encoded)
-        self.windows = Memo(self._aligned, longest=10)
+        self.windows = Memo(self._aligned)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
@@ -99,127 +132,134 @@ class TextAligner:
         return b"" if self._b.is_control(i) or self._b.is_unknown(i) else piece.replace(SPACE, " ").encode()
 
     def _encoded(self, parts: list[str]) -> Iterator[bytes]:
-        """Each part's number of ids by the first tokenizer, these ids and those by the second, as 32-bit numbers.
+        """The ids of each part, none if the tokens don't give the part back.
 
-        Nothing if the tokens don't give the part back.
+        Many parts are tokenized as one text, which is faster.  Where no token reaches over the end of a
+        part, the tokens are those of the part alone; else it is tokenized alone.
         """
-        for i in range(0, len(parts), 50_000):
-            some = parts[i:i + 50_000]
-            first = self._a.encode_batch_fast(some, add_special_tokens=False)
-            # The second one puts a space in front itself, but not if nothing follows.
-            second = self._b.encode([part[1:] for part in some], num_threads=1)
-            for part, a, b in zip(some, first, second):
-                a, b, text = a.ids, b if part != " " else [self._lone_space], part.encode()
-                same = (b"".join(map(self._a_bytes.__getitem__, a)) == text
-                        == b"".join(map(self._b_bytes.__getitem__, b)))
-                yield array("I", (len(a), *a, *b)).tobytes() if same else b""
-
-    def _aligned(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, str, bytes]]:
-        """Each window's number of groups, these as text, and its linked id pairs."""
-        a_bytes, b_bytes, a_name, b_name = self._a_bytes, self._b_bytes, self._a_names, self._b_names
-        for window in windows:
-            a, b = (memoryview(ids).cast("I").tolist() for ids in window)
-            if len(a) == 1 or len(b) == 1:  # one group, and every token is linked with the single one
-                yield (1, f"{','.join([a_name[x] for x in a])}|{','.join([b_name[y] for y in b])}",
-                       array("q", [x << 32 | y for x in a for y in b]).tobytes())
-                continue
-            links, groups, i, j, i0, j0 = [], [], 0, 0, 0, 0
-            ahead = len(a_bytes[a[0]]) - len(b_bytes[b[0]])  # how much further the first tokenizer's token reaches
-            while True:
-                links.append(a[i] << 32 | b[j])
-                if ahead < 0:
-                    i += 1
-                    ahead += len(a_bytes[a[i]])
-                elif ahead:
-                    j += 1
-                    ahead -= len(b_bytes[b[j]])
+        runs = [parts[i:i + PARTS_AT_ONCE] for i in range(0, len(parts), PARTS_AT_ONCE)]
+        for i in range(0, len(runs), 500):
+            for run, a, b in zip(runs[i:i + 500], *self._tokens(["".join(run) for run in runs[i:i + 500]])):
+                ends = np.cumsum([len(part.encode()) for part in run])
+                a, b = np.array(a, np.int64), np.array(b, np.int64)
+                end_a, end_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+                if len(a) and np.isin(ends, end_a).all() and np.isin(ends, end_b).all():
+                    yield from _pieces(*(np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (end_a, end_b)), a, b)
                 else:
-                    i, j = i + 1, j + 1
-                    groups.append(f"{','.join([a_name[x] for x in a[i0:i]])}|{','.join([b_name[y] for y in b[j0:j]])}")
-                    if i == len(a):
-                        break
-                    i0, j0, ahead = i, j, len(a_bytes[a[i]]) - len(b_bytes[b[j]])
-            yield len(groups), ";".join(groups), array("q", links).tobytes()
+                    for a, b in zip(*self._tokens(run)):
+                        yield array("I", (len(a), *a, *b)).tobytes()
+
+    def _tokens(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of each text by either tokenizer; none where those of one don't give the text back."""
+        first = [tokens.ids for tokens in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        # The second one puts a space in front itself, but not if nothing follows.
+        second = self._b.encode([text[1:] for text in texts], num_threads=1)
+        for i, text in enumerate(texts):
+            if text == " ":
+                second[i] = [self._lone_space]
+            if not (b"".join(map(self._a_bytes.__getitem__, first[i])) == text.encode()
+                    == b"".join(map(self._b_bytes.__getitem__, second[i]))):
+                first[i] = second[i] = []
+        return first, second
+
+    def _split(self, pieces: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Of pieces, given as their ids: the number of tokens by either tokenizer, the tokens and where they end."""
+        ids = np.frombuffer(b"".join(pieces), "<i4")
+        total = np.array([len(piece) for piece in pieces], np.int64) // 4
+        starts = np.cumsum(total) - total
+        n_a = ids[starts].astype(np.int64)
+        n_b = total - 1 - n_a
+        a, b = ids[_spans(starts + 1, n_a)], ids[_spans(starts + 1 + n_a, n_b)]
+        return n_a, n_b, a, b, np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+
+    def _windows(self, parts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The parts' windows of ids, divided where tokens of both begin with a space; how many each part has."""
+        n_a, n_b, a, b, end_a, end_b = self._split(parts)
+        begin_a, begin_b = end_a - self._sizes[0][a], end_b - self._sizes[1][b]
+        spaced = np.zeros(end_a[-1] + 1 if len(a) else 1, np.int8)
+        spaced[begin_a[self._spaced[0][a]]] = 1
+        spaced[begin_b[self._spaced[1][b]]] += 2
+        window = np.cumsum(spaced == 3)
+        in_a, in_b = window[begin_a] - 1, window[begin_b] - 1
+        count_a, count_b = np.bincount(in_a, minlength=window[-1]), np.bincount(in_b, minlength=window[-1])
+        last = np.append(0, in_a + 1)[np.cumsum(n_a)]
+        return np.diff(last, prepend=0), _pieces(count_a, count_b, a, b)
+
+    def _aligned(self, windows: list[bytes]) -> list[bytes]:
+        """Each window's links: a pair of tokens for each stretch of text in which none ends."""
+        n_a, _, a, b, end_a, end_b = self._split(windows)
+        ends = np.zeros(end_a[-1] + 1, np.int8)
+        ends[end_a] = 1
+        ends[end_b] += 2
+        at = np.flatnonzero(ends)
+        ends = ends[at].astype(np.int64)
+        ends_a, ends_b = ends & 1, ends >> 1
+        links = a[np.cumsum(ends_a) - ends_a].astype("<i8") << 32 | b[np.cumsum(ends_b) - ends_b].astype("<i8") << 2 | ends
+        last = np.searchsorted(at, end_a[np.cumsum(n_a) - 1], "right")
+        return _slices(links.tobytes(), np.diff(last, prepend=0), 8)
+
+    def _groups(self, links: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Links as text, a row for all up to each of ``ends``: ``a1,a2|b1;a3|b2,b3;``."""
+        ends_a, ends_b, ends_both = links & 1 > 0, links & 2 > 0, links & 3 == 3
+        sum_a, sum_b = np.cumsum(ends_a), np.cumsum(ends_b)
+        group = np.cumsum(ends_both) - ends_both
+        through_a, through_b = sum_a[ends_both], sum_b[ends_both]
+        group_a, group_b = group[ends_a], group[ends_b]
+        number_a, number_b = np.arange(len(group_a)), np.arange(len(group_b))
+        # A group's first ids come after all ids of the groups before it, its second ids after its first.
+        names = np.empty(len(group_a) + len(group_b), np.int32)
+        names[number_a + np.append(0, through_b)[group_a]] = (links[ends_a] >> 32) * 2 + (number_a + 1 == through_a[group_a])
+        names[number_b + through_a[group_b]] = (2 * len(self._a_bytes) + ((links[ends_b] & 0xFFFFFFFF) >> 2) * 2
+                                                + (number_b + 1 == through_b[group_b]))
+        return _joined(self._names, names, np.append(0, sum_a + sum_b)[ends])
 
     @without_cycle_search()
-    def align(self, texts: list[str]) -> dict[str, list | np.ndarray | pa.Array]:
+    def align(self, texts: list[str]) -> dict[str, np.ndarray | pa.Array]:
         """Columns ``n_a, n_b, n_groups, n_links, groups, links``, a row per text."""
         parts = [divide(text) if text else [] for text in texts]
         codes: dict[str, int] = {}
         coded = np.array([codes.setdefault(part, len(codes)) for text in parts for part in text], np.int64)
         owner = np.repeat(np.arange(len(texts)), [len(text) for text in parts])
         known = self.parts.values(list(codes))
-        total = np.array([len(ids) // 4 for ids in known], np.int64)
-        failed = np.isin(owner, owner[total[coded] == 0])
+        failed = np.isin(owner, owner[np.array([len(ids) == 4 for ids in known], bool)[coded]])
         coded, owner = coded[~failed], owner[~failed]
 
         # Each part that occurs is aligned once, whatever the number of texts that have it.
-        n_a, n_b, windows = self._windows(b"".join(known), total)
-        ends = np.cumsum([len(part) for part in windows])
-        found = self.windows.values(list(seen := dict.fromkeys(window for part in windows for window in part)))
-        result = dict(zip(seen, found))
-        aligned = [result[window] for part in windows for window in part]
-        groups = [text for _, text, _ in aligned]
-        first = [0, *ends.tolist()]
-        groups = [groups[i] if k - i == 1 else ";".join(groups[i:k]) for i, k in zip(first, first[1:])]
-        n_groups, n_links = (np.diff(np.cumsum([0, *x])[first]) for x in (
-            [n for n, _, _ in aligned], [len(links) // 8 for _, _, links in aligned]))
+        n_windows, windows = self._windows(known)
+        found = dict.fromkeys(windows)
+        found = dict(zip(found, self.windows.values(list(found))))
+        aligned = list(map(found.__getitem__, windows))
+        links = np.frombuffer(b"".join(aligned), "<i8")
+        ends = np.append(0, np.cumsum([len(x) // 8 for x in aligned], dtype=np.int64))[np.cumsum(n_windows)]
 
         rows = len(texts)
-        offsets, pairs, times = _pairs(owner, coded, b"".join(links for _, _, links in aligned), n_links, rows)
-        text = list(map(groups.__getitem__, coded.tolist()))
-        ends = np.searchsorted(owner, np.arange(rows + 1)).tolist()
-        sums = {name: np.bincount(owner, n[coded], rows).astype(np.int64) for name, n in
-                {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links}.items()}
-        return sums | {"groups": [";".join(text[i:k]) for i, k in zip(ends, ends[1:])],
-                       "links": link_lists(offsets, pairs, times)}
-
-    def _windows(self, raw: bytes, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[tuple[bytes, bytes]]]]:
-        """Of each part the tokens by either tokenizer, and the windows: its ids, divided where both begin with a space.
-
-        ``raw`` has the parts as ``_encoded`` gives them, each ``total`` numbers long.
-        """
-        ids = np.frombuffer(raw, "<u4").astype(np.int64)
-        starts = np.cumsum(total) - total
-        n_a = np.zeros(len(total), np.int64)
-        n_a[total > 0] = ids[starts[total > 0]]
-        n_b = np.maximum(total - 1 - n_a, 0)
-
-        def anchors(first: np.ndarray, count: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
-            """Where tokens that begin with a space are, in ``raw`` and in the text of all parts."""
-            ends = np.cumsum(count)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
-            size = self._sizes[which][ids[at]]
-            spaced = np.flatnonzero(self._spaced[which][ids[at]])
-            return at[spaced], (np.cumsum(size) - size)[spaced]
-
-        at_a, begin_a = anchors(starts + 1, n_a, 0)
-        at_b, begin_b = anchors(starts + 1 + n_a, n_b, 1)
-        _, in_a, in_b = np.intersect1d(begin_a, begin_b, assume_unique=True, return_indices=True)
-        at_a, at_b = at_a[in_a], at_b[in_b]
-        cuts = np.searchsorted(at_a, [*starts, len(ids)]).tolist()
-        at_a, at_b = (4 * at_a).tolist(), (4 * at_b).tolist()
-        end_a, end_b = (4 * (starts + 1 + n_a)).tolist(), (4 * (starts + total)).tolist()
-        windows = []
-        for i, k, stop_a, stop_b in zip(cuts, cuts[1:], end_a, end_b):
-            a, b = [*at_a[i:k], stop_a], [*at_b[i:k], stop_b]
-            windows.append([(raw[a[j]:a[j + 1]], raw[b[j]:b[j + 1]]) for j in range(k - i)])
-        return n_a, n_b, windows
-
-
-def _pairs(owner: np.ndarray, part: np.ndarray, links: bytes, n_links: np.ndarray,
+        sums = {"n_a": links & 1, "n_b": links >> 1 & 1, "n_groups": links & 3 == 3, "n_links": np.ones_like(links)}
+        sums = {name: np.diff(np.append(0, np.cumsum(x))[ends], prepend=0) for name, x in sums.items()}
+        offsets, pairs, times = _pairs(owner, coded, links >> 32 << 32 | links >> 2 & 0x3FFFFFFF, sums["n_links"], rows)
+        groups = _joined(self._groups(links, ends), coded, np.searchsorted(owner, np.arange(rows), "right"))
+        return {name: np.bincount(owner, n[coded], rows).astype(np.int64) for name, n in sums.items()} | {
+            "groups": pc.utf8_rtrim(groups, ";"), "links": link_lists(offsets, pairs, times)}
+
+
+def _joined(texts: pa.Array, chosen: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The ``chosen`` of ``texts`` one after the other, a row for all up to each of ``ends``."""
+    taken = texts.take(pa.array(chosen))
+    _, offsets, data = taken.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(taken) + 1) if len(taken) else np.zeros(1, np.int32)
+    return pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(np.int32(0), offsets[ends])), data)
+
+
+def _pairs(owner: np.ndarray, part: np.ndarray, links: np.ndarray, n_links: np.ndarray,
            rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's different id pairs and how often it has them; with the offsets of the texts.
 
     ``owner`` and ``part`` say which parts each text has, ``links`` holds the pairs of all parts.
     """
-    pairs, code = np.unique(np.frombuffer(links, "<i8"), return_inverse=True)
+    pairs, code = np.unique(links, return_inverse=True)
     first = np.cumsum(n_links) - n_links
     seen, times = np.unique(owner << 32 | part, return_counts=True)
     count = n_links[seen & 0xFFFFFFFF]
-    ends = np.cumsum(count)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[seen & 0xFFFFFFFF] - ends + count, count)
-    key = np.repeat(seen >> 32 << 32, count) | code[at]
+    key = np.repeat(seen >> 32 << 32, count) | code[_spans(first[seen & 0xFFFFFFFF], count)]
     order = np.argsort(key, kind="stable")
     key, times = key[order], np.repeat(times, count)[order]
     new = np.flatnonzero(np.diff(key, prepend=-1))
@@ -250,7 +290,7 @@ def _long_text(aligner: TextAligner, text: str) -> dict[str, list | np.ndarray |
     a, b, n = (links.field(name).to_numpy().astype(np.int64) for name in ("a", "b", "n"))
     pairs, code = np.unique(a << 32 | b, return_inverse=True)
     return {name: sum(result[name] for result in results) for name in ("n_a", "n_b", "n_groups", "n_links")} | {
-        "groups": [";".join(result["groups"][0] for result in results)],
+        "groups": [";".join(result["groups"][0].as_py() for result in results)],
         "links": link_lists(np.array([0, len(pairs)]), pairs, np.bincount(code, n).astype(np.int64))}
 
 
