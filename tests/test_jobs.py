@@ -362,6 +362,25 @@ def test_listing_keeps_hidden_and_empty_files(spark, scratch):
                    ("srcfs://zone/t/p=1/b.parquet", 3), ("srcfs://zone/u/c.json", 3)]
 
 
+def test_listing_deals_the_folders_of_one_root_to_several_tasks(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from lakeshift.sources.listing import list_files
+
+    made = [f"day={i}/at=0{i % 7}%3A00 h/{name}" for i in range(30) for name in ("a.parquet", "b.parquet")]
+    for rel in made:
+        os.makedirs(os.path.dirname(f"{scratch}/big/{rel}"), exist_ok=True)
+        with open(f"{scratch}/big/{rel}", "wb") as fh:
+            fh.write(b"abc")
+    roots = spark.createDataFrame([("srcfs://zone/big", f"{scratch}/big")], "logical_root string, physical_root string")
+    found = list_files(roots, num_partitions=4)
+    assert sorted(r["path"] for r in found.collect()) == sorted(f"srcfs://zone/big/{rel}" for rel in made)
+    # Each task stored what it listed in a file of its own.
+    assert found.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_bulk_load_bookkeeping_jobs(spark, data_dir, scratch):
     from lakeshift.operators.scorecard import PhaseGateFailed
     from lakeshift.plans import bulk_load as bl
