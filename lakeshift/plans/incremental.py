@@ -80,8 +80,8 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
 
     1. The interval ``(previous mark, new mark]`` of every table with changes is
        recorded in ``ledger_dir/intervals`` before anything is written.
-    2. The changes are appended under ``target_root/<format>``, one job per format,
-       in folders of this load's own id.
+    2. The changes are appended to each table's own target, the folder
+       ``target_root/<format>/manifest_id=<table>``, one job per format, below this load's own id.
     3. Only then one row per table in ``ledger_dir/watermarks`` commits them and sets
        the new mark, the greatest change time copied.
 
@@ -122,7 +122,7 @@ def run_incremental_load(spark: SparkSession, tables: DataFrame, payload: DataFr
                 .select(*payload.columns, "load_id"))
         # Brings a table's rows together, and spreads those of a large one over many tasks.
         write_table(rows.hint("rebalance", "manifest_id"), f"{target_root}/{name}", name, mode="append",
-                    partition_by=["load_id", "manifest_id"])
+                    partition_by=["manifest_id", "load_id"])
 
     formats = [r["fmt"] for r in intervals.select("fmt").distinct().collect()]
     if formats:
