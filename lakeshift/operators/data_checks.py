@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions.checks import FAIL, FAILED, PASS, SUCCESS, check_report, half_up_percentage
 from lakeshift.functions.fingerprint import (checksum_aggs, checksum_string, encode_value, row_digest,
                                              with_checksum_parts)
+from lakeshift.functions.joins import broadcast_if_small
 
 SOURCE = "SOURCE"
 TARGET = "TARGET"
@@ -167,7 +168,8 @@ def row_level_diff(source: DataFrame, target: DataFrame) -> DataFrame:
                                       F.sum("t").cast("bigint").alias("target_copies"))
               .where(F.col("source_copies") != F.col("target_copies"))
               .checkpoint())
-    keys = counts.select("_digest")
+    # Few rows differ as a rule: then neither side's rows are shuffled to find them, however often one repeats.
+    keys = broadcast_if_small(counts.select("_digest"))
     rows = (s.join(keys, "_digest", "left_semi")
             .unionByName(t.join(keys, "_digest", "left_semi"))
             .dropDuplicates(["_digest"]))

@@ -4,7 +4,7 @@ Both run as iterative joins on the executors (semi-naive evaluation): each
 round joins only the newly found facts with the edge list, and stops when a
 round adds nothing.  The number of rounds is the longest shortest path
 (closure) or the longest dependency chain (waves), not the number of tables.
-Each round's result is checkpointed to keep the plan short.
+Each round writes what it found, and only that, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.session import ensure_checkpoint_dir, new_work_dir
+from lakeshift.sources.control import write_and_read, write_control
 
 
 def lineage_edges(tables: DataFrame) -> DataFrame:
@@ -62,35 +63,29 @@ def lineage_waves(tables: DataFrame) -> DataFrame:
     Only upstreams that are catalog tables count, and a table listed as its
     own upstream is ignored.  A table waits until all its upstreams have a
     wave; tables on a cycle, or downstream of one, never get one (NULL).
+
+    Each round writes only its own wave, as folder ``wave=k`` of a work table in the
+    shared checkpoint folder: the tables whose last upstream got wave ``k - 1``.
     """
     spark = tables.sparkSession
-    ensure_checkpoint_dir(spark)
-    ids = tables.select("manifest_id").distinct()
-    edges = (lineage_edges(tables)
-             .join(ids.withColumnRenamed("manifest_id", "upstream_id"), "upstream_id", "left_semi")
-             .where(F.col("upstream_id") != F.col("manifest_id"))
-             .checkpoint())
-    needs = edges.groupBy("manifest_id").agg(F.count(F.lit(1)).alias("needed"))
-    assigned = (ids.join(needs, "manifest_id", "left_anti")
-                .withColumn("wave", F.lit(0).cast("bigint")).checkpoint())
-    frontier = assigned
-    while True:
-        # Tables touched by the last round: check whether all their upstreams now have a wave.
-        candidates = (edges.join(frontier.select(F.col("manifest_id").alias("upstream_id")),
-                                 "upstream_id", "left_semi")
-                      .select("manifest_id").distinct()
-                      .join(assigned.select("manifest_id"), "manifest_id", "left_anti"))
-        done = (edges.join(candidates, "manifest_id", "left_semi")
-                .join(assigned.select(F.col("manifest_id").alias("upstream_id"), F.col("wave").alias("w")),
-                      "upstream_id")
-                .groupBy("manifest_id").agg(F.count(F.lit(1)).alias("have"), F.max("w").alias("w"))
-                .join(needs, "manifest_id")
-                .where(F.col("have") == F.col("needed"))
-                .select("manifest_id", (F.col("w") + 1).cast("bigint").alias("wave"))
-                .checkpoint())
-        if done.isEmpty():
-            break
-        assigned = assigned.unionByName(done).checkpoint()
-        frontier = done
-    return ids.join(assigned, "manifest_id", "left").select("manifest_id", "wave")
+    base = new_work_dir(spark, "lineage-waves")
+    ids = write_and_read(spark, tables.select("manifest_id").distinct(), f"{base}/tables")
+    edges = write_and_read(spark, lineage_edges(tables)
+                           .join(ids.withColumnRenamed("manifest_id", "upstream_id"), "upstream_id", "left_semi")
+                           .where(F.col("upstream_id") != F.col("manifest_id")), f"{base}/edges")
+
+    def waves(folder: str = "") -> DataFrame:
+        return spark.read.schema("manifest_id string, wave bigint").parquet(f"{base}/waves{folder}")
 
+    wave = 0
+    write_control(ids.join(edges, "manifest_id", "left_anti"), f"{base}/waves/wave=0")
+    while not (last := waves(f"/wave={wave}")).isEmpty():
+        upstream = F.col("manifest_id").alias("upstream_id")
+        touched = edges.join(last.select(upstream), "upstream_id", "left_semi").select("manifest_id")
+        ready = (edges.join(touched, "manifest_id", "left_semi")
+                 .join(waves().select(upstream, "wave"), "upstream_id", "left")
+                 .groupBy("manifest_id").agg(F.every(F.col("wave").isNotNull()).alias("ready"))
+                 .where("ready").select("manifest_id"))
+        wave += 1
+        write_control(ready, f"{base}/waves/wave={wave}")
+    return ids.join(waves(), "manifest_id", "left").select("manifest_id", "wave")
