@@ -162,3 +162,13 @@ def test_key_level_diff_against_brute_force(spark):
             if diff:
                 want[k[1]] = ("CHANGED", ",".join(diff))
     assert got == want
+
+
+def test_short_values_tell_texts_apart_in_few_bytes(spark):
+    from lakeshift.functions.fingerprint import short_value
+
+    texts = ["", " ", "a", "a ", "é", "x" * 15, "x" * 16, "x" * 17, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    values = [r[0] for r in df.select(short_value(df.t, df.schema["t"].dataType)).collect()]
+    assert len(set(map(str, values))) == len(texts) and values[-1] is None
+    assert [len(v) for v in values[:-1]] == [0, 1, 1, 2, 2, 15, 16, 16]
