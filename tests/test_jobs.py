@@ -118,6 +118,34 @@ def test_bulk_copy_formats_restart_and_failures(spark, scratch):
     assert [r["execution_status"] for r in executions.collect()] == ["SUCCESS"]
 
 
+def test_small_tables_share_a_job_and_a_damaged_one_fails_alone(spark, scratch, monkeypatch):
+    from lakeshift.plans import bulk_copy
+
+    fmts = ["parquet", "csv"] * 3
+    src = stage(spark, scratch, fmts)
+    write_table(src.limit(0), f"{scratch}/src/c/s/t6", "csv")
+    fmts.append("csv")
+    alone, write = [], bulk_copy.write_whole
+    monkeypatch.setattr(bulk_copy, "write_whole", lambda df, path, *args: (alone.append(path), write(df, path, *args)))
+    tables = tables_df(spark, fmts)
+    none = spark.createDataFrame([], CHECKPOINT_LOG)
+
+    def copy(to):
+        return run_bulk_copy(spark, mf.build_manifest(tables), bulk.size_batches(tables), none, f"{scratch}/{to}-log",
+                             {"srcfs://landing-zone": f"{scratch}/src", "dstfs://curated-zone": f"{scratch}/{to}"})
+
+    assert sorted(map(str, copy("a").collect())) == sorted(map(str, src.collect()))
+    assert alone == [f"{scratch}/a/c/s/t0"]  # the one with partitions
+    assert "rec_key" in spark.read.option("header", True).csv(f"{scratch}/a/c/s/t6").columns
+    # Made-up damage: a file that isn't Parquet.
+    with open(f"{scratch}/src/c/s/t2/part-x.parquet", "w") as file:
+        file.write("not a table")
+    rest = src.where("manifest_id <> 'c.s.t2'")
+    assert sorted(map(str, copy("b").collect())) == sorted(map(str, rest.collect()))
+    failures = spark.read.parquet(f"{scratch}/b-log/failures").collect()
+    assert len(failures) == 1 and failures[0]["error_message"].startswith("c.s.t2: ")
+
+
 def test_bulk_copy_refuses_overlap_and_continues(spark, scratch):
     fmts = ["parquet", "parquet"]
     stage(spark, scratch, fmts)
