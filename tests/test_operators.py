@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.functions.checks import half_up_percentage
+from lakeshift.functions.joins import key_marker
 from lakeshift.functions.paths import attribute_files, remap_prefix
 from lakeshift.functions.snapshot import catalog_tables, parse_errors
 from lakeshift.operators import bulk, catalog_checks as cc, incremental as inc, lineage, manifest as mf
@@ -295,3 +296,11 @@ def test_detail_counts_as_read_when_it_is_a_json_object(spark):
     got = {r["detail"]: r["d"] for r in rows.collect()}
     assert {t: d is not None for t, d in got.items()} == texts | {None: False}
     assert all(d["type"] == "VIEW" for t, d in got.items() if d is not None and t != "{}")
+
+
+def test_key_marker_finds_all_keys_and_few_others(spark):
+    rows = spark.range(40_000).selectExpr("cast(id as string) as k")
+    mark = key_marker(rows.where("k % 4 = 0"), "k")
+    found = mark(rows).groupBy((F.col("k") % 4 == 0).alias("key")).agg(F.count_if("_hit").alias("hits")).collect()
+    hits = {r["key"]: r["hits"] for r in found}
+    assert hits[True] == 10_000 and hits[False] < 30_000 / 10
