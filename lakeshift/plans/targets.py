@@ -62,7 +62,7 @@ def run_incremental_merge(spark: SparkSession, tables: DataFrame, payload: DataF
     known = watermarks.select(*WATERMARKS.fieldNames()).unionByName(
         held.where("watermark is not null")
         .select("manifest_id", "watermark", F.lit(None).cast("timestamp").alias("update_time")))
-    marks = inc.table_marks(tables, known)
+    marks = write_and_read(spark, inc.table_marks(tables, known), new_work_dir(spark, "marks"))
     changes = payload.join(marks, "manifest_id").where(inc.after_mark(F.col(inc.TS), F.col("mark")))
     summary = inc.summarize_changes(marks, changes)
     due = write_and_read(spark, summary.join(held.select("manifest_id", F.lit(True).alias("held")), "manifest_id", "left")

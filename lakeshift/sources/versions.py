@@ -10,13 +10,13 @@ one version of a table, never a part of one, and nothing stored is replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshift.functions.joins import broadcast_if_small
+from lakeshift.session import few_listing_tasks
 
 from .control import read_control, write_control
 from .tables import PAYLOAD
@@ -52,8 +52,9 @@ def write_version(rows: DataFrame, root: str) -> str:
 
 
 def _stored(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return read_control(spark, f"{root}/tables", T.StructType([
-        *schema.fields, T.StructField("table", T.StringType()), T.StructField("version", T.StringType())]))
+    with few_listing_tasks(spark):
+        return read_control(spark, f"{root}/tables", T.StructType([
+            *schema.fields, T.StructField("table", T.StringType()), T.StructField("version", T.StringType())]))
 
 
 def read_version(spark: SparkSession, root: str, versions: DataFrame, schema: T.StructType = PAYLOAD) -> DataFrame:
@@ -62,13 +63,6 @@ def read_version(spark: SparkSession, root: str, versions: DataFrame, schema: T.
     return _stored(spark, root, schema).join(wanted, ["table", "version"], "left_semi").select(*schema.fieldNames())
 
 
-def table_reader(spark: SparkSession, root: str, version: str,
-                 schema: T.StructType = PAYLOAD) -> Callable[[str], DataFrame]:
-    """A function that gives one table's rows of ``version``; the folders are listed once for all tables."""
-    stored = _stored(spark, root, schema).where(F.col("version") == version)
-    return lambda name: stored.where(F.col("table") == _folder(F.lit(name))).select(*schema.fieldNames())
-
-
 def read_current(spark: SparkSession, root: str, schema: T.StructType = PAYLOAD) -> DataFrame:
     """Rows of all tables as they are now."""
     return read_version(spark, root, current_versions(spark, root), schema)

@@ -9,7 +9,7 @@ import pytest
 from lakeshift.operators.data_checks import same_rows
 from lakeshift.plans import targets
 from lakeshift.sources.tables import PAYLOAD, WATERMARKS
-from lakeshift.sources.versions import current_versions, read_current
+from lakeshift.sources.versions import current_versions, read_current, read_version, write_version
 
 
 def at(day: int) -> dt.datetime:
@@ -83,3 +83,15 @@ def test_repair_makes_rows_equal_once(spark, scratch):
 def test_empty_tables(spark, scratch, merge):
     assert merge([]).where("manifest_id = 'x'").isEmpty()
     assert targets.run_target_repair(spark, frame(spark, []), frame(spark, []), scratch + "/r").isEmpty()
+
+
+def test_folders_of_many_tables_are_listed_by_few_tasks(spark, scratch):
+    version = write_version(frame(spark, [row(f"t{i}", "1", 1) for i in range(60)]), scratch)
+    tables = spark.createDataFrame([(f"t{i}", version) for i in range(60)], "manifest_id string, version string")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    assert read_version(spark, scratch, tables).count() == 60
+    spark.sparkContext.setJobGroup("other", "other")
+    status = spark.sparkContext.statusTracker()
+    listings = [stage for job in status.getJobIdsForGroup("listing") for i in status.getJobInfo(job).stageIds
+                if (stage := status.getStageInfo(i))]
+    assert max(stage.numTasks for stage in listings) <= 4 * spark.sparkContext.defaultParallelism
