@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.functions.joins import broadcast_if_small, key_marker
 from lakeshift.functions.snapshot import data_tables
 from lakeshift.operators import incremental as inc
 from lakeshift.operators.data_checks import content_summary, row_key
@@ -86,9 +87,9 @@ def run_target_repair(spark: SparkSession, source: DataFrame, landed: DataFrame,
     """Make each source table's target hold the same rows; returns what that took.
 
     Both sides count their copies of every distinct row by its fingerprint.  Where the numbers
-    differ, the table gets a new version under ``root``: its target rows, without those that have
-    the wrong number of copies, and these as often as the source has them.  So full rows come
-    from the source only where the target lacks some.  The new version is compared with the source
+    differ, the table gets a new version under ``root``: its target rows, except those that may have
+    the wrong number of copies, for which the source's rows are taken.  So few full rows come
+    from the source, and none is shuffled to be found.  The new version is compared with the source
     before it counts; until then the old one does.
 
     ``landed`` has the rows of targets that ``root`` doesn't hold yet.  One row per table of
@@ -98,23 +99,23 @@ def run_target_repair(spark: SparkSession, source: DataFrame, landed: DataFrame,
     _, target = _held_or_landed(spark, landed, root)
     target = target.select(*source.columns)
     s, t = (df.withColumn("_row", row_key(df)) for df in (source, target))
-    copies = (s.select("manifest_id", "_row", F.lit(1).alias("s"), F.lit(0).alias("t"))
-              .unionByName(t.select("manifest_id", "_row", F.lit(0).alias("s"), F.lit(1).alias("t")))
-              .groupBy("manifest_id", "_row").agg(F.sum("s").alias("s"), F.sum("t").alias("t")))
-    copies = write_and_read(spark, copies, new_work_dir(spark, "copies"))
-    report = write_and_read(spark, copies.groupBy("manifest_id").agg(
-        F.sum(F.least("s", "t")).alias("rows_kept"), F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).alias("rows_added"),
-        F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).alias("rows_removed"), F.max("s").alias("_in_source"),
-    ).where("_in_source > 0").drop("_in_source"), new_work_dir(spark, "repairs"))
+    wrong = (s.select("manifest_id", "_row", F.lit(1).alias("s"), F.lit(0).alias("t"))
+             .unionByName(t.select("manifest_id", "_row", F.lit(0).alias("s"), F.lit(1).alias("t")))
+             .groupBy("manifest_id", "_row").agg(F.sum("s").alias("s"), F.sum("t").alias("t")).where("s <> t"))
+    wrong = write_and_read(spark, wrong, new_work_dir(spark, "wrong"))
+    changes = wrong.groupBy("manifest_id").agg(F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).alias("added"),
+                                               F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).alias("removed"))
+    added, removed = (F.coalesce(c, F.lit(0)) for c in ("added", "removed"))
+    report = write_and_read(spark, source.groupBy("manifest_id").count().join(changes, "manifest_id", "left").select(
+        "manifest_id", (F.col("count") - added).alias("rows_kept"), added.alias("rows_added"), removed.alias("rows_removed")),
+        new_work_dir(spark, "repairs"))
     drifted = report.where("rows_added + rows_removed > 0").select("manifest_id")
     if drifted.isEmpty():
         return report
-    wrong = copies.where("s <> t").join(drifted, "manifest_id", "left_semi")
-    kept = t.join(drifted, "manifest_id", "left_semi").join(wrong.select("_row"), "_row", "left_anti")
-    lacking = (s.join(wrong.where("s > 0").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
-               .join(wrong.select("_row", "s"), "_row")
-               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("s").cast("int")))))
-    version = write_version(kept.select(*source.columns).unionByName(lacking.select(*source.columns)), root)
+    mark = key_marker(wrong, "_row")
+    # A row that isn't hit has as many copies on both sides.
+    rows = mark(t).where("not _hit").unionByName(mark(s).where("_hit")).join(broadcast_if_small(drifted), "manifest_id", "left_semi")
+    version = write_version(rows.select(*source.columns), root)
     repaired = read_version(spark, root, drifted.withColumn("version", F.lit(version)), source.schema)
     still = content_summary(source.join(drifted, "manifest_id", "left_semi"), repaired).where("not content_match")
     if not still.isEmpty():

@@ -85,6 +85,22 @@ def test_empty_tables(spark, scratch, merge):
     assert targets.run_target_repair(spark, frame(spark, []), frame(spark, []), scratch + "/r").isEmpty()
 
 
+def test_repair_stores_only_rows_that_differ(spark, scratch, monkeypatch):
+    same = [row("t", str(i), 1) for i in range(500)]
+    stored, write = [], targets.write_and_read
+
+    def counting(*args):
+        df = write(*args)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(targets, "write_and_read", counting)
+    source, landed = frame(spark, [*same, same[0], row("t", "x", 1)]), frame(spark, [*same, row("t", "y", 1)])
+    assert list(map(tuple, targets.run_target_repair(spark, source, landed, scratch).collect())) == [("t", 500, 2, 1)]
+    assert same_rows(source, read_current(spark, scratch))
+    assert max(stored) == 3
+
+
 def test_folders_of_many_tables_are_listed_by_few_tasks(spark, scratch):
     version = write_version(frame(spark, [row(f"t{i}", "1", 1) for i in range(60)]), scratch)
     tables = spark.createDataFrame([(f"t{i}", version) for i in range(60)], "manifest_id string, version string")
