@@ -14,10 +14,12 @@ fill the room that long ones leave.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from .common import store
 from .memo import Memo, forgetting
@@ -34,6 +37,8 @@ from .memo import Memo, forgetting
 #: Bytes of text that a task encodes at a time, and pieces it packs at a time.
 BYTES_AT_ONCE = 2_000_000
 PIECES_AT_ONCE = 20_000
+#: Plain words that are encoded as one text.
+WORDS_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -52,35 +57,81 @@ class WordEncoder:
     Words repeat, so each new word is encoded once and then looked up.  Most such
     tokenizers also ignore the case and part letters from punctuation; then
     ``Word,`` counts as ``word`` and a comma, which leaves fewer words to encode.
+
+    Most new words are letters that the tokenizer neither changes nor parts.  They
+    go straight to its merges, many in one text; the tokens that end a word show
+    where each one's ids stop.
     """
 
     def __init__(self, path: str) -> None:
+        # A task has one core; the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._last = self._last_tokens()
+        self._letters = self._plain_letters()
         self.memo = Memo(self._ids)
         added = [re.escape(token.content.lower()) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = "|".join(added) or "$^"
+        self._unfolded = "|".join([*added, r"[\x{300}-\x{36F}]"])
         whole, parted = self._tokenizer.encode_batch(["Az.", "az ."], add_special_tokens=False)
         self._folds = whole.ids == parted.ids
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         if self._folds:
             lower = pc.ascii_lower(texts)
-            # Strings of special tokens hold as they are written only.
-            special = pc.match_substring_regex(lower, self._special)
-            texts = pc.if_else(special, texts, pc.replace_substring_regex(lower, "([a-z])([,.:;!?])", r"\1 \2"))
+            # Strings of special tokens hold as they are written only, and some marks join small letters only.
+            unfolded = pc.match_substring_regex(lower, self._unfolded)
+            texts = pc.if_else(unfolded, texts, pc.replace_substring_regex(lower, "([a-zß-öø-ÿ])([,.:;!?])", r"\1 \2"))
         return pc.ascii_split_whitespace(texts)
 
-    def _ids(self, words: list[str]) -> Iterator[bytes]:
-        """Each word's ids as unsigned little-endian 32-bit numbers."""
+    def _last_tokens(self) -> np.ndarray:
+        """For each id, whether its token ends a word; none does if the model doesn't mark them."""
+        vocabulary = self._tokenizer.get_vocab()
+        last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return last
+
+    def _plain_letters(self) -> frozenset[str]:
+        """Letters that the merges alone encode as the whole tokenizer does, within a word and by themselves."""
+        if not self._last.any():
+            return frozenset()
+        letters = [c for c in map(chr, range(0x600)) if c.isalpha()]
+        both = [t.encode_batch_fast([f"a{c}a {c}" for c in letters], add_special_tokens=False)
+                for t in (self._tokenizer, self._merges)]
+        return frozenset(c for c, whole, merged in zip(letters, *both) if whole.ids == merged.ids)
+
+    def _single(self, words: list[str]) -> Iterator[bytes]:
         for i in range(0, len(words), 50_000):
             for found in self._tokenizer.encode_batch_fast(words[i:i + 50_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
+    def _joined(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            run = words[i:i + WORDS_AT_ONCE]
+            found, = self._merges.encode_batch_fast([" ".join(run)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+            if len(ends) == len(run):
+                coded = ids.tobytes()
+                yield from (coded[a:b] for a, b in zip([0, *ends], ends))
+            else:
+                yield from self._single(run)
+
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids as unsigned little-endian 32-bit numbers."""
+        plain = [bool(word) and self._letters.issuperset(word) for word in words]
+        joined = self._joined(list(compress(words, plain)))
+        single = self._single([word for word, is_plain in zip(words, plain) if not is_plain])
+        return (next(joined if is_plain else single) for is_plain in plain)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids; a missing text has none."""
         words = self._words(pc.fill_null(texts, ""))
         coded = words.values.dictionary_encode()
-        known = self.memo.values(coded.dictionary.to_pylist())
+        known = self.memo.values(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()

@@ -167,6 +167,25 @@ def test_word_encoder_matches_the_tokenizer():
     assert found == [*[x.ids for x in expected], []]
 
 
+def test_marks_that_join_small_letters_only_keep_their_tokens():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = ["H\u0331", "aT\u0308b", "J\u030c", "W\u030a", "h\u0331", "\u00c9a", "\u00e9,"]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in packing.WordEncoder(path).encode(pa.array(texts))] == expected
+
+
+def test_plain_words_are_encoded_together(monkeypatch):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pick = random.Random(2)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyzäéß", k=9)) for _ in range(1000)]
+    encoder, alone = packing.WordEncoder(path), []
+    single = encoder._single
+    monkeypatch.setattr(encoder, "_single", lambda some: single(alone.extend(some) or some))
+    found, = encoder.encode(pa.array([" ".join([*words, "x1"])]))
+    assert found.tolist() == Tokenizer.from_file(path).encode(" ".join([*words, "x1"]), add_special_tokens=False).ids
+    assert alone == ["x1"]
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 500)
     sequence, _ = packing.best_fit(lengths, packing.Capacity(100, 4, 4000))
