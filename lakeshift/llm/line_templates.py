@@ -42,8 +42,11 @@ _NO_ID = 2 ** 63 - 1  # documents without an id count as one
 
 
 def _tokens(line: Column) -> Column:
-    spaced = F.concat(F.lit(" "), F.translate(line, "\t\n\x0b\x0c\r", " " * 5))
-    return F.array_remove(F.split(F.regexp_replace(spaced, VARIABLE, f" {PLACEHOLDER}"), " "), "")
+    spaced = F.concat(F.lit(" "), F.regexp_replace(line, r"[\t-\r]", " "))
+    # Many lines have no digit; looking for one takes far less time than trying the pattern at each word.
+    general = let(spaced, lambda text: F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, f" {PLACEHOLDER}"))
+                  .otherwise(text))
+    return F.array_remove(F.split(general, " "), "")
 
 
 def _parsed(line: Column, tokens: Column) -> Column:

@@ -15,6 +15,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeshift.llm import (archive, exact_duplicates, line_templates, mixing, near_duplicates, packing, personal_data,
@@ -241,6 +242,15 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert not found[3]["kept"] and found[4]["text"] is None and found[5]["text"] == own[2] and found[5]["kept"]
 
 
+def test_tokens_with_digits_become_placeholders(spark):
+    lines = ["", " ", "no digits\there", "a\x0bb\x0cc\rd", "7", "x7y z", "on 3 May, item-12\tcosts  £5", "é9 ٣ ü", "\u00a01 a\u00a0b"]
+    found = spark.createDataFrame([(line,) for line in [*lines, None]], "line string").select(
+        "line", line_templates._tokens(F.col("line")).alias("tokens")).collect()
+    for line, tokens in found:
+        words = None if line is None else [w for w in re.split(r"[\x20\x09-\x0D]+", line) if w]
+        assert tokens == (words and [line_templates.PLACEHOLDER if re.search("[0-9]", w) else w for w in words])
+
+
 def test_other_lines_of_a_leaf_do_not_hide_a_template(spark):
     def notice(name: str, word: str) -> str:
         return f"Thank you for reading this page by {name} and please send all your questions and {word} to our friendly office"
